@@ -28,7 +28,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # An optimiser runs hundreds of passes, so a task has to be worth its launch, yet fit in memory.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 # Declaring both classes spares MLlib a pass, and holds even if the rows show only one.
