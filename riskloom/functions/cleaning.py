@@ -4,6 +4,8 @@ The rules take column names and are written in SQL: applied to sixteen fields at
 a plan many times faster than chained ``Column`` calls, each of which is a trip to the JVM.
 """
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,13 @@ from riskloom.fields import APPROVED, INPUT_FIELDS, REJECTED
 # What senders write for "no value", compared without regard to case.
 MISSING_MARKERS = ("", "?", "na", "nan", "null")
 
+# Looking a value up among all spellings is cheaper than Unicode case mapping.
+_MARKER_SPELLINGS = tuple(
+    "".join(letters)
+    for marker in MISSING_MARKERS
+    for letters in product(*(sorted({letter, letter.upper()}) for letter in marker))
+)
+
 # Spark's cast also takes forms such as "1d", "0x1p3" and "inf", so the text is checked first.
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -28,7 +37,7 @@ def finite(column: str) -> Column:
 
 def parse_text(column: str) -> Column:
     """Raw text without its padding spaces, or null where it is a missing marker."""
-    return F.expr(f"if(lower(trim({column})) IN {MISSING_MARKERS}, NULL, trim({column}))")
+    return F.expr(f"if(trim({column}) IN {_MARKER_SPELLINGS}, NULL, trim({column}))")
 
 
 def parse_number(column: str) -> Column:

@@ -1,5 +1,6 @@
 """The learning algorithms and their settings."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import product
@@ -11,6 +12,9 @@ MODEL_SEED = 42
 
 GridPoint = tuple[float, float]
 
+# All settings of a single fit, as name and value pairs.
+Component = tuple[tuple[str, float], ...]
+
 
 @dataclass(frozen=True)
 class Family:
@@ -30,18 +34,38 @@ class Family:
         """All combinations of the tuned settings, in ascending order."""
         return sorted(product(*self.tuned.values()))
 
-    def equivalent(self, point: GridPoint) -> GridPoint:
-        """The first grid point that gives the same model: without a penalty its mix is moot."""
-        if self._settings(point).get("regParam") == 0:
-            return next(other for other in self.grid if self._settings(other)["regParam"] == 0)
-        return point
+    @property
+    def is_sequential(self) -> bool:
+        """Whether each tree has to wait for the one before it."""
+        return self.algorithm is GBTClassifier
+
+    @property
+    def components(self) -> list[Component]:
+        """The distinct fits from which the models of all grid points can be put together."""
+        return sorted({component for point in self.grid for component in self.components_of(point)})
+
+    def components_of(self, point: GridPoint) -> list[Component]:
+        """The fits whose mean probability is that of a grid point's model.
+
+        The trees of a forest are independent, so a large forest is the mean of several of the
+        grid's smallest, each with its own seed. And without a penalty, the penalty's mix is moot.
+        """
+        settings = self._settings(point)
+        variants = [{}]
+        if "numTrees" in self.tuned:
+            size = math.gcd(*self.tuned["numTrees"])
+            seeds = range(settings["seed"], settings["seed"] + settings["numTrees"] // size)
+            variants = [{"numTrees": size, "seed": seed} for seed in seeds]
+        elif settings.get("regParam") == 0:
+            variants = [{"elasticNetParam": 0.0}]
+        return [tuple((settings | variant).items()) for variant in variants]
 
     def estimator(self, point: GridPoint | None = None) -> Estimator:
         """A new estimator for a grid point."""
-        return self.algorithm(**self.fixed, **self._settings(point or self.usual))
+        return self.algorithm(**self._settings(point or self.usual))
 
     def _settings(self, point: GridPoint) -> dict[str, float]:
-        return dict(zip(self.tuned, point, strict=True))
+        return {**self.fixed, **dict(zip(self.tuned, point, strict=True))}
 
 
 # The three tuned models with their search grids.

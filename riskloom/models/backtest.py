@@ -11,14 +11,16 @@ from riskloom.models.algorithms import LOGISTIC, Family
 from riskloom.models.fitting import (
     arranged,
     cached_vectors,
-    concurrently,
+    fit_prepared,
     fits_at_once,
     score,
+    training_tasks,
 )
 from riskloom.models.preparation import InputStatistics, one_hot_preparation, statistics_by_part
 from riskloom.operators.ranking import exact_auc
 from riskloom.sources.storage import cut_lineage
 from riskloom.sources.tables import small_table
+from riskloom.workers import concurrently
 
 _SCORES = "quarter_start date, train_rows bigint, target int, probability double"
 
@@ -39,23 +41,22 @@ def backtest_by_quarter(labelled: DataFrame, key: str, family: Family = LOGISTIC
             pasts[start] = so_far
         so_far = InputStatistics.combine([so_far, statistics])
 
+    tasks = {start: training_tasks(past.records, len(pasts)) for start, past in pasts.items()}
+
     def quarter_scores(start: date) -> DataFrame:
-        past = pasts[start]
-        # A bound on the stored column, unlike one on the quarter, lets the scan skip later files.
-        end = F.add_months(F.lit(start), 3).cast("timestamp_ntz")
-        rows = arranged(dated.where(F.col("submitted_at") < end), key, past.records)
-        with cached_vectors(one_hot_preparation(past), rows, "quarter_start") as vectors:
-            classifier = family.estimator().fit(vectors.where(quarter < start))
-            return cut_lineage(
-                score(classifier, vectors.where(quarter == start)).select(
-                    "quarter_start",
-                    F.lit(past.records).cast("bigint").alias("train_rows"),
-                    F.col("label").cast("int").alias("target"),
-                    "probability",
-                )
-            )
+        # Bounds on the stored column, unlike those on the quarter, let the scans skip files.
+        submitted = F.col("submitted_at")
+        begin, end = (F.add_months(F.lit(start), n).cast("timestamp_ntz") for n in (0, 3))
+        preparation = one_hot_preparation(pasts[start])
+        past = arranged(dated.where(submitted < begin), key, tasks[start])
+        with cached_vectors(preparation, past) as vectors:
+            model = fit_prepared(family.name, family.estimator(), preparation, vectors)
+        scored = score(model.pipeline, dated.where((submitted >= begin) & (submitted < end)))
+        train_rows = F.lit(pasts[start].records).cast("bigint").alias("train_rows")
+        return cut_lineage(scored.select("quarter_start", train_rows, "target", "probability"))
 
-    by_quarter = concurrently(spark, quarter_scores, pasts, fits_at_once(spark, so_far.records or 1))
+    at_once = fits_at_once(spark, max(tasks.values(), default=1))
+    by_quarter = concurrently(spark, quarter_scores, reversed(pasts), at_once)
     scores = reduce(DataFrame.unionByName, by_quarter, small_table(spark, [], _SCORES))
     return (
         exact_auc(scores, ["quarter_start", "train_rows"], outcome_flags())

@@ -2,13 +2,11 @@
 
 import math
 import time
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +21,11 @@ from riskloom.models.preparation import (
     one_hot_preparation,
     statistics_of,
 )
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from riskloom.workers import concurrently
 
 # An optimiser runs hundreds of passes, so a task has to be worth its launch, yet fit in memory.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 2_500
+MAX_ROWS_PER_TASK = 500_000
 
 # Declaring both classes spares MLlib a pass, and holds even if the rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -68,16 +64,27 @@ def score(model: Transformer, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", prediction())
 
 
-def training_tasks(records: int) -> int:
-    """How many tasks to fit with. It follows from the rows alone, not from the cluster."""
+def training_tasks(records: int, fits: int = 1) -> int:
+    """How many tasks to give each of ``fits`` models that are fitted side by side.
+
+    The work per task falls with their number and the cost of coordinating them rises, so the best
+    number grows with the square root of the rows until tasks are full. The size of the cluster is
+    left out on purpose: it would change what seeded algorithms draw.
+    """
     if not records:
         raise ValueError("There are no labelled rows to fit a model on.")
-    return math.ceil(max(math.sqrt(records / MIN_ROWS_PER_TASK), records / MAX_ROWS_PER_TASK))
+    balanced = math.sqrt(records / MIN_ROWS_PER_TASK / fits)
+    return math.ceil(max(balanced, records / MAX_ROWS_PER_TASK))
+
+
+def fits_at_once(spark: SparkSession, tasks: int) -> int:
+    """How many fits keep the cluster busy: many small ones, but only two that fill it alone."""
+    return max(2, 4 * spark.sparkContext.defaultParallelism // tasks)
 
 
-def arranged(rows: DataFrame, key: str, records: int) -> DataFrame:
+def arranged(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     """Lay rows out by key, so that seeded algorithms give the same model for any file layout."""
-    return rows.repartition(training_tasks(records), key).sortWithinPartitions(key)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
 @contextmanager
@@ -105,34 +112,19 @@ def fit_model(family: Family, training: DataFrame, key: str) -> FittedModel:
     """Learn the one-hot preparation from the training rows and fit a family's usual model."""
     statistics = statistics_of(training)
     preparation = one_hot_preparation(statistics)
-    with cached_vectors(preparation, arranged(training, key, statistics.records)) as vectors:
+    rows = arranged(training, key, training_tasks(statistics.records))
+    with cached_vectors(preparation, rows) as vectors:
         return fit_prepared(family.name, family.estimator(), preparation, vectors)
 
 
 def fit_baselines(training: DataFrame, key: str) -> list[FittedModel]:
     """Fit the three baselines side by side on one set of dummy inputs."""
     statistics = statistics_of(training)
+    rows = arranged(training, key, training_tasks(statistics.records, fits=3))
     preparation = dummy_preparation(training, statistics)
-    with cached_vectors(preparation, arranged(training, key, statistics.records)) as vectors:
+    with cached_vectors(preparation, rows) as vectors:
         return concurrently(
             training.sparkSession,
             lambda named: fit_prepared(*named, preparation, vectors),
             baseline_estimators(statistics.records).items(),
         )
-
-
-def fits_at_once(spark: SparkSession, records: int) -> int:
-    """How many fits keep the cluster busy: many small ones, but only two that fill it alone."""
-    return max(2, 4 * spark.sparkContext.defaultParallelism // training_tasks(records))
-
-
-def concurrently(
-    spark: SparkSession,
-    work: Callable[[Item], Result],
-    items: Iterable[Item],
-    at_once: int | None = None,
-) -> list[Result]:
-    """Submit the Spark jobs of several items at the same time, in the caller's job group."""
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]

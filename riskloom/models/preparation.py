@@ -22,6 +22,7 @@ from riskloom.functions.features import NUMBER_INPUTS, number_input_sql
 from riskloom.functions.literals import sql_literal
 from riskloom.operators.categories import category_counts
 from riskloom.operators.imputation import NO_MODE, learn_medians
+from riskloom.workers import together
 
 FEATURES = "features"
 
@@ -94,11 +95,15 @@ def statistics_by_part(labelled: DataFrame, part: Column) -> dict[Hashable, Inpu
         F.sum("target").alias("positives"),
         *map(summary, NUMBER_INPUTS),
     )
+    categories = category_counts(rows, ["part"]).where(F.isnotnull("category"))
+    by_part, by_category = together(
+        labelled.sparkSession, totals.collect, lambda: _collect_bounded(categories)
+    )
     statistics = {}
-    for total in totals.collect():
+    for total in by_part:
         statistics[total.part] = InputStatistics(total.records, total.positives)
         statistics[total.part].numbers.update({name: [total[name]] for name in NUMBER_INPUTS})
-    for entry in _collect_bounded(category_counts(rows, ["part"]).where(F.isnotnull("category"))):
+    for entry in by_category:
         statistics[entry.part].categories[entry.field][entry.category] = entry.records
     return dict(sorted(statistics.items()))
 

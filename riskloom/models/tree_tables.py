@@ -1,24 +1,32 @@
 """Scoring with tree ensembles that are stored as a table of nodes.
 
-Each tree becomes one nested SQL condition, so rows are scored where they lie instead of being
-joined to every tree at every level.
+The trees travel to the rows, which are scored where they lie instead of being joined to every tree
+at every level. The walk is vectorised over Arrow batches: written as one SQL expression, a thousand
+tests make a method too large for the JVM to compile.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.fields import CATEGORY_FIELDS, NUMBER_FIELDS
+from riskloom.fields import CATEGORY_FIELDS, INPUT_FIELDS, NUMBER_FIELDS
 from riskloom.functions.decisions import sigmoid
-from riskloom.functions.literals import sql_literal
 from riskloom.models.algorithms import BOOSTING, FOREST
 from riskloom.sources.storage import cut_lineage
+from riskloom.workers import ship_with_tasks
 
-# Larger ensembles are applied in several passes, which bounds the size of a query plan.
-NODES_PER_PASS = 20_000
+ship_with_tasks(__name__)
 
+ENSEMBLES = (FOREST.name, BOOSTING.name)
+
+# Bounds the nodes and listed codes that are sent to a task. Larger ensembles take several passes.
+ENTRIES_PER_PASS = 200_000
+
+# A tree's nodes by number. The root is 1, and node n has the children 2n and 2n + 1.
 Tree = dict[int, Row]
 
 
@@ -27,18 +35,17 @@ def score_ensembles(facts: DataFrame, nodes: DataFrame) -> DataFrame:
 
     The forest gives the mean of its trees. The boosted trees add up to half the log odds.
     """
-    totals = {FOREST.name: "_forest_total", BOOSTING.name: "_boosted_total"}
-    tree_counts = dict.fromkeys(totals, 0)
-    scored = facts.withColumns(dict.fromkeys(totals.values(), F.lit(0.0)))
-    for pass_no, trees in enumerate(_passes(nodes.where(F.col("model").isin(*totals)))):
+    tree_counts = dict.fromkeys(ENSEMBLES, 0)
+    scored = facts.withColumns(dict.fromkeys(ENSEMBLES, F.lit(0.0)))
+    for pass_no, trees in enumerate(_passes(nodes.where(F.col("model").isin(*ENSEMBLES)))):
         if pass_no:
             scored = cut_lineage(scored)
-        for model, total in totals.items():
-            if own := [tree for name, tree in trees if name == model]:
-                scored = scored.withColumn(total, _add_trees(F.col(total), own))
-                tree_counts[model] += len(own)
-    forest = F.try_divide(totals[FOREST.name], F.lit(tree_counts[FOREST.name]))
-    boosted = sigmoid(2 * F.col(totals[BOOSTING.name]))
+        totals = {model: F.col(model) + F.col("_sums")[model] for model in ENSEMBLES}
+        scored = scored.withColumn("_sums", _sums_by_model(trees)).withColumns(totals)
+        for tree in trees:
+            tree_counts[tree[1].model] += 1
+    forest = F.try_divide(FOREST.name, F.lit(tree_counts[FOREST.name]))
+    boosted = sigmoid(2 * F.col(BOOSTING.name))
     return scored.select(
         *facts.columns,
         forest.alias("forest_probability"),
@@ -46,51 +53,73 @@ def score_ensembles(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _passes(nodes: DataFrame) -> Iterator[list[tuple[str, Tree]]]:
-    """Stream the trees that have a root, with their model's name, in batches of bounded size."""
-    ordered = nodes.orderBy("model", "tree_no", "node_id").toLocalIterator()
-    batch, size = [], 0
-    for (model, _), rows in groupby(ordered, lambda node: (node.model, node.tree_no)):
+def _passes(nodes: DataFrame) -> Iterator[list[Tree]]:
+    """Stream the trees that have a root, in batches of bounded size."""
+    ordered = nodes.repartition("model", "tree_no").sortWithinPartitions(
+        "model", "tree_no", "node_id"
+    )
+    batch, entries = [], 0
+    for _, rows in groupby(ordered.toLocalIterator(), lambda node: (node.model, node.tree_no)):
         tree = {node.node_no: node for node in rows}
+        if unknown := {node.feature for node in tree.values()} - {None, *INPUT_FIELDS}:
+            raise ValueError(f"A tree tests {', '.join(sorted(unknown))}: not an input field.")
         if 1 in tree:
-            batch.append((model, tree))
-            size += len(tree)
-        if size >= NODES_PER_PASS:
+            batch.append(tree)
+            entries += sum(1 + len(node.left_categories or ()) for node in tree.values())
+        if entries >= ENTRIES_PER_PASS:
             yield batch
-            batch, size = [], 0
+            batch, entries = [], 0
     if batch:
         yield batch
 
 
-def _add_trees(total: Column, trees: list[Tree]) -> Column:
-    values = F.expr(f"array({', '.join(_walk_sql(tree, 1) for tree in trees)})")
-    return F.aggregate(values, total, lambda so_far, value: so_far + value)
-
-
-def _walk_sql(tree: Tree, node_no: int) -> str:
-    """SQL for the value at which a walk from this node ends. Node n has children 2n and 2n + 1."""
-    node = tree[node_no]
-    own_value = sql_literal(node.node_value)
-    if node.feature is None:
-        return own_value
-    left, right = (
-        _walk_sql(tree, child) if child in tree else own_value
-        for child in (2 * node_no, 2 * node_no + 1)
-    )
-    # A missing value makes the test null, and ``if`` then takes its second branch.
-    if node.missing_left:
-        return f"if(NOT ({_goes_left_sql(node)}), {right}, {left})"
-    return f"if({_goes_left_sql(node)}, {left}, {right})"
-
-
-def _goes_left_sql(node: Row) -> str:
-    """SQL for whether a value goes left; null for a missing one."""
-    if node.feature in NUMBER_FIELDS:
-        if node.threshold is not None:
-            return f"{node.feature} <= {sql_literal(node.threshold)}"
-    elif node.feature in CATEGORY_FIELDS:
-        if listed := [sql_literal(code) for code in node.left_categories or () if code is not None]:
-            return f"{node.feature} IN ({', '.join(listed)})"
-    else:
-        raise ValueError(f"Node {node.node_id} tests {node.feature!r}, which is no input field.")
-    return f"if({node.feature} IS NULL, NULL, false)"
+def _sums_by_model(trees: list[Tree]) -> Column:
+    """A struct with, for each ensemble, the sum of the values that its trees give the row."""
+
+    @F.arrow_udf(", ".join(f"{model} double" for model in ENSEMBLES))
+    def sums(fields: pa.Array) -> pa.Array:
+        batch, totals = _Batch(fields), {model: np.zeros(len(fields)) for model in ENSEMBLES}
+        for tree in trees:
+            totals[tree[1].model] += batch.walk(tree)
+        return pa.StructArray.from_arrays(totals.values(), ENSEMBLES)
+
+    return sums(F.struct(*INPUT_FIELDS))
+
+
+class _Batch:
+    """The input fields of some facts, in a form that trees can test quickly."""
+
+    def __init__(self, fields: pa.StructArray):
+        self._size = len(fields)
+        self._values = {name: fields.field(name).to_numpy(False) for name in NUMBER_FIELDS}
+        self._categories = {}
+        for name in CATEGORY_FIELDS:
+            encoded = fields.field(name).dictionary_encode(null_encoding="encode")
+            self._values[name] = encoded.indices.to_numpy().astype(np.intp)
+            self._categories[name] = encoded.dictionary.to_pylist()
+
+    def walk(self, tree: Tree) -> np.ndarray:
+        """The value of the node where each row's walk ends: at a leaf or an absent child."""
+        ends, pending = np.empty(self._size), [(tree[1], np.arange(self._size))]
+        while pending:
+            node, rows = pending.pop()
+            if node.feature is None or not len(rows):
+                ends[rows] = node.node_value
+                continue
+            left = self._goes_left(node, rows)
+            for child, taken in ((2 * node.node_no, left), (2 * node.node_no + 1, ~left)):
+                if child in tree:
+                    pending.append((tree[child], rows.compress(taken)))
+                else:
+                    ends[rows.compress(taken)] = node.node_value
+        return ends
+
+    def _goes_left(self, node: Row, rows: np.ndarray) -> np.ndarray:
+        values = self._values[node.feature][rows]
+        if node.feature in NUMBER_FIELDS:
+            left = values <= (np.nan if node.threshold is None else node.threshold)
+            return left | np.isnan(values) if node.missing_left else left
+        listed = set(node.left_categories or ()) - {None}
+        if node.missing_left:
+            listed.add(None)
+        return np.array([category in listed for category in self._categories[node.feature]])[values]

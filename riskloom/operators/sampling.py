@@ -4,14 +4,16 @@ All draws come from the row's key, so results are the same for any row order, fi
 cluster size, and after any task retry.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.fields import TEST, TRAIN, VALIDATION
 from riskloom.functions.randomness import keyed_uniform
-from riskloom.operators.ordered import slice_uniform, with_position
+from riskloom.operators.ordered import SLICE, slice_uniform
 
 SPLIT_SEED = 42
 FOLD_SEED = 11
@@ -51,14 +53,19 @@ def in_split(rows: DataFrame, *parts: str) -> DataFrame:
 def with_folds(
     labelled: DataFrame, key: str, folds: int = FOLDS, seed: int = FOLD_SEED
 ) -> DataFrame:
-    """Add ``cv_fold`` by dealing each label's rows out in random order, starting with fold 1.
+    """Add ``cv_fold``: within each label, random folds whose sizes differ by one row at most.
 
-    Within a label the folds differ by one row at most, yet no task ever sees a whole label.
+    A label's rows are ordered by their draws and cut into runs, the longest first, for the folds 1,
+    2, ..., 0. Only the rows at the cuts have to be found; comparing with them then places any row,
+    so the table is neither sorted nor shuffled.
     """
-    drawn = slice_uniform(labelled.withColumn("_draw", keyed_uniform("fold", seed, key)), "_draw")
-    dealt = with_position(drawn, ["target"], ["_draw", key], "_position")
-    fold = (F.col("_position") + 1) % folds
-    return dealt.select(*labelled.columns, fold.cast("int").alias("cv_fold"))
+    draw = keyed_uniform("fold", seed, key)
+    drawn = labelled.select("target", draw.alias("draw"), F.col(key).alias("key"))
+    cuts_passed = F.lit(0)
+    for cut in _rows_at_cuts(slice_uniform(drawn, "draw"), folds):
+        reached = (draw > cut.draw) | ((draw == cut.draw) & (F.col(key) >= cut.key))
+        cuts_passed += ((F.col("target") == cut.target) & reached).cast("int")
+    return labelled.withColumn("cv_fold", (cuts_passed + 1) % folds)
 
 
 def with_donor(rows: DataFrame, key: str, columns: Sequence[str], seed: int) -> DataFrame:
@@ -76,3 +83,20 @@ def with_donor(rows: DataFrame, key: str, columns: Sequence[str], seed: int) ->
         {"_draw": draw, "_ring": F.floor(draw * rings), "_own": F.struct(*columns)}
     )
     return placed.select(*rows.columns, donor.alias("donor"))
+
+
+def _rows_at_cuts(sliced: DataFrame, folds: int) -> list[Row]:
+    """The first row of each of a label's runs but the first. Only their slices are sorted."""
+    sizes = sorted(sliced.groupBy("target", SLICE).count().collect())
+    in_cut_slice = at_cut = F.lit(False)
+    for target, rows in groupby(sizes, lambda row: row.target):
+        _, slices, counts = zip(*rows, strict=True)
+        *starts, total = accumulate(counts, initial=0)
+        cuts = (total // folds * run + min(total % folds, run) for run in range(1, folds))
+        for cut in cuts:
+            index = bisect_right(starts, cut) - 1
+            here = (F.col("target") == target) & (F.col(SLICE) == slices[index])
+            in_cut_slice |= here
+            at_cut |= here & (F.col("place") == cut - starts[index])
+    place = F.row_number().over(Window.partitionBy("target", SLICE).orderBy("draw", "key")) - 1
+    return sliced.where(in_cut_slice).withColumn("place", place).where(at_cut).collect()

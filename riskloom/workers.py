@@ -1,8 +1,42 @@
-"""Support for the few operators that run numpy inside tasks."""
+"""Putting the cluster's cores to work: spreading small inputs and running jobs side by side."""
 
 import sys
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan that has too few splits for the costly row-by-row work that follows.
+
+    An input with a split for at least every other core is left as it is, so large tables are
+    never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def concurrently(
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
+) -> list[Result]:
+    """Submit the Spark jobs of several items at the same time, in the caller's job group."""
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run steps that do not depend on each other at the same time, and return their results."""
+    return concurrently(spark, lambda step: step(), steps, len(steps))
 
 
 def ship_with_tasks(module_name: str) -> None:
