@@ -21,6 +21,8 @@ from riskloom.models.preparation import (
     one_hot_preparation,
     statistics_of,
 )
+from riskloom.operators.facts import facts_from_text
+from riskloom.operators.messages import without_redeliveries
 from riskloom.workers import concurrently
 
 # An optimiser runs hundreds of passes, so a task has to be worth its launch, yet fit in memory.
@@ -64,6 +66,14 @@ def score(model: Transformer, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", prediction())
 
 
+def score_messages(model_path: str, messages: DataFrame) -> DataFrame:
+    """Score each distinct raw message with the model that an earlier job saved at a path."""
+    facts = facts_from_text(without_redeliveries(messages))
+    return score(load_model(model_path), facts).select(
+        "message_id", "application_id", "target", "probability", "prediction"
+    )
+
+
 def training_tasks(records: int, fits: int = 1) -> int:
     """How many tasks to give each of ``fits`` models that are fitted side by side.
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.algorithms import FOREST
-from riskloom.models.fitting import fit_model, load_model, score
+from riskloom.models.fitting import fit_model, score_messages
 from riskloom.models.scorecard import Scorecard, reasons_for_rejection, shuffle_importance
 from riskloom.models.tree_tables import score_ensembles
-from riskloom.operators.facts import facts_from_text, labelled
-from riskloom.operators.messages import without_redeliveries
+from riskloom.operators.facts import labelled
 from riskloom.plans.inputs import APPLICATION_KEY, load_facts
 from riskloom.sources.storage import output_folder
 from riskloom.sources.tables import load_table
@@ -19,15 +18,7 @@ def model_reload_scoring(
     """Fit the random forest on all decided applications, save it, and score the feed from disk."""
     forest = fit_model(FOREST, labelled(load_facts(spark, data_dir)), APPLICATION_KEY)
     model_path = forest.save(f"{output_folder(spark, output_dir)}/models")
-    return score_feed(spark, data_dir, model_path)
-
-
-def score_feed(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
-    """Score each distinct raw message with the model that an earlier job saved at a path."""
-    messages = without_redeliveries(load_table(spark, data_dir, "application_feed"))
-    return score(load_model(model_path), facts_from_text(messages)).select(
-        "message_id", APPLICATION_KEY, "target", "probability", "prediction"
-    )
+    return score_messages(model_path, load_table(spark, data_dir, "application_feed"))
 
 
 def saved_logistic_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

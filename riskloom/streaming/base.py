@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.session import temporary_settings
 from riskloom.sources.sinks import write_table
+from riskloom.sources.tables import stream_table
 
 BATCH_ID = "batch_id"
 
@@ -19,6 +20,9 @@ class StreamJob(ABC):
     last batch a second time, so every `write_batch` is safe to repeat.
     """
 
+    # The input table whose rows arrive.
+    source_table: str
+
     output_mode = "append"
 
     # Session settings that the stream is started with.
@@ -28,6 +32,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir
 
+    def read(self, inbox: str) -> DataFrame:
+        """The job's input as a stream of the files that land in a folder."""
+        return stream_table(self.spark, inbox, self.source_table)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``; without one, catch up and then stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

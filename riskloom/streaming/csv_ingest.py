@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.delivery_checks import delivered_facts, malformed_lines, refused_deliveries
 from riskloom.operators.facts import Run, with_lineage
 from riskloom.operators.quality import summarise_quality
-from riskloom.sources.deliveries import number_lines
+from riskloom.sources.deliveries import number_lines, stream_text
 from riskloom.sources.sinks import TARGET_BUCKET, with_target_bucket
 from riskloom.streaming.base import StreamJob, append_batch
 
 
 class CsvIngest(StreamJob):
-    """Appends each file of a `stream_text` stream to ``facts`` exactly once.
+    """Appends each CSV file that lands in a folder to the fact table, exactly once.
 
     Files that lack columns go to ``refused_deliveries`` and broken lines to ``malformed_lines``;
     neither ends the stream.
@@ -21,6 +21,9 @@ class CsvIngest(StreamJob):
         super().__init__(spark, output_dir)
         self._run_id = Run().run_id
 
+    def read(self, inbox: str) -> DataFrame:
+        return stream_text(self.spark, inbox)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = number_lines(batch)
         facts = with_lineage(delivered_facts(deliveries), Run(self._run_id))

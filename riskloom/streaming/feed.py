@@ -26,6 +26,7 @@ class LatestMessages(StreamJob):
     replaces a newer one.
     """
 
+    source_table = "application_feed"
     columns: tuple[str, ...]
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -70,6 +71,7 @@ class DailyQuality(RunningReport):
     executors' disks instead of their heaps, and checkpoints only the changes.
     """
 
+    source_table = "application_feed"
     settings = {
         f"{_STATE_STORE}.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

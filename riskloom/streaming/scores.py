@@ -15,6 +15,8 @@ from riskloom.streaming.base import BATCH_ID, RunningReport, StreamJob, append_b
 class Decisions(StreamJob):
     """Scores typed applications as they arrive, and stores each decision exactly once."""
 
+    source_table = "applications"
+
     def __init__(self, spark: SparkSession, output_dir: str, scorecard: Scorecard):
         super().__init__(spark, output_dir)
         self._scorecard = scorecard
@@ -31,6 +33,8 @@ class Decisions(StreamJob):
 class DailyBusinessMetrics(RunningReport):
     """Each model's test errors, accuracy and profit per day. The state is four counts per row."""
 
+    source_table = "score_log"
+
     def transform(self, stream: DataFrame) -> DataFrame:
         day = F.to_date("scored_at").alias("score_date")
         return confusion_matrix(on_holdout(usable(stream), TEST), [*RUN_MODEL, day]).select(
@@ -41,6 +45,8 @@ class DailyBusinessMetrics(RunningReport):
 class AucMonitor(RunningReport):
     """Each model's running test AUC. The state is a histogram of fixed size, not the scores."""
 
+    source_table = "score_log"
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return score_histogram(on_holdout(usable(stream), TEST), RUN_MODEL)
 
