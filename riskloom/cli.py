@@ -92,7 +92,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         job = Decisions(spark, options.output, scorecard)
     else:
         job = STREAMS[options.name](spark, options.output)
-    job.start(job.read(options.inbox), options.every).awaitTermination()
+    job.run(options.inbox, options.every)
     return job.result()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.literals import sql_literal
 
 DEFAULT_THRESHOLD = 0.5
+BANDS = 10
 CONFUSION_COUNTS = ("tp", "fp", "tn", "fn")
 
 
@@ -79,5 +80,10 @@ def highest_step_reached(probability: Column, steps: int) -> Column:
     return nearest - (probability < nearest / steps).cast("int")
 
 
+def probability_band() -> Column:
+    """Which of ten bands of equal width, 0 to 9, the ``probability`` column lies in."""
+    return F.least(highest_step_reached(F.col("probability"), BANDS), F.lit(BANDS - 1))
+
+
 def _approves(threshold: float) -> str:
     return f"(probability >= {sql_literal(threshold)})"

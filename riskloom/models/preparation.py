@@ -78,6 +78,7 @@ class Preparation:
 
     stages: PipelineModel
     slots: list[tuple[str, str | None]]
+    fill_values: Mapping[str, float]
 
 
 def statistics_by_part(labelled: DataFrame, part: Column) -> dict[Hashable, InputStatistics]:
@@ -165,7 +166,8 @@ def _build(
         CountVectorizerModel.from_vocabulary(vocabulary, "slot_names", "one_hot"),
         VectorAssembler(inputCols=[*numbers, "one_hot"], outputCol=FEATURES),
     ]
-    return Preparation(PipelineModel(stages), [*((name, None) for name in fill_values), *one_hot])
+    slots = [*((name, None) for name in fill_values), *one_hot]
+    return Preparation(PipelineModel(stages), slots, fill_values)
 
 
 def _collect_bounded(counts: DataFrame) -> list[Row]:

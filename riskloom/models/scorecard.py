@@ -1,8 +1,8 @@
-"""A logistic model that is stored as a table of terms: scoring it and explaining it."""
+"""A logistic model that is stored as a table of terms: making, scoring and explaining it."""
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import CATEGORY_FIELDS, INPUT_FIELDS
@@ -10,12 +10,13 @@ from riskloom.functions.cleaning import finite
 from riskloom.functions.decisions import prediction, sigmoid
 from riskloom.functions.features import NUMBER_INPUTS, number_input_sql
 from riskloom.functions.literals import sql_literal
-from riskloom.functions.reshaping import field_values
+from riskloom.models.fitting import FittedModel
 from riskloom.operators.categories import CategoryLookup
 from riskloom.operators.imputation import learn_means
-from riskloom.operators.ordered import ValueSlices
-from riskloom.operators.ranking import exact_auc
+from riskloom.operators.ranking import auc_within, exact_auc
 from riskloom.operators.sampling import with_donor
+from riskloom.sources.tables import schema_of, small_table
+from riskloom.workers import together
 
 INTERCEPT = "intercept"
 
@@ -27,6 +28,8 @@ REASONS_GIVEN = 3
 # A feature must lower the margin by more than this to count as a reason.
 MIN_SHORTFALL = 0.000001
 
+SHUFFLED_AUC_TOLERANCE = 0.0002
+
 
 class Scorecard:
     """The rows of a ``model_terms`` table as column expressions, so scoring needs no shuffle."""
@@ -38,12 +41,15 @@ class Scorecard:
             terms.where(F.col("feature").isin(INTERCEPT, *NUMBER_INPUTS))
             .groupBy("feature")
             .agg(F.sum(weight).alias("weight"), F.sum(if_missing).alias("if_missing"))
-            .collect()
         )
-        self._weights = defaultdict(float, {row.feature: row.weight for row in sums})
-        self._if_missing = defaultdict(float, {row.feature: row.if_missing for row in sums})
         by_category = terms.groupBy(F.col("feature").alias("field"), "category")
-        self._categories = CategoryLookup(by_category.agg(F.sum(weight).alias("weight")), "weight")
+        numbers, self._categories = together(
+            terms.sparkSession,
+            sums.collect,
+            lambda: CategoryLookup(by_category.agg(F.sum(weight).alias("weight")), "weight"),
+        )
+        self._weights = defaultdict(float, {row.feature: row.weight for row in numbers})
+        self._if_missing = defaultdict(float, {row.feature: row.if_missing for row in numbers})
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add the `CONTRIBUTIONS`, the ``probability`` and the ``prediction`` to typed rows."""
@@ -66,6 +72,24 @@ class Scorecard:
         return self.explain(rows).select(*rows.columns, "probability", "prediction")
 
 
+def terms_of(spark: SparkSession, model: FittedModel) -> DataFrame:
+    """A fitted logistic model as a ``model_terms`` table that gives the same probabilities.
+
+    In a scorecard, missing and unseen categories add nothing. Their weight therefore moves into the
+    intercept, and a field's other weights are stated relative to it.
+    """
+    fill_values = model.preparation.fill_values
+    weights = dict(zip(model.preparation.slots, model.classifier.coefficients, strict=True))
+    unknown = {field: weights.pop((field, None)) for field in CATEGORY_FIELDS}
+    terms = [(INTERCEPT, INTERCEPT, None, None, model.classifier.intercept + sum(unknown.values()))]
+    for (name, category), weight in weights.items():
+        if category is None:
+            terms.append((name, name, None, fill_values[name], weight))
+        else:
+            terms.append((f"{name}={category}", name, category, None, weight - unknown[name]))
+    return small_table(spark, terms, schema_of("model_terms"))
+
+
 def reasons_for_rejection(scorecard: Scorecard, applications: DataFrame, key: str) -> DataFrame:
     """For each rejected application, the features that lower its score most.
 
@@ -94,23 +118,26 @@ def reasons_for_rejection(scorecard: Scorecard, applications: DataFrame, key: st
 def shuffle_importance(
     scorecard: Scorecard, labelled: DataFrame, key: str, seed: int = 42
 ) -> DataFrame:
-    """How much exact AUC the model loses when each field's values are dealt out at random.
+    """How much AUC the model loses when each field's values are dealt out at random.
 
-    One permutation of the rows serves all fields: every row is scored as it is, and once per field
-    with that field taken from its donor.
+    One permutation of the rows serves all fields: every row is scored once per field, with that
+    field taken from its donor. These fifteen copies go straight into histograms, not a shuffle.
     """
     rows = labelled.select(key, *INPUT_FIELDS, "target")
-    variant_names = ["base_auc", *INPUT_FIELDS]
-    swaps = {name: F.expr(f"if(variant = '{name}', donor.{name}, {name})") for name in INPUT_FIELDS}
+    swaps = {name: F.expr(f"if(field = '{name}', donor.{name}, {name})") for name in INPUT_FIELDS}
     variants = (
         with_donor(rows, key, INPUT_FIELDS, seed)
-        .withColumn("variant", F.explode(F.lit(variant_names)))
+        .withColumn("field", F.explode(F.lit(list(INPUT_FIELDS))))
         .withColumns(swaps)
     )
-    slices = ValueSlices.learn(scorecard.score(rows), "probability")
-    side_by_side = exact_auc(scorecard.score(variants), ["variant"], slices=slices).selectExpr(
-        *(f"max(if(variant = '{name}', auc, NULL)) AS {name}" for name in variant_names)
-    )
-    return side_by_side.select("base_auc", field_values(INPUT_FIELDS, "shuffled_auc")).selectExpr(
-        "field", "base_auc", "shuffled_auc", "base_auc - shuffled_auc AS importance"
+    base, shuffled = together(
+        labelled.sparkSession,
+        lambda: exact_auc(scorecard.score(rows), []).first().auc,
+        lambda: auc_within(scorecard.score(variants), ["field"], SHUFFLED_AUC_TOLERANCE).collect(),
     )
+    aucs = {row.field: row.auc for row in shuffled}
+    return small_table(
+        labelled.sparkSession,
+        [(field, base, aucs.get(field)) for field in INPUT_FIELDS],
+        "field string, base_auc double, shuffled_auc double",
+    ).withColumn("importance", F.col("base_auc") - F.col("shuffled_auc"))

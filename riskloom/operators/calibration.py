@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.decisions import highest_step_reached
+from riskloom.functions.decisions import probability_band
 from riskloom.operators.joins import join_lookup
 from riskloom.operators.ordered import SLICE, ValueSlices
 from riskloom.operators.ranking import score_counts
@@ -16,14 +16,11 @@ from riskloom.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BANDS = 10
-
 
 def reliability(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """Mean probability, observed approval rate and Brier score in ten bands of equal width."""
     probability, target = F.col("probability"), F.col("target")
-    band = F.least(highest_step_reached(probability, BANDS), F.lit(BANDS - 1))
-    return scores.groupBy(*group, band.alias("band")).agg(
+    return scores.groupBy(*group, probability_band().alias("band")).agg(
         F.count("*").alias("records"),
         F.avg(probability).alias("mean_probability"),
         F.avg(target).alias("observed_rate"),

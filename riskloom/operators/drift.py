@@ -3,53 +3,72 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.fields import CATEGORY_FIELDS, NUMBER_FIELDS
-from riskloom.functions.literals import sql_literal
-from riskloom.functions.reshaping import field_values, stacked
-from riskloom.operators.facts import labelled
+from riskloom.functions.decisions import probability_band
+from riskloom.operators.binning import field_bins, learn_decile_edges
+from riskloom.operators.facts import labelled, submission_month
 from riskloom.operators.joins import join_lookup
-from riskloom.operators.quantiles import quantile, value_distribution
 from riskloom.sources.storage import cut_lineage
-
-NUMBER_BINS = 10
+from riskloom.workers import together
 
 # Lower shares are raised to this, so that an empty bin has a finite logarithm.
 SHARE_FLOOR = 0.0001
 
 
 def monthly_field_drift(facts: DataFrame) -> DataFrame:
-    """The population stability index of each input field and month against the labelled rows.
-
-    Numbers are binned at the labelled rows' exact deciles, categories by their text, and missing
-    values form a bin of their own.
-    """
-    edges = _decile_edges(labelled(facts))
-    bins = {field: _number_bin(field, edges.get(field, [])) for field in NUMBER_FIELDS}
-    bins |= {field: field for field in CATEGORY_FIELDS}
+    """The population stability index of each input field and month against the labelled rows."""
+    bins = field_bins(learn_decile_edges(labelled(facts)))
     counts = (
-        facts.withColumn("month_start", F.trunc(F.to_date("submitted_at"), "month"))
-        .select("month_start", "target", stacked(bins, "field", "bin"))
+        facts.withColumn("month_start", submission_month())
+        .select("month_start", "target", bins)
         .groupBy("field", "bin", "month_start")
-        .agg(F.count("*").alias("records"), F.count("target").alias("base_records"))
+        .agg(*_population_counts())
+    )
+    return stability_index(cut_lineage(counts), "field", "month_start")
+
+
+def monthly_score_drift(scored: DataFrame) -> DataFrame:
+    """Each month's mean score, share of approvals and stability index against the labelled rows.
+
+    It needs no decisions for the month itself, so it warns long before an AUC can be measured.
+    """
+    counts = cut_lineage(
+        scored.groupBy(probability_band().alias("bin"), submission_month().alias("month_start"))
+        .agg(
+            *_population_counts(),
+            F.sum("probability").alias("probability"),
+            F.sum("prediction").alias("approvals"),
+        )
+        .withColumn("field", F.lit("probability"))
+    )
+    levels = counts.groupBy("month_start").agg(
+        (F.sum("probability") / F.sum("records")).alias("mean_probability"),
+        (F.sum("approvals") / F.sum("records")).alias("approval_rate"),
+    )
+    return (
+        stability_index(counts, "field", "month_start")
+        .join(levels, "month_start")
+        .select("month_start", "records", "mean_probability", "approval_rate", "psi")
     )
-    return stability_index(counts, "field", "month_start")
 
 
 def stability_index(counts: DataFrame, subject: str, period: str) -> DataFrame:
     """``records`` and ``psi`` per subject and non-null period, for subjects that have a base.
 
     ``counts`` has one row per subject, ``bin`` and period, with its ``records`` and the number of
-    them that belong to the base population, ``base_records``.
+    them that belong to the base population, ``base_records``. It is read several times.
 
     Bins that a period lacks add to its index too. Instead of listing every bin for every period,
     each period starts from the index of having no bin at all and corrects it for those it has.
     """
     # Inside a struct, the null bin is an ordinary join key.
-    counts = cut_lineage(counts.withColumn("bin", F.struct("bin")))
-    base = _with_shares(
-        counts.groupBy(subject, "bin").agg(F.sum("base_records").alias("records")), [subject]
-    ).select(subject, "bin", F.col("share").alias("base_share"))
-    periods = _with_shares(counts.where(F.isnotnull(period)), [subject, period])
+    counts = counts.withColumn("bin", F.struct("bin"))
+    base_counts = counts.groupBy(subject, "bin").agg(F.sum("base_records").alias("records"))
+    base, periods = together(
+        counts.sparkSession,
+        lambda: _with_shares(base_counts, [subject]),
+        lambda: _with_shares(counts.where(F.isnotnull(period)), [subject, period]),
+    )
+    base = base.select(subject, "bin", F.col("share").alias("base_share"))
 
     if_absent = _divergence(F.lit(SHARE_FLOOR), F.col("base_share"))
     correction = _divergence(F.col("share"), F.col("base_share")) - if_absent
@@ -63,6 +82,10 @@ def stability_index(counts: DataFrame, subject: str, period: str) -> DataFrame:
     return corrections.join(starts, subject).select(subject, period, "records", psi.alias("psi"))
 
 
+def _population_counts() -> list[Column]:
+    return [F.count("*").alias("records"), F.count("target").alias("base_records")]
+
+
 def _with_shares(counts: DataFrame, population: list[str]) -> DataFrame:
     sizes = counts.groupBy(*population).agg(F.sum("records").alias("size"))
     share = F.greatest(F.col("records") / F.col("size"), F.lit(SHARE_FLOOR))
@@ -72,17 +95,3 @@ def _with_shares(counts: DataFrame, population: list[str]) -> DataFrame:
 
 def _divergence(share: Column, base_share: Column) -> Column:
     return (share - base_share) * F.ln(share / base_share)
-
-
-def _decile_edges(base: DataFrame) -> dict[str, list[float]]:
-    distribution = value_distribution(base.select(field_values(NUMBER_FIELDS, "value")), ["field"])
-    edges = F.array(*(quantile(step, NUMBER_BINS) for step in range(1, NUMBER_BINS)))
-    return dict(distribution.groupBy("field").agg(edges).collect())
-
-
-def _number_bin(field: str, edges: list[float]) -> str:
-    """SQL for the number of edges strictly below the value, as text."""
-    cases = " ".join(
-        f"WHEN {field} <= {sql_literal(edge)} THEN '{below}'" for below, edge in enumerate(edges)
-    )
-    return f"CASE {cases} WHEN {field} IS NOT NULL THEN '{len(edges)}' END"

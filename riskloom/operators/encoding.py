@@ -12,6 +12,7 @@ from riskloom.functions.features import NUMBER_INPUTS
 from riskloom.operators.categories import CategoryLookup, category_counts, learn_dictionary
 from riskloom.operators.imputation import NO_MODE, filled, learn_means, learn_modes
 from riskloom.sources.storage import cut_lineage
+from riskloom.workers import together
 
 
 def learn_indexes(training: DataFrame) -> CategoryLookup:
@@ -31,8 +32,12 @@ def with_vector_layout(features: DataFrame, training: DataFrame) -> DataFrame:
     ``numbers`` are the vector's leading, mean-filled entries, ``hot_positions`` the places of the
     ones in the one-hot blocks that follow, and ``vector_size`` is its length.
     """
-    means = {name: mean or 0.0 for name, mean in learn_means(training, NUMBER_INPUTS).items()}
-    indexes = learn_indexes(training)
+    means, indexes = together(
+        training.sparkSession,
+        lambda: learn_means(training, NUMBER_INPUTS),
+        lambda: learn_indexes(training),
+    )
+    fill_values = {name: mean or 0.0 for name, mean in means.items()}
     positions, block_start = [], len(NUMBER_INPUTS)
     for field in CATEGORY_FIELDS:
         positions.append(F.col(f"{field}_idx") + block_start)
@@ -40,7 +45,7 @@ def with_vector_layout(features: DataFrame, training: DataFrame) -> DataFrame:
     return with_indexes(features, indexes).withColumns(
         {
             "vector_size": F.lit(block_start),
-            "numbers": F.array(*filled(means).values()),
+            "numbers": F.array(*filled(fill_values).values()),
             "hot_positions": F.array(*positions),
         }
     )

@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.fields import FIELDS, LABEL_FIELD, NUMBER_FIELDS
@@ -63,6 +63,11 @@ def labelled(facts: DataFrame) -> DataFrame:
     return facts.where(F.isnotnull("target"))
 
 
+def submission_month() -> Column:
+    """The first day of the month in which an application was submitted."""
+    return F.trunc(F.to_date("submitted_at"), "month")
+
+
 def _with_quality(cleaned: DataFrame) -> DataFrame:
     target = target_of(LABEL_FIELD)
     return cleaned.withColumns(

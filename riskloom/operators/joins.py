@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from riskloom.sources.storage import cut_lineage
 
@@ -17,10 +17,10 @@ MAX_SALTED_KEYS = 100_000
 _BYTES_PER_VALUE = 16
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether a checkpointed frame is small enough to send to every executor."""
-    row_bytes = sum(_value_bytes(field) for field in frame.schema)
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+def fits_broadcast(schema: StructType) -> Column:
+    """Aggregate: whether the rows, with these columns, are few enough to send to every executor."""
+    row_bytes = sum(_value_bytes(field) for field in schema)
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= BROADCAST_LIMIT_BYTES
 
 
 def join_lookup(
@@ -32,7 +32,7 @@ def join_lookup(
     Otherwise both sides are shuffled, with every heavy key of ``rows`` spread over many tasks.
     """
     lookup = cut_lineage(lookup)
-    if fits_broadcast(lookup):
+    if lookup.agg(fits_broadcast(lookup.schema)).first()[0]:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.fields import FIELDS, LABEL_FIELD, NUMBER_FIELDS
 from riskloom.functions.cleaning import parse_number, parse_text, target_of
 from riskloom.functions.reshaping import stacked
+from riskloom.operators.ordered import cut_points
 
 # Messages of one application supersede each other in this order; a null sorts first.
 MESSAGE_ORDER = ("sent_at", "message_id")
@@ -32,8 +33,7 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 def split_by_time(rows: DataFrame, column: str, batches: int) -> list[DataFrame]:
     """Cut rows into consecutive batches of about equal size. Rows without a time go first."""
     micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(column))
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.select(micros.alias("micros")).approxQuantile("micros", shares, 0.01)
+    cuts = cut_points(rows, micros, batches)
     batch_no = sum((F.when(micros > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     return [rows.where(batch_no == number) for number in range(len(cuts) + 1)]
 

@@ -21,10 +21,26 @@ SLICE = "_slice"
 # Several slices per shuffle partition even out the luck of hashing slices to partitions.
 SLICES_PER_PARTITION = 4
 
+SKETCHING_TASKS = 32
+
 
 def slice_count(spark: SparkSession) -> int:
     """How many slices to cut; it grows with the shuffle partitions that the cluster is set to."""
-    return SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return SLICES_PER_PARTITION * int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cut_points(rows: DataFrame, value: Column, parts: int) -> list[float]:
+    """Ascending values that cut the rows into parts of roughly equal size, to share out work.
+
+    Quantile sketches are merged in one task. A large input is therefore thinned to as many values
+    as a few tasks hold, which keeps that merge the same size for any table.
+    """
+    values = rows.select(value.alias("value"))
+    if (tasks := values.rdd.getNumPartitions()) > SKETCHING_TASKS:
+        values = values.sample(SKETCHING_TASKS / tasks, seed=0).repartition(SKETCHING_TASKS)
+    shares = [step / parts for step in range(1, parts)]
+    return values.approxQuantile("value", shares, min(0.5 / parts, 0.01)) if shares else []
 
 
 @dataclass(frozen=True)
@@ -35,10 +51,8 @@ class ValueSlices:
 
     @classmethod
     def learn(cls, rows: DataFrame, column: str) -> "ValueSlices":
-        """Sketch a column of finite numbers in one scan without a shuffle."""
-        count = slice_count(rows.sparkSession)
-        shares = [step / count for step in range(1, count)]
-        edges = rows.approxQuantile(column, shares, 0.5 / count)
+        """Find the cuts for a column of finite numbers, in one scan of that column."""
+        edges = cut_points(rows, F.col(column), slice_count(rows.sparkSession))
         return cls(tuple(sorted(set(edges))) or (0.0,))
 
     def assign(self, rows: DataFrame, column: str, output: str = SLICE) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from riskloom.fields import CATEGORY_FIELDS, INPUT_FIELDS, NUMBER_FIELDS
 from riskloom.functions.reshaping import field_values
 from riskloom.operators.categories import category_counts, most_frequent
+from riskloom.operators.ordered import ValueSlices
 from riskloom.operators.quality import decision_counts
 from riskloom.operators.quantiles import median, value_distribution
-from riskloom.operators.ranking import CLASS_COUNTS, exact_auc
+from riskloom.operators.ranking import CLASS_COUNTS, auc_of_counts, class_counts
+from riskloom.sources.storage import cut_lineage
 from riskloom.sources.tables import small_table
 
 # The percentiles that bound the central 95% of a field, and its median.
@@ -63,7 +65,9 @@ def sketch_ranges(facts: DataFrame) -> DataFrame:
             F.percentile_approx(field, shares, SKETCH_ACCURACY).alias("estimates"),
         )
 
-    sketches = facts.groupBy("target").agg(*(sketch(name).alias(name) for name in NUMBER_FIELDS))
+    # A label's sketches are merged in one task, so there is one per core instead of one per split.
+    per_core = facts.coalesce(facts.sparkSession.sparkContext.defaultParallelism)
+    sketches = per_core.groupBy("target").agg(*(sketch(name).alias(name) for name in NUMBER_FIELDS))
     estimates = (F.col("sketch.estimates")[at].alias(name) for at, name in enumerate(RANGE_SHARES))
     return (
         sketches.select("target", field_values(NUMBER_FIELDS, "sketch"))
@@ -87,8 +91,10 @@ def approval_rates(labelled: DataFrame) -> DataFrame:
 def single_field_auc(labelled: DataFrame) -> DataFrame:
     """The exact AUC of each number field when it is used as a score by itself."""
     values = labelled.select("target", field_values(NUMBER_FIELDS, "probability"))
-    aucs = exact_auc(values.where(F.isnotnull("probability")), ["field"])
-    return _for_every_field(aucs, NUMBER_FIELDS, CLASS_COUNTS)
+    present = values.where(F.isnotnull("probability"))
+    counts = cut_lineage(present.groupBy("field", "probability").agg(*class_counts()))
+    sliced = ValueSlices.learn(counts, "probability").assign(counts, "probability")
+    return _for_every_field(auc_of_counts(sliced, ["field"]), NUMBER_FIELDS, CLASS_COUNTS)
 
 
 def unseen_categories(facts: DataFrame) -> DataFrame:

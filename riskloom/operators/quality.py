@@ -45,6 +45,25 @@ def summarise_segments(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*SEGMENT_KEY).agg(F.count("*").alias("records"), *means)
 
 
+def segment_subtotals(facts: DataFrame, part: str) -> DataFrame:
+    """The counts and sums behind `summarise_segments`, for each value of the column ``part``."""
+    figures = (
+        F.expr(f"{function}({column}) AS {column}_{function}")
+        for column in SEGMENT_MEANS.values()
+        for function in ("sum", "count")
+    )
+    return facts.groupBy(part, *SEGMENT_KEY).agg(F.count("*").alias("records"), *figures)
+
+
+def combine_subtotals(subtotals: DataFrame) -> DataFrame:
+    """What `summarise_segments` gives on all the parts of some `segment_subtotals` together."""
+    means = (
+        F.expr(f"try_divide(sum({column}_sum), sum({column}_count)) AS {name}")
+        for name, column in SEGMENT_MEANS.items()
+    )
+    return subtotals.groupBy(*SEGMENT_KEY).agg(F.sum("records").alias("records"), *means)
+
+
 def label_balance(facts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Label counts and mean income per group, and whether a model could be fitted on it."""
     target, income = F.col("target"), F.col("a15")

@@ -11,14 +11,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordered import SLICE, ValueSlices, running_totals
+from riskloom.sources.storage import cut_lineage
 
 CLASS_COUNTS = ("positives", "negatives")
 
 # Pair counts outgrow 64 bits at six billion rows. Whole numbers also make equal AUCs compare equal.
 PAIR_COUNT = "decimal(38, 0)"
+_DIGIT_BASE = 2**21
 
 # Bins of the AUC estimate; each is narrower than 0.001.
 HISTOGRAM_BINS = 1024
+FINE_HISTOGRAM_BINS = 8192
 
 
 def class_counts() -> list[Column]:
@@ -56,27 +59,29 @@ def score_distribution(scores: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def exact_auc(
-    scores: DataFrame,
-    group: Sequence[str],
-    sums: Mapping[str, Column] | None = None,
-    slices: ValueSlices | None = None,
+    scores: DataFrame, group: Sequence[str], sums: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Class counts and ``auc`` per group; the AUC is null without both classes.
 
     AUC is the share of (positive, negative) pairs that the positive wins, ties counting half.
-    ``sums`` are row values to total per group in the same pass. ``slices`` spares the scan that
-    learns them.
+    ``sums`` are row values to total per group in the same pass.
     """
-    carried = list(sums or {})
-    ties = _with_tied_pairs(score_counts(scores, group, sums, slices))
-    by_slice = _merge_ranges(ties, [SLICE, *group], "probability", carried)
-    return _with_auc(_merge_ranges(by_slice, group, SLICE, carried))
+    return auc_of_counts(score_counts(scores, group, sums), group, list(sums or {}))
+
+
+def auc_of_counts(
+    sliced: DataFrame, group: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
+    """`exact_auc` from `score_counts`: pairs are settled inside each slice, then between slices."""
+    by_slice = _settle_pairs(sliced, [SLICE, *group], "probability", carried)
+    points = F.col("_points") + _pairs(2 * _negatives_below(group, SLICE))
+    totals = (F.sum(name).alias(name) for name in (*CLASS_COUNTS, *carried, "_points"))
+    return _with_auc(by_slice.withColumn("_points", points).groupBy(*group).agg(*totals))
 
 
 def score_histogram(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """Class counts per group and fixed-width ``bin``: bounded in size, and fit for a stream."""
-    bin_no = F.floor(F.col("probability") * HISTOGRAM_BINS).alias("bin")
-    return scores.groupBy(*group, bin_no).agg(*class_counts())
+    return scores.groupBy(*group, _bin(HISTOGRAM_BINS)).agg(*class_counts())
 
 
 def histogram_auc(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -85,7 +90,26 @@ def histogram_auc(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
     Scores in one bin count as tied, so the error is at most half the share of pairs whose scores
     are unequal yet less than a bin apart.
     """
-    return _with_auc(_merge_ranges(_with_tied_pairs(histogram), group, "bin"))
+    return _with_auc(_settle_pairs(histogram, group, "bin"))
+
+
+def auc_within(scores: DataFrame, group: Sequence[str], tolerance: float) -> DataFrame:
+    """Class counts per group, and an ``auc`` that is proven to be within ``tolerance`` of exact.
+
+    A fine histogram shuffles a bounded number of rows per group. Only pairs that share a bin of
+    unequal scores are left in doubt; should they be too many, the exact AUC is computed instead.
+    """
+    is_mixed = (F.min("probability") < F.max("probability")).cast("double").alias("is_mixed")
+    bins = (
+        scores.groupBy(*group, _bin(FINE_HISTOGRAM_BINS))
+        .agg(*class_counts(), is_mixed)
+        .withColumn("in_doubt", F.expr("is_mixed * positives * negatives"))
+    )
+    estimates = cut_lineage(_with_auc(_settle_pairs(bins, group, "bin", ["in_doubt"])))
+    too_vague = F.col("in_doubt") / 2 > tolerance * F.col("positives") * F.col("negatives")
+    if estimates.where(too_vague).isEmpty():
+        return estimates.drop("in_doubt")
+    return exact_auc(cut_lineage(scores.select(*group, "target", "probability")), group)
 
 
 def curve_points(scores: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -142,21 +166,32 @@ def _pairs(negatives: Column) -> Column:
     return F.col("positives").cast(PAIR_COUNT) * negatives
 
 
-def _with_tied_pairs(counts: DataFrame) -> DataFrame:
-    # A pair scores two points if the positive wins and one for a tie.
-    return counts.withColumn("_points", _pairs(F.col("negatives")))
+def _bin(bins: int) -> Column:
+    return F.floor(F.col("probability") * bins).alias("bin")
+
 
+def _negatives_below(within: Sequence[str], order: str) -> Column:
+    so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("negatives").over(so_far) - F.col("negatives")
 
-def _merge_ranges(
-    ranges: DataFrame, into: Sequence[str], order: str, carried: Sequence[str] = ()
+
+def _settle_pairs(
+    ties: DataFrame, into: Sequence[str], order: str, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """Merge disjoint score ranges: a range's positives beat all negatives of the ranges below."""
-    lower = Window.partitionBy(*into).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.coalesce(F.sum("negatives").over(lower), F.lit(0))
+    """Sum rows of tied scores, with ``_points``: two per pair that the positive wins, one per tie.
+
+    Decimal arithmetic on every row would cost more than the sort. A positive's points are split
+    into a high and a low digit instead, whose sums fit 64 bits for trillions of rows.
+    """
+    high, low = (
+        F.expr(f"cast(sum(positives * (_earned {digit} {_DIGIT_BASE})) AS {PAIR_COUNT})")
+        for digit in ("div", "%")
+    )
+    totals = (F.sum(name).alias(name) for name in (*CLASS_COUNTS, *carried))
     return (
-        ranges.withColumn("_points", F.col("_points") + _pairs(2 * beaten))
+        ties.withColumn("_earned", 2 * _negatives_below(into, order) + F.col("negatives"))
         .groupBy(*into)
-        .agg(*(F.sum(name).alias(name) for name in (*CLASS_COUNTS, *carried, "_points")))
+        .agg(*totals, (high * _DIGIT_BASE + low).alias("_points"))
     )
 
 

@@ -70,7 +70,9 @@ def measure_models(scores: DataFrame) -> DataFrame:
         for holdout in (VALIDATION, TEST)
     ]
     figures += [figure(name, TEST, name) for name in BUSINESS_METRICS]
-    measured = by_holdout.withColumns(confusion_figures()).groupBy(*RUN_MODEL).agg(*figures)
+    # A few rows per run are left, and one shuffle by run serves all further steps.
+    by_run = by_holdout.repartition("run_id").withColumns(confusion_figures())
+    measured = by_run.groupBy(*RUN_MODEL).agg(*figures)
     return measured.withColumn("is_best", wins_on(TEST))
 
 

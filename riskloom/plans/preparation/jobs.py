@@ -10,6 +10,7 @@ from riskloom.operators.facts import labelled, with_features
 from riskloom.operators.imputation import filled, learn_means, learn_medians, learn_modes
 from riskloom.operators.sampling import FOLD_SEED, SPLIT_SEED, with_folds, with_split
 from riskloom.plans.inputs import APPLICATION_KEY, load_facts
+from riskloom.workers import together
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
@@ -36,8 +37,12 @@ def median_mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing numbers with the exact median and missing categories with the mode."""
     facts = load_facts(spark, data_dir)
     training = labelled(facts)
-    fill_values = learn_medians(training, NUMBER_FIELDS) | learn_modes(category_counts(training))
-    return facts.withColumns(filled(fill_values)).select(APPLICATION_KEY, *INPUT_FIELDS)
+    medians, modes = together(
+        spark,
+        lambda: learn_medians(training, NUMBER_FIELDS),
+        lambda: learn_modes(category_counts(training)),
+    )
+    return facts.withColumns(filled(medians | modes)).select(APPLICATION_KEY, *INPUT_FIELDS)
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

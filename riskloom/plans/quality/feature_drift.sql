@@ -1,31 +1,15 @@
-WITH sorted AS (
-    SELECT field, list(value ORDER BY value) AS base_values, count(*) AS n
-    FROM number_values
-    WHERE target IS NOT NULL AND value IS NOT NULL
-    GROUP BY field),
-deciles AS (
-    SELECT field, [base_values[(j * n + 9) // 10] FOR j IN range(1, 10)] AS edges FROM sorted),
-binned AS (
-    SELECT field, target, date_trunc('month', submitted_at)::DATE AS month_start, bin
-    FROM (
-        SELECT field, target, submitted_at,
-            if(value IS NULL, NULL, len([e FOR e IN coalesce(edges, []) IF e < value])::TEXT) AS bin
-        FROM number_values
-        LEFT JOIN deciles USING (field)
-        UNION ALL
-        SELECT field, target, submitted_at, category FROM category_values)),
-base AS (
+WITH base AS (
     SELECT field, bin,
         greatest(count(target) / sum(count(target)) OVER (PARTITION BY field), 0.0001) AS q
-    FROM binned
+    FROM binned_values
     GROUP BY field, bin
     QUALIFY sum(count(target)) OVER (PARTITION BY field) > 0),
 months AS (
     SELECT field, month_start, count(*) AS records
-    FROM binned
+    FROM binned_values
     WHERE month_start IS NOT NULL
     GROUP BY ALL),
-cells AS (SELECT field, month_start, bin, count(*) AS n FROM binned GROUP BY ALL)
+cells AS (SELECT field, month_start, bin, count(*) AS n FROM binned_values GROUP BY ALL)
 SELECT field, month_start, records, sum((p - q) * ln(p / q)) AS psi
 FROM (
     SELECT months.*, q, greatest(coalesce(n, 0) / records, 0.0001) AS p

@@ -1,10 +1,9 @@
 """Jobs that report on the quality and make-up of the applications."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskloom.operators import drift, profiling, quality
-from riskloom.operators.facts import labelled
+from riskloom.operators import binning, drift, profiling, quality
+from riskloom.operators.facts import labelled, submission_month
 from riskloom.plans.inputs import load_facts
 from riskloom.plans.reports.publisher import Publisher
 from riskloom.sources.sinks import write_json
@@ -26,7 +25,7 @@ def segment_quality_report(
 
 def monthly_branch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the quality summary by branch and month, to see where and when bad data comes in."""
-    month = F.trunc(F.to_date("submitted_at"), "month").alias("month_start")
+    month = submission_month().alias("month_start")
     return quality.summarise_quality(load_facts(spark, data_dir), "branch_id", month)
 
 
@@ -60,6 +59,11 @@ def numeric_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.single_field_auc(labelled(load_facts(spark, data_dir)))
 
 
+def field_evidence_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the weight of evidence of each field's bins, to compare numbers and codes alike."""
+    return binning.evidence_weights(labelled(load_facts(spark, data_dir)))
+
+
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the categories awaiting a score that a model would silently treat as unknown."""
     return profiling.unseen_categories(load_facts(spark, data_dir))

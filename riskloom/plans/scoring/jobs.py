@@ -6,6 +6,7 @@ from riskloom.models.algorithms import FOREST
 from riskloom.models.fitting import fit_model, score_messages
 from riskloom.models.scorecard import Scorecard, reasons_for_rejection, shuffle_importance
 from riskloom.models.tree_tables import score_ensembles
+from riskloom.operators.drift import monthly_score_drift
 from riskloom.operators.facts import labelled
 from riskloom.plans.inputs import APPLICATION_KEY, load_facts
 from riskloom.sources.storage import output_folder
@@ -46,5 +47,10 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return shuffle_importance(_scorecard(spark, data_dir), decided, APPLICATION_KEY)
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track month by month how far the saved logistic model's scores and approvals have moved."""
+    return monthly_score_drift(_scorecard(spark, data_dir).score(load_facts(spark, data_dir)))
+
+
 def _scorecard(spark: SparkSession, data_dir: str) -> Scorecard:
     return Scorecard(load_table(spark, data_dir, "model_terms"))

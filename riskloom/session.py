@@ -38,7 +38,7 @@ def build_session(
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block. A stream keeps those it started with."""
+    """Change session settings for the length of a block."""
     earlier = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.joins import join_lookup
+from riskloom.operators.joins import fits_broadcast
 from riskloom.operators.messages import latest_per_key
 from riskloom.sources.sinks import write_by_target
 from riskloom.sources.storage import Journal, cut_lineage
@@ -23,6 +23,8 @@ class KeyedTable:
     A merge rewrites only the files that hold a replaced row, then records the table's new list of
     files in a journal. Until that single step readers see the table as it was, so a merge that is
     interrupted or repeated does no harm. There must be one writer at a time.
+
+    Large writes are in key order. Changes mostly concern recent keys, and so touch few files.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str]):
@@ -54,32 +56,47 @@ class KeyedTable:
         self._commit(rows, kept_files=[])
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert new keys and replace the rows that ``changes`` has a later version of."""
-        latest = latest_per_key(changes, self._key, self._order)
-        if not self.files():
-            self.replace(latest)
+        """Insert new keys and replace the rows that ``changes`` has a later version of.
+
+        The keys of a small batch are broadcast, so no stored row is shuffled. A large batch is
+        joined by its unique keys, which cannot be skewed, and the result is put back in key order.
+        """
+        key, version = self._key, F.struct(*self._order)
+        latest, files = latest_per_key(changes, key, self._order), self.files()
+        if not files:
+            self.replace(latest.repartitionByRange(key))
             return
         latest = cut_lineage(latest)
-        key, version = [self._key], F.struct(*self._order)
+        offers = latest.select(key, *self._order)
+        offered, lowest, highest, is_small = offers.agg(
+            F.count("*"), F.min(key), F.max(key), fits_broadcast(offers.schema)
+        ).first()
+
+        def lookup(keyed: DataFrame) -> DataFrame:
+            return F.broadcast(keyed) if is_small else keyed
 
-        # Finding the stored versions reads only the table's key and order columns.
-        offered = latest.select(*key, version.alias("_offered"))
+        # This reads only the key and order columns, and only of files in the batch's key range.
         matches = cut_lineage(
-            join_lookup(self.read().select(*key, *self._order, FILE), offered, key).select(
-                *key, FILE, (F.col("_offered") > version).alias("replaced")
-            )
+            self.read()
+            .where(F.col(key).between(lowest, highest))
+            .join(lookup(offers.select(key, version.alias("_offered"))), key)
+            .select(key, FILE, (F.col("_offered") > version).alias("replaced"))
         )
-        replaced = matches.where("replaced")
-        stale_files = {row[FILE] for row in replaced.select(FILE).distinct().collect()}
-        if not stale_files and matches.count() == latest.count():
+        replaced, outdated = matches.where("replaced"), matches.where("NOT replaced")
+        by_file = matches.groupBy(FILE).agg(F.count("*"), F.bool_or("replaced")).collect()
+        stale_files = {file for file, _, is_stale in by_file if is_stale}
+        if not stale_files and sum(matched for _, matched, _ in by_file) == offered:
             return
 
-        accepted = latest.join(matches.where(~F.col("replaced")), key, "left_anti")
-        untouched = join_lookup(self.read(stale_files), replaced.select(*key), key, "left_anti")
+        accepted = latest.join(lookup(outdated.select(key)), key, "left_anti")
+        untouched = self.read(stale_files).join(lookup(replaced.select(key)), key, "left_anti")
         rewritten = accepted.unionByName(untouched.select(*accepted.columns))
-        # Without rebalancing, every merge would leave more and smaller files than the last.
-        kept_files = [file for file in self.files() if file not in stale_files]
-        self._commit(rewritten.hint("rebalance", "target"), kept_files)
+        kept_files = [file for file in files if file not in stale_files]
+        self._commit(rewritten if is_small else rewritten.repartitionByRange(key), kept_files)
+
+    def compact(self) -> None:
+        """Rewrite the table in key order, merging the small files that many merges leave."""
+        self.replace(self.read().drop(FILE).repartitionByRange(self._key))
 
     def superseded_files(self) -> list[str]:
         """Data files that the table no longer uses, for a retention job to remove between merges."""

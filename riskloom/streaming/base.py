@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.session import temporary_settings
 from riskloom.sources.sinks import write_table
@@ -16,7 +15,7 @@ BATCH_ID = "batch_id"
 class StreamJob(ABC):
     """A stream whose checkpoint and outputs lie below one shared folder.
 
-    Starting a job on a folder that it has used before resumes it. Spark may then hand over the
+    Running a job on a folder that it has used before resumes it. Spark may then hand over the
     last batch a second time, so every `write_batch` is safe to repeat.
     """
 
@@ -25,30 +24,35 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # Session settings that the stream is started with.
-    settings: dict[str, str] = {}
-
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
 
+    def run(self, inbox: str, every: str | None = None) -> None:
+        """Follow a folder at an interval such as ``"1 minute"``; without one, catch up and end."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with temporary_settings(self.spark, self.settings()):
+            query = (
+                self.transform(self.read(inbox))
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+                .trigger(**trigger)
+                .foreachBatch(self.write_batch)
+                .start()
+            )
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+    def settings(self) -> dict[str, str]:
+        """The session settings that hold while the job runs."""
+        return {}
+
     def read(self, inbox: str) -> DataFrame:
         """The job's input as a stream of the files that land in a folder."""
         return stream_table(self.spark, inbox, self.source_table)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"1 minute"``; without one, catch up and then stop."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self.write_batch)
-        )
-        with temporary_settings(self.spark, self.settings):
-            return writer.start()
-
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark does incrementally."""
         return stream

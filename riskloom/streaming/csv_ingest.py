@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.delivery_checks import delivered_facts, malformed_lines, refused_deliveries
 from riskloom.operators.facts import Run, with_lineage
 from riskloom.operators.quality import summarise_quality
-from riskloom.sources.deliveries import number_lines, stream_text
+from riskloom.sources.deliveries import many_files_settings, number_lines, stream_text
 from riskloom.sources.sinks import TARGET_BUCKET, with_target_bucket
 from riskloom.streaming.base import StreamJob, append_batch
+from riskloom.workers import together
 
 
 class CsvIngest(StreamJob):
@@ -21,16 +22,26 @@ class CsvIngest(StreamJob):
         super().__init__(spark, output_dir)
         self._run_id = Run().run_id
 
+    def settings(self) -> dict[str, str]:
+        return many_files_settings(self.spark)
+
     def read(self, inbox: str) -> DataFrame:
         return stream_text(self.spark, inbox)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         deliveries = number_lines(batch)
         facts = with_lineage(delivered_facts(deliveries), Run(self._run_id))
-        folder = self.output_dir
-        append_batch(with_target_bucket(facts), f"{folder}/facts", batch_id, TARGET_BUCKET)
-        append_batch(malformed_lines(deliveries), f"{folder}/malformed_lines", batch_id)
-        append_batch(refused_deliveries(deliveries), f"{folder}/refused_deliveries", batch_id)
+        malformed, refused = malformed_lines(deliveries), refused_deliveries(deliveries)
+
+        def append(rows: DataFrame, table: str, *partition_by: str) -> None:
+            append_batch(rows, f"{self.output_dir}/{table}", batch_id, *partition_by)
+
+        together(
+            batch.sparkSession,
+            lambda: append(with_target_bucket(facts), "facts", TARGET_BUCKET),
+            lambda: append(malformed, "malformed_lines"),
+            lambda: append(refused, "refused_deliveries"),
+        )
 
     def result(self) -> DataFrame:
         """The quality summary of each delivery, counted from the stored facts."""

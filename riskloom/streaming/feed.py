@@ -9,14 +9,18 @@ from riskloom.operators.messages import MESSAGE_ORDER, without_redeliveries
 from riskloom.operators.quality import (
     SEGMENT_KEY,
     SEGMENT_MEANS,
+    combine_subtotals,
+    segment_subtotals,
     summarise_quality,
-    summarise_segments,
 )
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.keyed_table import FILE, KeyedTable
 from riskloom.sources.sinks import write_table
+from riskloom.sources.storage import Journal
+from riskloom.sources.tables import small_table
 from riskloom.streaming.base import RunningReport, StreamJob
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class LatestMessages(StreamJob):
@@ -51,15 +55,37 @@ class FeatureUpsert(LatestMessages):
 
 
 class SegmentReport(LatestMessages):
-    """Keeps the segment dashboard live while corrections move applications between its rows."""
+    """Keeps the segment dashboard live while corrections move applications between its rows.
+
+    The table's files never change, so each is summed up once. A batch reads only the files that it
+    wrote, and drops the subtotals of those that it superseded.
+    """
 
     columns = (*SEGMENT_KEY, *SEGMENT_MEANS.values())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)
-        report = summarise_segments(self.table(batch.sparkSession).read())
+        report = combine_subtotals(self._refresh_subtotals(batch.sparkSession))
         write_table(report, f"{self.output_dir}/report")
 
+    def _refresh_subtotals(self, spark: SparkSession) -> DataFrame:
+        table, journal = self.table(spark), Journal(spark, f"{self.output_dir}/subtotals/versions")
+        files, earlier = set(table.files()), journal.latest()
+        summed = set(earlier["files"] if earlier else ())
+        subtotals = segment_subtotals(table.read(files - summed), FILE)
+        if earlier:
+            stored = spark.read.schema(subtotals.schema).parquet(self._copy(earlier["copy"]))
+            superseded = small_table(spark, zip(summed - files), f"{FILE} string")
+            subtotals = subtotals.unionByName(stored.join(superseded, FILE, "left_anti"))
+        # Two copies take turns, so the one that the journal names is never being written.
+        copy = 1 - earlier["copy"] if earlier else 0
+        written = write_table(subtotals, self._copy(copy))
+        journal.append({"copy": copy, "files": sorted(files)})
+        return written
+
+    def _copy(self, number: int) -> str:
+        return f"{self.output_dir}/subtotals/copy_{number}"
+
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.output_dir}/report")
 
@@ -72,12 +98,12 @@ class DailyQuality(RunningReport):
     """
 
     source_table = "application_feed"
-    settings = {
-        f"{_STATE_STORE}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+
+    def settings(self) -> dict[str, str]:
+        return {
+            f"{_STATE_STORE}.providerClass": _ROCKS_DB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        }
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sent_date = F.to_date(F.coalesce("sent_at", "received_at")).alias("sent_date")
