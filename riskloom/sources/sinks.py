@@ -66,8 +66,8 @@ def publish_report(report: DataFrame, path: str, *order: str) -> DataFrame:
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV that `write_csv` wrote."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema, multiLine=True)
+    """Read CSV that `write_csv` wrote. An empty field is null, but a quoted one is empty text."""
+    return spark.read.options(**CSV_OPTIONS).csv(path, schema, multiLine=True, nullValue="\0")
 
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:

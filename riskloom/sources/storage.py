@@ -35,7 +35,8 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute the frame once into the shared folder, where losing an executor cannot harm it."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Without new column identities, a checkpoint cannot always be joined back to its source.
+    return frame.checkpoint().toDF(*frame.columns)
 
 
 def uri_path(spark: SparkSession, location: str) -> str:

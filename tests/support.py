@@ -1,5 +1,7 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
+import csv
+import json
 import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.facts import facts_from_typed
 from riskloom.sources.tables import SCHEMAS, schema_of, small_table
 
 
@@ -18,6 +21,11 @@ def table_of(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFr
     return small_table(spark, filled, schema_of(table))
 
 
+def facts_of(spark: SparkSession, applications: Iterable[Mapping]) -> DataFrame:
+    """The facts of some typed applications."""
+    return facts_from_typed(table_of(spark, "applications", applications))
+
+
 def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[Mapping]) -> str:
     """Make a data folder out of the given rows. Tables that are not given are empty."""
     for table in SCHEMAS:
@@ -48,6 +56,21 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _sorted_rows(frame.toArrow())
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a CSV report in file order, as a tool other than Spark reads them."""
+    rows = []
+    for file in sorted(folder.glob("*.csv")):
+        with file.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def json_documents(folder: Path) -> list[dict]:
+    """The JSON documents below a folder."""
+    files = sorted(folder.rglob("*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def named(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
