@@ -41,9 +41,12 @@ def parse_text(column: str) -> Column:
 
 
 def parse_number(column: str) -> Column:
-    """Raw text as a double, or null unless it is a finite ASCII decimal number. Never fails."""
-    number = finite_sql(f"try_cast({column} AS double)")
-    return F.expr(f"if(trim({column}) RLIKE r'{DECIMAL_NUMBER}', {number}, NULL)")
+    """Raw text as a double, or null unless it is an ASCII decimal number. Never fails.
+
+    A number such as ``1e999`` comes out infinite, and is dropped by `finite` like any other.
+    """
+    is_number = f"trim({column}) RLIKE r'{DECIMAL_NUMBER}'"
+    return F.expr(f"if({is_number}, try_cast({column} AS double), NULL)")
 
 
 def target_of(label: str) -> Column:

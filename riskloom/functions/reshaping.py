@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def stacked(expressions: Mapping[str, str], name: str, value: str) -> Column:
-    """One row per SQL expression, with its key in the column ``name`` and its result in ``value``."""
+    """One row per SQL expression: its key in the column ``name``, its result in ``value``."""
     cells = ", ".join(f"'{key}', {sql}" for key, sql in expressions.items())
     return F.expr(f"stack({len(expressions)}, {cells}) AS ({name}, {value})")
 

@@ -10,6 +10,9 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 
 MODEL_SEED = 42
 
+# Remembering each row's nodes gives the same forest without walking every tree at every level.
+_FOREST_SETTINGS = {"seed": MODEL_SEED, "cacheNodeIds": True}
+
 GridPoint = tuple[float, float]
 
 # All settings of a single fit, as name and value pairs.
@@ -79,7 +82,7 @@ LOGISTIC = Family(
 FOREST = Family(
     "random_forest",
     RandomForestClassifier,
-    fixed={"seed": MODEL_SEED},
+    fixed=_FOREST_SETTINGS,
     tuned={"numTrees": (40, 80), "maxDepth": (4, 7)},
     usual=(80, 4),
 )
@@ -103,6 +106,6 @@ def baseline_estimators(training_rows: int) -> dict[str, Estimator]:
         "baseline_logistic": LogisticRegression(
             maxIter=300, regParam=1 / training_rows, standardization=False
         ),
-        "baseline_forest": RandomForestClassifier(numTrees=120, seed=MODEL_SEED),
+        "baseline_forest": RandomForestClassifier(numTrees=120, **_FOREST_SETTINGS),
         "baseline_boosting": GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=MODEL_SEED),
     }

@@ -10,10 +10,10 @@ from riskloom.functions.decisions import CONFUSION_COUNTS, confusion_figures, ou
 from riskloom.models.algorithms import LOGISTIC, Family
 from riskloom.models.fitting import (
     arranged,
-    cached_vectors,
     fit_prepared,
     fits_at_once,
     score,
+    stored_vectors,
     training_tasks,
 )
 from riskloom.models.preparation import InputStatistics, one_hot_preparation, statistics_by_part
@@ -49,8 +49,8 @@ def backtest_by_quarter(labelled: DataFrame, key: str, family: Family = LOGISTIC
         begin, end = (F.add_months(F.lit(start), n).cast("timestamp_ntz") for n in (0, 3))
         preparation = one_hot_preparation(pasts[start])
         past = arranged(dated.where(submitted < begin), key, tasks[start])
-        with cached_vectors(preparation, past) as vectors:
-            model = fit_prepared(family.name, family.estimator(), preparation, vectors)
+        vectors = stored_vectors(preparation, past)
+        model = fit_prepared(family.name, family.estimator(), preparation, vectors)
         scored = score(model.pipeline, dated.where((submitted >= begin) & (submitted < end)))
         train_rows = F.lit(pasts[start].records).cast("bigint").alias("train_rows")
         return cut_lineage(scored.select("quarter_start", train_rows, "target", "probability"))

@@ -2,11 +2,8 @@
 
 import math
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +20,8 @@ from riskloom.models.preparation import (
 )
 from riskloom.operators.facts import facts_from_text
 from riskloom.operators.messages import without_redeliveries
-from riskloom.workers import concurrently
+from riskloom.sources.storage import cut_lineage
+from riskloom.workers import concurrently, spread
 
 # An optimiser runs hundreds of passes, so a task has to be worth its launch, yet fit in memory.
 MIN_ROWS_PER_TASK = 2_500
@@ -67,10 +65,13 @@ def score(model: Transformer, rows: DataFrame) -> DataFrame:
 
 
 def score_messages(model_path: str, messages: DataFrame) -> DataFrame:
-    """Score each distinct raw message with the model that an earlier job saved at a path."""
-    facts = facts_from_text(without_redeliveries(messages))
-    return score(load_model(model_path), facts).select(
-        "message_id", "application_id", "target", "probability", "prediction"
+    """Score each distinct raw message with the model that an earlier job saved at a path.
+
+    Copies are dropped last, when a message has shrunk to five numbers.
+    """
+    scored = score(load_model(model_path), facts_from_text(spread(messages)))
+    return without_redeliveries(
+        scored.select("message_id", "application_id", "target", "probability", "prediction")
     )
 
 
@@ -89,7 +90,7 @@ def training_tasks(records: int, fits: int = 1) -> int:
 
 def fits_at_once(spark: SparkSession, tasks: int) -> int:
     """How many fits keep the cluster busy: many small ones, but only two that fill it alone."""
-    return max(2, 4 * spark.sparkContext.defaultParallelism // tasks)
+    return max(2, 6 * spark.sparkContext.defaultParallelism // tasks)
 
 
 def arranged(rows: DataFrame, key: str, tasks: int) -> DataFrame:
@@ -97,16 +98,14 @@ def arranged(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
-@contextmanager
-def cached_vectors(preparation: Preparation, rows: DataFrame, *kept: str) -> Iterator[DataFrame]:
-    """The rows' ``features`` and ``label``, cached while the block runs."""
+def stored_vectors(preparation: Preparation, rows: DataFrame, *kept: str) -> DataFrame:
+    """The rows' ``features`` and ``label``, computed once into the shared folder.
+
+    MLlib caches its own form of them. Starting from a checkpoint keeps the query plan out of each
+    of its hundreds of jobs, and makes a lost executor cheap to replace.
+    """
     label = F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES)
-    vectors = preparation.stages.transform(rows).select(FEATURES, label, *kept)
-    vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield vectors
-    finally:
-        vectors.unpersist()
+    return cut_lineage(preparation.stages.transform(rows).select(FEATURES, label, *kept))
 
 
 def fit_prepared(
@@ -123,8 +122,8 @@ def fit_model(family: Family, training: DataFrame, key: str) -> FittedModel:
     statistics = statistics_of(training)
     preparation = one_hot_preparation(statistics)
     rows = arranged(training, key, training_tasks(statistics.records))
-    with cached_vectors(preparation, rows) as vectors:
-        return fit_prepared(family.name, family.estimator(), preparation, vectors)
+    vectors = stored_vectors(preparation, rows)
+    return fit_prepared(family.name, family.estimator(), preparation, vectors)
 
 
 def fit_baselines(training: DataFrame, key: str) -> list[FittedModel]:
@@ -132,9 +131,9 @@ def fit_baselines(training: DataFrame, key: str) -> list[FittedModel]:
     statistics = statistics_of(training)
     rows = arranged(training, key, training_tasks(statistics.records))
     preparation = dummy_preparation(training, statistics)
-    with cached_vectors(preparation, rows) as vectors:
-        return concurrently(
-            training.sparkSession,
-            lambda named: fit_prepared(*named, preparation, vectors),
-            baseline_estimators(statistics.records).items(),
-        )
+    vectors = stored_vectors(preparation, rows)
+    return concurrently(
+        training.sparkSession,
+        lambda named: fit_prepared(*named, preparation, vectors),
+        baseline_estimators(statistics.records).items(),
+    )

@@ -53,9 +53,8 @@ def fit_per_group(
         .agg(F.count("*").alias("records"), F.avg("target").alias("rate"))
         .where((F.col("rate") > 0) & (F.col("rate") < 1))
     )
-    starts = cut_lineage(_fit_shards(join_lookup(rows, sizes, [group]), group, key, inputs, penalty))
-
-    finished, searches = [], starts
+    sized = join_lookup(rows, sizes, [group])
+    finished, searches = [], cut_lineage(_fit_shards(sized, group, key, inputs, penalty))
     for _ in range(MAX_STEPS):
         finished.append(searches.where("done").select(group, "records", "weights"))
         searches = searches.where(~F.col("done"))
@@ -74,7 +73,8 @@ def _fit_shards(
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(key)
         design = np.column_stack([np.ones(len(shard)), *(shard[n].to_numpy() for n in inputs)])
-        weights = _fit_locally(design, shard["target"].to_numpy(), shard["rate"][0].as_py(), penalty)
+        target, rate = shard["target"].to_numpy(), shard["rate"][0].as_py()
+        weights = _fit_locally(design, target, rate, penalty)
         return shard.select([group, "records"]).slice(0, 1).append_column("weights", [[weights]])
 
     schema = rows.select(group, "records", F.array(F.col("rate")).alias("weights")).schema
@@ -117,7 +117,7 @@ def _moment_aggregates(inputs: Sequence[str]) -> list[Column]:
     return [
         F.avg(F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))).alias("loss"),
         F.array(*(F.avg(error * value) for value in design)).alias("slope"),
-        F.array(*(F.avg(spread * one * other) for one in design for other in design)).alias("curve"),
+        F.array(*(F.avg(spread * a * b) for a in design for b in design)).alias("curve"),
     ]
 
 
@@ -134,7 +134,9 @@ def _fit_locally(design: np.ndarray, target: np.ndarray, rate: float, penalty: f
         error = np.where(target == 1, -np.exp(-loss_if_bad), np.exp(-loss_if_good))
         slope = design.T @ error / len(target)
         curve = design.T * np.exp(-loss_if_good - loss_if_bad) @ design / len(target)
-        weights, best, best_loss, done = _step(weights, best, best_loss, loss, slope, curve, penalty)
+        weights, best, best_loss, done = _step(
+            weights, best, best_loss, loss, slope, curve, penalty
+        )
         if done:
             return weights
     raise RuntimeError(f"A shard did not converge in {MAX_STEPS} steps.")

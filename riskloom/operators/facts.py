@@ -35,8 +35,14 @@ class Run:
 def facts_from_typed(applications: DataFrame) -> DataFrame:
     """Facts from typed rows: NaN and infinite numbers become null, text stays as it is."""
     require_columns(applications, FIELDS)
-    numbers = {name: finite(name) for name in NUMBER_FIELDS}
-    return _with_quality(applications.withColumns(numbers))
+    target = target_of(LABEL_FIELD)
+    return applications.withColumns({name: finite(name) for name in NUMBER_FIELDS}).withColumns(
+        {
+            "target": target,
+            "row_missing_fields": missing_field_count(),
+            "invalid_record": F.isnull(target),
+        }
+    )
 
 
 def facts_from_text(raw: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def facts_from_text(raw: DataFrame) -> DataFrame:
     parsed = {
         name: parse_number(name) if name in NUMBER_FIELDS else parse_text(name) for name in FIELDS
     }
-    return _with_quality(raw.withColumns(parsed))
+    return facts_from_typed(raw.withColumns(parsed))
 
 
 def with_lineage(facts: DataFrame, run: Run) -> DataFrame:
@@ -66,14 +72,3 @@ def labelled(facts: DataFrame) -> DataFrame:
 def submission_month() -> Column:
     """The first day of the month in which an application was submitted."""
     return F.trunc(F.to_date("submitted_at"), "month")
-
-
-def _with_quality(cleaned: DataFrame) -> DataFrame:
-    target = target_of(LABEL_FIELD)
-    return cleaned.withColumns(
-        {
-            "target": target,
-            "row_missing_fields": missing_field_count(),
-            "invalid_record": F.isnull(target),
-        }
-    )

@@ -1,5 +1,6 @@
 """Operators on the feed of raw application messages."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -76,4 +77,6 @@ def _is_missing(field: str) -> Column:
 def _is_valid(field: str) -> Column:
     if field == LABEL_FIELD:
         return F.isnotnull(target_of(f"trim({field})"))
-    return F.isnotnull(parse_number(field) if field in NUMBER_FIELDS else parse_text(field))
+    if field in NUMBER_FIELDS:
+        return (F.abs(parse_number(field)) < math.inf).eqNullSafe(True)
+    return ~_is_missing(field)

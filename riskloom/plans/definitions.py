@@ -21,5 +21,6 @@ def with_views(statement: str) -> str:
         named = [name for name in views if re.search(rf"(FROM|JOIN) {name}\b", text)]
         return [needed for name in named for needed in (*used_by(views[name]), name)]
 
-    clauses = ",\n".join(f"{name} AS (\n{views[name]})" for name in dict.fromkeys(used_by(statement)))
+    needed = dict.fromkeys(used_by(statement))
+    clauses = ",\n".join(f"{name} AS (\n{views[name]})" for name in needed)
     return f"WITH {clauses}\nSELECT * FROM (\n{statement})" if clauses else statement

@@ -42,7 +42,9 @@ def malformed_line_quarantine(
     return write_table(malformed_lines(deliveries), path)
 
 
-def feed_fact_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_fact_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn each distinct raw message into a typed fact, and store the facts with their lineage."""
     messages = load_table(spark, data_dir, "application_feed", with_source_file=True)
     facts = with_lineage(facts_from_text(without_redeliveries(messages)), Run())

@@ -38,7 +38,9 @@ def predictions_export(
     return Publisher(output_folder(spark, output_dir)).predictions(predictions)
 
 
-def run_summary_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_summary_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a nested JSON summary per run, and return the headline figures read back from them."""
     scores = load_table(spark, data_dir, "score_log")
     fits = load_table(spark, data_dir, "model_fits")

@@ -99,7 +99,7 @@ class KeyedTable:
         self.replace(self.read().drop(FILE).repartitionByRange(self._key))
 
     def superseded_files(self) -> list[str]:
-        """Data files that the table no longer uses, for a retention job to remove between merges."""
+        """Files that the table no longer uses, for a retention job to remove between merges."""
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         unused = _file_names(reader.load(self._data)) - set(self.files())
         return [f"{self._data}/{file}" for file in sorted(unused)]

@@ -39,6 +39,12 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint().toDF(*frame.columns)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def uri_path(spark: SparkSession, location: str) -> str:
     """The absolute, percent-encoded path of a location, without scheme and host."""
     file_system, path = _resolve(spark, location)

@@ -4,10 +4,12 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.session import temporary_settings
 from riskloom.sources.sinks import write_table
-from riskloom.sources.tables import stream_table
+from riskloom.sources.storage import exists
+from riskloom.sources.tables import schema_of, small_table, stream_table
 
 BATCH_ID = "batch_id"
 
@@ -63,7 +65,16 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """What the job has stored so far."""
+        """What the job has stored so far; no rows if nothing has arrived yet."""
+
+    def empty_batch(self) -> DataFrame:
+        """A batch of the transformed stream without rows."""
+        return self.transform(small_table(self.spark, [], schema_of(self.source_table)))
+
+    def stored(self, table: str, schema: StructType | str) -> DataFrame:
+        """One of the job's output tables, which is empty until the first batch."""
+        path = f"{self.output_dir}/{table}"
+        return self.spark.read.schema(schema).parquet(*([path] if exists(self.spark, path) else []))
 
 
 class RunningReport(StreamJob):
@@ -82,7 +93,7 @@ class RunningReport(StreamJob):
         write_table(self.finish(batch).hint("rebalance"), f"{self.output_dir}/report")
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.output_dir}/report")
+        return self.stored("report", self.finish(self.empty_batch()).schema)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:

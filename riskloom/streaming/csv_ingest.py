@@ -15,7 +15,7 @@ class CsvIngest(StreamJob):
     """Appends each CSV file that lands in a folder to the fact table, exactly once.
 
     Files that lack columns go to ``refused_deliveries`` and broken lines to ``malformed_lines``;
-    neither ends the stream.
+    neither ends the stream. A file of zero bytes gives no lines, and so leaves no trace.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -45,5 +45,5 @@ class CsvIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """The quality summary of each delivery, counted from the stored facts."""
-        reader = self.spark.read.schema("delivery_id bigint, target int, row_missing_fields int")
-        return summarise_quality(reader.parquet(f"{self.output_dir}/facts"), "delivery_id")
+        facts = self.stored("facts", "delivery_id bigint, target int, row_missing_fields int")
+        return summarise_quality(facts, "delivery_id")

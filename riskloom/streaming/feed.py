@@ -51,7 +51,9 @@ class FeatureUpsert(LatestMessages):
     columns = ("target", *DERIVED_FEATURES)
 
     def result(self) -> DataFrame:
-        return self.table(self.spark).read().select("application_id", "message_id", *self.columns)
+        table = self.table(self.spark)
+        rows = table.read() if table.files() else self.empty_batch()
+        return rows.select("application_id", "message_id", *self.columns)
 
 
 class SegmentReport(LatestMessages):
@@ -87,7 +89,7 @@ class SegmentReport(LatestMessages):
         return f"{self.output_dir}/subtotals/copy_{number}"
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.output_dir}/report")
+        return self.stored("report", summarise_segments(self.empty_batch()).schema)
 
 
 class DailyQuality(RunningReport):

@@ -26,8 +26,8 @@ class Decisions(StreamJob):
         append_batch(scored, f"{self.output_dir}/decisions", batch_id)
 
     def result(self) -> DataFrame:
-        reader = self.spark.read.schema("application_id bigint, probability double, prediction int")
-        return reader.parquet(f"{self.output_dir}/decisions").drop(BATCH_ID)
+        schema = "application_id bigint, probability double, prediction int"
+        return self.stored("decisions", schema).drop(BATCH_ID)
 
 
 class DailyBusinessMetrics(RunningReport):

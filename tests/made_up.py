@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from riskloom.fields import CATEGORY_FIELDS, FIELDS, NUMBER_FIELDS, TUNED_MODELS
 
+BOM = "\N{BYTE ORDER MARK}"
 START = datetime(2024, 1, 1)
 HEADER = ",".join(field.upper() for field in FIELDS)
 
@@ -14,7 +15,7 @@ ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, -7.5, 200.0
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_CATEGORIES = (
     *(None, "", " t", "T", "it's", 'a,"b"', "back\\slash", "${env:HOME}", "__THIS__", "a1=t"),
-    *("missing", "é", "é", "note " * 800, "ｅ", "\U0001f600"),
+    *("missing", "é", "e\N{COMBINING ACUTE ACCENT}", "note " * 800, "ｅ", "\U0001f600"),
 )
 
 ODD_NUMBER_TEXTS = (
@@ -67,7 +68,7 @@ def csv_texts() -> list[str]:
     backwards = ",".join(reversed(HEADER.split(","))), ",".join(reversed(line.split(",")))
     return [
         f"{HEADER}\n{line}\n{line}\n{quoted}\n{csv_line(a16='?', a15='', a13=' Core ')}\n",
-        f"﻿{HEADER}\r\n{csv_line(a16='-')}\r\n\r\n{line},extra\r\n{line[:-2]}\r\n{quoted}",
+        f"{BOM}{HEADER}\r\n{csv_line(a16='-')}\r\n\r\n{line},extra\r\n{line[:-2]}\r\n{quoted}",
         f"\n\r\n{HEADER}\n\n{HEADER}\n \nEND OF FILE\n{',' * 15}\n",
         f'NOTE,{backwards[0]}\n"a, b",{backwards[1]}\n{line}\n',
         '"' + HEADER.replace(",", '","') + f'"\n{csv_line(a6="ж\U0001f600")}\n',
@@ -127,7 +128,7 @@ def _odd_feed(draw: random.Random) -> list[dict]:
     messages = []
     for number in range(150):
         fields = {field: draw.choice([*ODD_NUMBER_TEXTS, *["250"] * 20]) for field in NUMBER_FIELDS}
-        fields |= {field: draw.choice([*ODD_CATEGORIES[:6], "na", "t"]) for field in CATEGORY_FIELDS}
+        fields |= {name: draw.choice([*ODD_CATEGORIES[:6], "na", "t"]) for name in CATEGORY_FIELDS}
         fields["a16"] = draw.choice(["+", "-", " + ", "?", None, "yes"])
         stuck_or_other = draw.choice([2, draw.randrange(40), draw.randrange(40)])
         messages.append(message(number, stuck_or_other, draw.choice([None, 1, 2, 3]), **fields))

@@ -122,7 +122,8 @@ def test_the_auc_beside_its_interval_is_exact(spark, any_tables):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.bootstrap_auc_interval, jobs.bootstrap_auc_difference, jobs.bootstrap_profit_interval]
+    "job",
+    [jobs.bootstrap_auc_interval, jobs.bootstrap_auc_difference, jobs.bootstrap_profit_interval],
 )
 def test_intervals_are_ordered_and_the_same_on_a_rerun(spark, odd_tables, empty_tables, job):
     intervals = rows_of(job(spark, odd_tables))

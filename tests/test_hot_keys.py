@@ -22,7 +22,7 @@ def nothing_is_small(monkeypatch):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, nothing_is_small, how):
-    rows = spark.range(600).selectExpr("id % 50 AS value", "if(id % 3 = 0, 1, nullif(id % 7, 0)) key")
+    rows = spark.range(600).selectExpr("id % 9 AS n", "if(id % 3 = 0, 1, nullif(id % 7, 0)) AS key")
     lookup = spark.range(8).selectExpr("nullif(id div 2, 0) AS key", "array(id) AS found")
     expected = rows.join(lookup, "key", how)
     assert rows_of(joins.join_lookup(rows, lookup, ["key"], how)) == rows_of(expected)

@@ -22,7 +22,7 @@ from riskloom.plans.scoring import jobs as scoring
 from riskloom.plans.training import jobs as training
 from riskloom.sources.tables import load_table
 from tests import brute_force, made_up
-from tests.support import facts_of, rows_of, write_tables
+from tests.support import facts_of, write_tables
 
 
 def vectors_of(stages, rows):
@@ -183,7 +183,11 @@ def test_each_branch_gets_its_own_optimum_even_if_it_is_sharded(
 
 @pytest.mark.parametrize(
     "job",
-    [training.logistic_coefficients, training.branch_logistic_models, training.out_of_time_backtest],
+    [
+        training.logistic_coefficients,
+        training.branch_logistic_models,
+        training.out_of_time_backtest,
+    ],
 )
 def test_jobs_that_need_both_classes_give_no_rows_without(spark, blank_tables, empty_tables, job):
     assert job(spark, blank_tables).collect() == job(spark, empty_tables).collect() == []

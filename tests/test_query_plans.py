@@ -58,6 +58,8 @@ def test_windows_run_inside_a_slice_or_over_one_row_per_slice(plan_of, name):
     assert all("_slice" in window for window in windows)
 
 
-@pytest.mark.parametrize("name", ["model_swap_sets", "profit_by_threshold", "replicated_load_totals"])
+@pytest.mark.parametrize(
+    "name", ["model_swap_sets", "profit_by_threshold", "replicated_load_totals"]
+)
 def test_pairs_sweeps_and_copies_need_no_join(plan_of, name):
     assert not re.search("Join|Cartesian", plan_of(name))

@@ -31,7 +31,7 @@ def table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_LIMIT_BYTES])
-def test_the_latest_version_wins_in_any_order_of_arrival(spark, table, monkeypatch, broadcast_limit):
+def test_the_latest_version_wins_in_any_order(spark, table, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     draw = random.Random(2)
     changes = [

@@ -32,9 +32,10 @@ def run_with_a_crash(job, inbox):
         write_batch(batch, batch_id)
         raise OSError("The job was killed.")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(job, "write_batch", write_and_crash)
-        job.run(inbox)
+        with pytest.raises(StreamingQueryException, match="killed"):
+            job.run(inbox)
     job.run(inbox)
 
 
@@ -60,7 +61,8 @@ def latest_facts(spark, odd_tables):
 
 
 def test_feature_upsert(spark, odd_tables, latest_facts, tmp_path):
-    assert_stream_gives(FeatureUpsert(spark, str(tmp_path)), odd_tables, with_features(latest_facts))
+    expected = with_features(latest_facts)
+    assert_stream_gives(FeatureUpsert(spark, str(tmp_path)), odd_tables, expected)
 
 
 def test_segment_report(spark, odd_tables, latest_facts, tmp_path):
@@ -68,7 +70,7 @@ def test_segment_report(spark, odd_tables, latest_facts, tmp_path):
     assert_stream_gives(SegmentReport(spark, str(tmp_path)), odd_tables, expected)
 
 
-def test_a_corrected_application_leaves_its_segment_and_an_older_message_is_ignored(spark, tmp_path):
+def test_a_correction_moves_an_application_and_an_older_message_does_not(spark, tmp_path):
     job = SegmentReport(spark, str(tmp_path))
     steps = [
         (made_up.message(1, 7, day=1, a13="core", a15="1e18"), [("core", None, 1, 1e18)]),
@@ -78,7 +80,7 @@ def test_a_corrected_application_leaves_its_segment_and_an_older_message_is_igno
     ]
     for message, report in steps:
         job.run(land(job, [message]))
-        assert rows_of(job.result().select("a13", "target", "records", "avg_income_proxy")) == report
+        assert rows_of(job.result().drop("avg_missing_fields", "avg_debt_proxy")) == report
 
 
 def test_daily_quality(spark, odd_tables, tmp_path):
@@ -105,6 +107,14 @@ def test_auc_monitor(spark, odd_tables, tmp_path):
     assert_stream_gives(AucMonitor(spark, str(tmp_path)), odd_tables, expected)
 
 
+@pytest.mark.parametrize("kind", [CsvIngest, FeatureUpsert, SegmentReport, AucMonitor])
+def test_a_stream_that_has_received_nothing_has_an_empty_result(spark, tmp_path, kind):
+    job = kind(spark, f"{tmp_path}/out")
+    (tmp_path / "inbox").mkdir()
+    job.run(f"{tmp_path}/inbox")
+    assert job.result().collect() == []
+
+
 def test_csv_ingest(spark, tmp_path):
     job, inbox = CsvIngest(spark, f"{tmp_path}/out"), tmp_path / "inbox"
     inbox.mkdir()
