@@ -12,6 +12,7 @@ from riskloom.operators.quality import (
     combine_subtotals,
     segment_subtotals,
     summarise_quality,
+    summarise_segments,
 )
 from riskloom.sources.keyed_table import FILE, KeyedTable
 from riskloom.sources.sinks import write_table
