@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, types
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from riskloom.sources.storage import cut_lineage
 
@@ -15,16 +14,21 @@ ROWS_PER_SALT = 1_000_000
 MAX_SALTED_KEYS = 100_000
 
 _BYTES_PER_VALUE = 16
+_BYTES_PER_NUMBER = 8
 
 
-def fits_broadcast(schema: StructType) -> Column:
+def fits_broadcast(schema: types.StructType, limit_bytes: int | None = None) -> Column:
     """Aggregate: whether the rows, with these columns, are few enough to send to every executor."""
     row_bytes = sum(_value_bytes(field) for field in schema)
-    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= BROADCAST_LIMIT_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0)) <= (limit_bytes or BROADCAST_LIMIT_BYTES)
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    limit_bytes: int | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` with a lookup that has few rows per key.
 
@@ -32,7 +36,7 @@ def join_lookup(
     Otherwise both sides are shuffled, with every heavy key of ``rows`` spread over many tasks.
     """
     lookup = cut_lineage(lookup)
-    if lookup.agg(fits_broadcast(lookup.schema)).first()[0]:
+    if lookup.agg(fits_broadcast(lookup.schema, limit_bytes)).first()[0]:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, keys, how)
 
@@ -59,11 +63,14 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return joined.drop("_salt")
 
 
-def _value_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
+def _value_bytes(field: types.StructField) -> Column:
+    kind = field.dataType
+    if isinstance(kind, types.StringType):
         content = F.octet_length(field.name)
-    elif isinstance(field.dataType, AtomicType):
+    elif isinstance(kind, types.AtomicType):
         return F.lit(_BYTES_PER_VALUE)
+    elif isinstance(kind, types.ArrayType) and isinstance(kind.elementType, types.NumericType):
+        content = F.array_size(field.name) * _BYTES_PER_NUMBER
     else:
         # An element of an array or struct takes at least two characters of JSON.
         content = F.octet_length(F.to_json(field.name)) * (_BYTES_PER_VALUE // 2)

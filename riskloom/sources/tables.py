@@ -121,8 +121,8 @@ def load_table(
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Read Parquet files with a table's declared schema as they land in a folder."""
-    reader = spark.readStream.schema(schema_of(table))
+    """Read Parquet files with a table's declared schema as they land in or below a folder."""
+    reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.delivery_checks import delivered_facts, malformed_lines, refused_deliveries
+from riskloom.operators.delivery_lines import store_pieces, unpack_pieces
 from riskloom.operators.facts import Run, with_lineage
 from riskloom.operators.quality import summarise_quality
-from riskloom.sources.deliveries import many_files_settings, number_lines, stream_text
+from riskloom.sources.deliveries import many_files_settings, stream_pieces
 from riskloom.sources.sinks import TARGET_BUCKET, with_target_bucket
 from riskloom.streaming.base import StreamJob, append_batch
 from riskloom.workers import together
@@ -26,10 +27,10 @@ class CsvIngest(StreamJob):
         return many_files_settings(self.spark)
 
     def read(self, inbox: str) -> DataFrame:
-        return stream_text(self.spark, inbox)
+        return stream_pieces(self.spark, inbox)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = number_lines(batch)
+        deliveries = unpack_pieces(store_pieces(batch))
         facts = with_lineage(delivered_facts(deliveries), Run(self._run_id))
         malformed, refused = malformed_lines(deliveries), refused_deliveries(deliveries)
 

@@ -115,7 +115,8 @@ def test_a_stream_that_has_received_nothing_has_an_empty_result(spark, tmp_path,
     assert job.result().collect() == []
 
 
-def test_csv_ingest(spark, tmp_path):
+def test_csv_ingest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.deliveries.WHOLE_FILE_BYTES", 150)
     job, inbox = CsvIngest(spark, f"{tmp_path}/out"), tmp_path / "inbox"
     inbox.mkdir()
     files = list(enumerate(made_up.csv_texts()))
