@@ -5,6 +5,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,12 +109,20 @@ def stored_vectors(preparation: Preparation, rows: DataFrame, *kept: str) -> Dat
     return cut_lineage(preparation.stages.transform(rows).select(FEATURES, label, *kept))
 
 
+def fit_classifier(estimator: Estimator, vectors: DataFrame) -> Model:
+    """Fit an estimator on `stored_vectors`, which may hold one class only."""
+    if isinstance(estimator, LogisticRegression):
+        # Told of two classes but shown only rejections, it would approve everyone.
+        vectors = vectors.withMetadata("label", {})
+    return estimator.fit(vectors)
+
+
 def fit_prepared(
     name: str, estimator: Estimator, preparation: Preparation, vectors: DataFrame
 ) -> FittedModel:
-    """Fit an estimator on vectors that came out of the preparation."""
+    """Fit and time an estimator on vectors that came out of the preparation."""
     started = time.perf_counter()
-    classifier = estimator.fit(vectors)
+    classifier = fit_classifier(estimator, vectors)
     return FittedModel(name, preparation, classifier, time.perf_counter() - started)
 
 

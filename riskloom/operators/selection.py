@@ -117,7 +117,7 @@ def with_fits(measured: DataFrame, fits: DataFrame) -> DataFrame:
         F.max_by(finite("training_seconds"), "fit_id").alias("training_seconds"),
         F.max_by("model_path", "fit_id").alias("model_path"),
     )
-    return measured.join(last_fits, list(RUN_MODEL), "full")
+    return measured.join(last_fits, list(RUN_MODEL), "full").fillna(False, "is_best")
 
 
 def leaderboard(models: DataFrame) -> DataFrame:

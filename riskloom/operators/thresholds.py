@@ -14,7 +14,7 @@ from riskloom.functions.decisions import (
     confusion_figures,
     highest_step_reached,
     outcome_flags,
-    row_profit,
+    prediction,
 )
 from riskloom.operators.ordered import running_totals
 from riskloom.operators.ranking import CLASS_COUNTS, class_counts, score_counts
@@ -78,9 +78,8 @@ def most_profitable_threshold(
         member = (F.col("holdout") == holdout).cast("int")
         weights[f"{holdout}_positives"] = member * target
         weights[f"{holdout}_negatives"] = member * (1 - target)
-    at_default = F.when(F.col("holdout") == TEST, row_profit(payoffs)).otherwise(0.0)
-    sums = {**weights, "at_default": at_default}
-    totals = running_totals(score_counts(scores, group, sums), group, ["probability"], [*weights])
+    counts = score_counts(scores, group, weights)
+    totals = running_totals(counts, group, ["probability"], list(weights))
 
     def profit(holdout: str) -> Column:
         fn = F.col(f"{holdout}_positives_before")
@@ -90,9 +89,11 @@ def most_profitable_threshold(
 
     is_candidate = F.col("validation_positives") + F.col("validation_negatives") > 0
     candidate = F.struct(profit(VALIDATION), F.col("probability").alias("threshold"), profit(TEST))
+    approved, good, bad = prediction(), F.col("test_positives"), F.col("test_negatives")
+    at_default = payoffs.profit(approved * good, approved * bad, (1 - approved) * good)
     chosen = totals.groupBy(*group).agg(
         F.max(F.when(is_candidate, candidate)).alias("best"),
-        F.sum("at_default").alias("default_test_profit"),
+        F.sum(at_default).alias("default_test_profit"),
     )
     return chosen.where(F.isnotnull("best")).select(
         *group,

@@ -38,6 +38,15 @@ def test_exact_auc_counts_every_pair(spark, odd_tables):
     assert found == pytest.approx(aucs_by(scores, group), abs=1e-12)
 
 
+def test_auc_depends_only_on_the_order_of_the_scores(spark):
+    scores = table_of(spark, "score_log", made_up.scores(300))
+    plain, cubed, mirrored = (
+        ranking.exact_auc(scores.selectExpr("target", f"{score} AS probability"), []).first().auc
+        for score in ("probability", "pow(probability, 3)", "1 - probability")
+    )
+    assert cubed == plain == pytest.approx(1 - mirrored)
+
+
 def test_exact_auc_does_not_overflow_on_trillions_of_rows(spark):
     many = 10**12
     counts = [(0, 0.1, 0, many), (0, 0.2, many, many), (1, 0.9, many, 0)]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from riskloom.fields import CATEGORY_FIELDS, INPUT_FIELDS, NUMBER_FIELDS, TRAIN
 from riskloom.functions.features import DERIVED_FEATURES, NUMBER_INPUTS
 from riskloom.models import per_group, preparation
-from riskloom.models.algorithms import FOREST, LOGISTIC
-from riskloom.models.fitting import fit_model, load_model, score
+from riskloom.models.algorithms import FOREST, LOGISTIC, baseline_estimators
+from riskloom.models.fitting import fit_model, load_model, score, stored_vectors
 from riskloom.models.preparation import dummy_preparation, one_hot_preparation, statistics_of
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators.facts import labelled, with_features
@@ -94,6 +94,24 @@ def test_models_beat_the_credit_history_flag_on_held_out_rows(spark, sample_tabl
     assert brute_force.auc(test["target"], test["probability"]) > flag_auc
 
 
+@pytest.mark.parametrize("job", [training.logistic_scores, training.forest_scores])
+@pytest.mark.parametrize(("decision", "probability"), [("-", 0.0), ("+", 1.0)])
+def test_a_model_that_saw_one_decision_repeats_it(spark, tmp_path, job, decision, probability):
+    rows = [row | {"a16": decision} for row in made_up.applications(30, odd_share=0.2)]
+    scored = job(spark, write_tables(spark, tmp_path, applications=rows))
+    assert list(probabilities(scored).values()) == [probability] * 30
+
+
+def test_the_logistic_baseline_minimises_summed_loss_plus_half_the_squared_weights(spark):
+    rows = facts_of(spark, made_up.applications(200))
+    prepared = dummy_preparation(rows, statistics_of(rows))
+    model = baseline_estimators(200)["baseline_logistic"].fit(stored_vectors(prepared, rows))
+    inputs, targets = vectors_of(prepared.stages, rows), [row.target for row in rows.collect()]
+    weights = [model.intercept, *model.coefficients]
+    gradient = brute_force.ridge_gradient(inputs, targets, weights, penalty=1 / 200)
+    assert np.abs(gradient / np.append(1, inputs.max(axis=0))).max() < 1e-4
+
+
 def test_held_out_rows_and_row_order_never_reach_the_fit(spark, tmp_path_factory):
     rows = made_up.applications(300, odd_share=0.05)
 
