@@ -126,6 +126,9 @@ def _fit_locally(design: np.ndarray, target: np.ndarray, rate: float, penalty: f
     weights[0] = np.log(rate / (1 - rate))
     if target.min() == target.max():
         return weights
+    # Centring moves only the intercept, and keeps a large constant input apart from it.
+    centre = np.append(0.0, np.median(design[:, 1:], axis=0))
+    design = design - centre
     best, best_loss = weights, np.inf
     for _ in range(MAX_STEPS):
         margin = design @ weights
@@ -138,7 +141,7 @@ def _fit_locally(design: np.ndarray, target: np.ndarray, rate: float, penalty: f
             weights, best, best_loss, loss, slope, curve, penalty
         )
         if done:
-            return weights
+            return np.append(weights[0] - centre @ weights, weights[1:])
     raise RuntimeError(f"A shard did not converge in {MAX_STEPS} steps.")
 
 

@@ -13,6 +13,8 @@ from riskloom.sources.tables import schema_of, small_table, stream_table
 
 BATCH_ID = "batch_id"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and outputs lie below one shared folder.
@@ -85,6 +87,16 @@ class RunningReport(StreamJob):
 
     output_mode = "complete"
 
+    def settings(self) -> dict[str, str]:
+        """At most one state partition per core, as each is checkpointed in every batch.
+
+        The number is fixed for the life of the stream, so a cluster that can grow keeps its own.
+        """
+        if self.spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+            return {}
+        cores = self.spark.sparkContext.defaultParallelism
+        return {_PARTITIONS: str(min(cores, int(self.spark.conf.get(_PARTITIONS))))}
+
     def finish(self, aggregate: DataFrame) -> DataFrame:
         """Turn the state of the aggregate into the report."""
         return aggregate

@@ -103,7 +103,7 @@ class DailyQuality(RunningReport):
     source_table = "application_feed"
 
     def settings(self) -> dict[str, str]:
-        return {
+        return super().settings() | {
             f"{_STATE_STORE}.providerClass": _ROCKS_DB,
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         }

@@ -199,6 +199,17 @@ def test_each_branch_gets_its_own_optimum_even_if_it_is_sharded(
         assert np.abs(gradient).max() < 1e-6
 
 
+def test_a_huge_constant_input_gets_no_weight_in_a_branch_model(spark, tmp_path):
+    same_ratio = {"branch_id": 1, "a2": 0.0, "a3": 1e17}
+    rows = [row | same_ratio for row in made_up.applications(40)]
+    folder = write_tables(spark, tmp_path, applications=rows)
+    (model,) = training.branch_logistic_models(spark, folder).collect()
+    features = with_features(facts_of(spark, rows)).toPandas()
+    weights = np.log([model.base_odds, model.income_odds, model.history_odds, model.limit_odds])
+    inputs = features[list(DERIVED_FEATURES[1:])]
+    assert np.abs(brute_force.ridge_gradient(inputs, features["target"], weights, 0.1)).max() < 1e-9
+
+
 @pytest.mark.parametrize(
     "job",
     [
