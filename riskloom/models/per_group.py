@@ -128,17 +128,16 @@ def _fit_locally(design: np.ndarray, target: np.ndarray, rate: float, penalty: f
         return weights
     # Centring moves only the intercept, and keeps a large constant input apart from it.
     centre = np.append(0.0, np.median(design[:, 1:], axis=0))
-    design = design - centre
+    design, sign = design - centre, 1.0 - 2 * target
     best, best_loss = weights, np.inf
     for _ in range(MAX_STEPS):
-        margin = design @ weights
-        loss_if_good, loss_if_bad = np.logaddexp(0, -margin), np.logaddexp(0, margin)
-        loss = np.where(target == 1, loss_if_good, loss_if_bad).mean()
-        error = np.where(target == 1, -np.exp(-loss_if_bad), np.exp(-loss_if_good))
-        slope = design.T @ error / len(target)
-        curve = design.T * np.exp(-loss_if_good - loss_if_bad) @ design / len(target)
+        against = sign * (design @ weights)
+        losses = np.logaddexp(0, against)
+        wrong = np.exp(against - losses)
+        slope = design.T @ (sign * wrong) / len(target)
+        curve = design.T * (wrong * np.exp(-losses)) @ design / len(target)
         weights, best, best_loss, done = _step(
-            weights, best, best_loss, loss, slope, curve, penalty
+            weights, best, best_loss, losses.mean(), slope, curve, penalty
         )
         if done:
             return np.append(weights[0] - centre @ weights, weights[1:])

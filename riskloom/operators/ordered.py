@@ -105,8 +105,10 @@ def running_totals(
     for weight in weights:
         sums[f"{weight}_before"] = F.sum(weight).over(up_to_row) - F.col(weight)
         sums[f"{weight}_total"] = F.first(f"{weight}_total").over(up_to_row)
+    # With new column identities on top, Spark sees that both sides start from the same shuffle.
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        sliced.toDF(*sliced.columns)
+        .unionByName(openings, allowMissingColumns=True)
         .withColumns(sums)
         .where(F.isnull("_opening"))
         .drop("_opening", SLICE)

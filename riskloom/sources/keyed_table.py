@@ -58,8 +58,8 @@ class KeyedTable:
     def merge(self, changes: DataFrame) -> None:
         """Insert new keys and replace the rows that ``changes`` has a later version of.
 
-        The keys of a small batch are broadcast, so no stored row is shuffled. A large batch is
-        joined by its unique keys, which cannot be skewed, and the result is put back in key order.
+        The keys of a small batch are broadcast, so no stored row is shuffled. For a large one,
+        the files that it touches are shuffled once, into key order; unique keys cannot be skewed.
         """
         key, version = self._key, F.struct(*self._order)
         latest, files = latest_per_key(changes, key, self._order), self.files()
@@ -82,17 +82,21 @@ class KeyedTable:
             .join(lookup(offers.select(key, version.alias("_offered"))), key)
             .select(key, FILE, (F.col("_offered") > version).alias("replaced"))
         )
-        replaced, outdated = matches.where("replaced"), matches.where("NOT replaced")
         by_file = matches.groupBy(FILE).agg(F.count("*"), F.bool_or("replaced")).collect()
         stale_files = {file for file, _, is_stale in by_file if is_stale}
         if not stale_files and sum(matched for _, matched, _ in by_file) == offered:
             return
 
-        accepted = latest.join(lookup(outdated.select(key)), key, "left_anti")
-        untouched = self.read(stale_files).join(lookup(replaced.select(key)), key, "left_anti")
-        rewritten = accepted.unionByName(untouched.select(*accepted.columns))
-        kept_files = [file for file in files if file not in stale_files]
-        self._commit(rewritten if is_small else rewritten.repartitionByRange(key), kept_files)
+        outdated = matches.where("NOT replaced").select(key)
+        accepted = latest.join(lookup(outdated), key, "left_anti")
+        stale = self.read(stale_files).select(*accepted.columns)
+        if is_small:
+            replaced = matches.where("replaced").select(key)
+            rewritten = accepted.unionByName(stale.join(lookup(replaced), key, "left_anti"))
+        else:
+            in_key_order = accepted.unionByName(stale).repartitionByRange(key)
+            rewritten = latest_per_key(in_key_order, key, self._order)
+        self._commit(rewritten, kept_files=[file for file in files if file not in stale_files])
 
     def compact(self) -> None:
         """Rewrite the table in key order, merging the small files that many merges leave."""

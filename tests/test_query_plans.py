@@ -45,6 +45,15 @@ def test_scans_read_only_the_columns_that_are_needed(plan_of, name, columns):
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
+@pytest.mark.parametrize("name", ["roc_curve", "score_decile_gains", "best_profit_threshold"])
+def test_running_totals_count_the_scores_once(spark, sample_tables, capsys, name):
+    result = JOBS[name](spark, sample_tables)
+    result.collect()
+    result.explain()
+    executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert executed.count("FileScan") == 1
+
+
 def test_score_filters_reach_the_scan(plan_of):
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of("calibration_report"))
     assert "EqualTo(holdout,test)" in pushed
