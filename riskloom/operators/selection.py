@@ -27,12 +27,12 @@ BUSINESS_METRICS = ("expected_profit", "precision", "recall", "f1", *CONFUSION_C
 
 
 def is_usable() -> Column:
-    """Whether a score can be judged: it has a known outcome and a real probability."""
+    """Whether a score can be rated: it has a known outcome and a real probability."""
     return F.expr("target IN (0, 1) AND probability >= 0 AND probability <= 1")
 
 
 def usable(scores: DataFrame) -> DataFrame:
-    """The scores that can be judged."""
+    """The scores that can be rated."""
     return scores.where(is_usable())
 
 

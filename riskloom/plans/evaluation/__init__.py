@@ -1 +1 @@
-"""Judging models by their logged scores."""
+"""Rating models by their logged scores."""

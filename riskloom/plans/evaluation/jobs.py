@@ -1,4 +1,4 @@
-"""Jobs that judge models by the score log.
+"""Jobs that rate models by the score log.
 
 They use the scores with a known outcome and a probability in [0, 1]. A score that was logged twice
 counts twice, except where models are compared case by case.

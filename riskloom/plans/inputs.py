@@ -16,7 +16,7 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged scores that can be judged. A row that was logged twice counts twice."""
+    """The logged scores that can be rated. A row that was logged twice counts twice."""
     return usable(load_table(spark, data_dir, "score_log"))
 
 
