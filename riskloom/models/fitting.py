@@ -80,12 +80,13 @@ def training_tasks(records: int, fits: int = 1) -> int:
     """How many tasks to give each of ``fits`` models that are fitted side by side.
 
     The work per task falls with their number and the cost of coordinating them rises, so the best
-    number grows with the square root of the rows until tasks are full. The size of the cluster is
-    left out on purpose: it would change what seeded algorithms draw.
+    number grows with the square root of the rows until tasks are full. Fits that run side by side
+    share that number. The size of the cluster is left out on purpose: it would change what seeded
+    algorithms draw.
     """
     if not records:
         raise ValueError("There are no labelled rows to fit a model on.")
-    balanced = math.sqrt(records / MIN_ROWS_PER_TASK / fits)
+    balanced = math.sqrt(records / MIN_ROWS_PER_TASK) / fits
     return math.ceil(max(balanced, records / MAX_ROWS_PER_TASK))
 
 
