@@ -58,7 +58,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Do the whole run, from CSV files to models, reports and a summary."""
     timings = load_table(spark, options.data, "scaling_timings") if options.data else None
-    return credit_run(spark, options.source, options.output, options.fallback, timings=timings)
+    return credit_run(
+        spark,
+        options.source,
+        options.output,
+        options.fallback,
+        timings=timings,
+        min_category_records=options.min_category_records,
+    )
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,6 +97,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if STREAMS[options.name] is Decisions:
         scorecard = Scorecard(load_table(spark, options.data, "model_terms"))
         job = Decisions(spark, options.output, scorecard)
+    elif STREAMS[options.name] is DailyQuality:
+        job = DailyQuality(spark, options.output, options.redelivered_within)
     else:
         job = STREAMS[options.name](spark, options.output)
     job.run(options.inbox, options.every)
@@ -126,10 +135,20 @@ def _parser() -> argparse.ArgumentParser:
         reads_tables.add_argument("--data", required=True, help="folder of the input tables")
 
     run.add_argument("--data", help="folder with scaling_timings; without it loads are timed now")
+    run.add_argument(
+        "--min-category-records",
+        type=int,
+        default=1,
+        help="training rows that a category needs to get a model input of its own (default: 1)",
+    )
     score.add_argument("--model", required=True, help="folder of a saved model")
     job.add_argument("name", choices=JOBS, metavar="name", help="see the list command")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder that the files land in")
     stream.add_argument("--every", help="interval such as '1 minute'; without it, catch up and end")
     stream.add_argument("--data", help="folder with model_terms, for the decisions stream")
+    stream.add_argument(
+        "--redelivered-within",
+        help="time such as '30 days' after which the daily_quality stream may forget a message id",
+    )
     return parser

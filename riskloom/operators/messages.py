@@ -20,6 +20,15 @@ def without_redeliveries(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
+def without_recent_redeliveries(stream: DataFrame, within: str) -> DataFrame:
+    """Drop a stream's copies that arrive within a time, such as ``"30 days"``, of the first one.
+
+    Ids are forgotten after that. The clock is that of processing, so no message is ever too late.
+    """
+    timed = stream.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", within)
+    return timed.dropDuplicatesWithinWatermark(["message_id"]).drop("_seen_at")
+
+
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Keep each key's last row in the given order.
 

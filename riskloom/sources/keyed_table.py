@@ -16,6 +16,9 @@ from riskloom.sources.storage import Journal, cut_lineage
 FILE = "_file"
 _FILE_DEPTH = 3
 
+# Compaction leaves files of this size or more alone.
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 
 class KeyedTable:
     """A table partitioned by target that holds the latest row of each key.
@@ -46,7 +49,7 @@ class KeyedTable:
         if version is None:
             raise FileNotFoundError(f"Nothing has been written to {self._data} yet.")
         schema = StructType.fromJson(version["schema"])
-        paths = [f"{self._data}/{file}" for file in (version["files"] if files is None else files)]
+        paths = self._paths(version["files"] if files is None else files)
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         file = F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH)
         return reader.parquet(*paths).select(*schema.names, file.alias(FILE))
@@ -99,14 +102,23 @@ class KeyedTable:
         self._commit(rewritten, kept_files=[file for file in files if file not in stale_files])
 
     def compact(self) -> None:
-        """Rewrite the table in key order, merging the small files that many merges leave."""
-        self.replace(self.read().drop(FILE).repartitionByRange(self._key))
+        """Combine the small files that merges leave, in key order, without reading large ones."""
+        files = self.files()
+        listing = self._listing(self._paths(files)).where(F.col("length") < SMALL_FILE_BYTES)
+        names = listing.select(F.substring_index("path", "/", -_FILE_DEPTH))
+        if small := {file for (file,) in names.collect()}:
+            combined = self.read(small).drop(FILE).repartitionByRange(self._key)
+            self._commit(combined, kept_files=[file for file in files if file not in small])
 
     def superseded_files(self) -> list[str]:
         """Files that the table no longer uses, for a retention job to remove between merges."""
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        unused = _file_names(reader.load(self._data)) - set(self.files())
-        return [f"{self._data}/{file}" for file in sorted(unused)]
+        return self._paths(_file_names(self._listing([self._data])) - set(self.files()))
+
+    def _paths(self, files: Collection[str]) -> list[str]:
+        return [f"{self._data}/{file}" for file in sorted(files)]
+
+    def _listing(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
 
     def _commit(self, rows: DataFrame, kept_files: list[str]) -> None:
         written = write_by_target(rows, f"{self._data}/write=w{uuid.uuid4().hex}")

@@ -4,6 +4,7 @@ import json
 import re
 import tempfile
 import uuid
+from bisect import bisect_left
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,15 @@ class Journal:
             raise FileExistsError(f"Another job wrote {path.toString()} first.")
 
     def _count(self) -> int:
-        return len(self._file_system.globStatus(self._folder.suffix("/*.json")) or ())
+        """Numbers have no gaps, so a few probes find the last of a long-lived stream's entries."""
+
+        def is_free(number: int) -> bool:
+            return not self._file_system.exists(self._entry(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def _entry(self, number: int):
         return self._folder.suffix(f"/{number:010d}.json")

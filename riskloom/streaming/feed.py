@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.features import DERIVED_FEATURES
 from riskloom.operators.facts import facts_from_text, with_features
-from riskloom.operators.messages import MESSAGE_ORDER, without_redeliveries
+from riskloom.operators.messages import (
+    MESSAGE_ORDER,
+    without_recent_redeliveries,
+    without_redeliveries,
+)
 from riskloom.operators.quality import (
     SEGMENT_KEY,
     SEGMENT_MEANS,
@@ -20,6 +24,8 @@ from riskloom.sources.storage import Journal
 from riskloom.sources.tables import small_table
 from riskloom.streaming.base import RunningReport, StreamJob
 
+BATCHES_PER_COMPACTION = 50
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,7 +34,7 @@ class LatestMessages(StreamJob):
     """Keeps ``columns`` of each application's latest message in a keyed table.
 
     The table is the only state, so a message can be late by any time, and an older one never
-    replaces a newer one.
+    replaces a newer one. Every batch adds small files, which are combined from time to time.
     """
 
     source_table = "application_feed"
@@ -39,7 +45,10 @@ class LatestMessages(StreamJob):
         return features.select("application_id", *MESSAGE_ORDER, *self.columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table(batch.sparkSession).merge(batch)
+        table = self.table(batch.sparkSession)
+        table.merge(batch)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            table.compact()
 
     def table(self, spark: SparkSession) -> KeyedTable:
         """The stored table, as seen from a session."""
@@ -96,12 +105,18 @@ class SegmentReport(LatestMessages):
 class DailyQuality(RunningReport):
     """The feed's quality per day of sending, with redelivered messages counted once.
 
-    A copy can come at any time, so every message id is remembered. RocksDB keeps the ids on the
-    executors' disks instead of their heaps, and checkpoints only the changes.
+    A copy can come at any time, so by default every message id is remembered. RocksDB keeps the ids
+    on the executors' disks instead of their heaps, and checkpoints only the changes. Where senders
+    stop retrying after a known time, ``redelivered_within`` bounds the state to the ids of that
+    time. Whether it is given must stay the same for the life of the stream.
     """
 
     source_table = "application_feed"
 
+    def __init__(self, spark: SparkSession, output_dir: str, redelivered_within: str | None = None):
+        super().__init__(spark, output_dir)
+        self._redelivered_within = redelivered_within
+
     def settings(self) -> dict[str, str]:
         return super().settings() | {
             f"{_STATE_STORE}.providerClass": _ROCKS_DB,
@@ -113,4 +128,8 @@ class DailyQuality(RunningReport):
         facts = facts_from_text(stream).select(
             "message_id", sent_date, "target", "row_missing_fields"
         )
-        return summarise_quality(without_redeliveries(facts), "sent_date")
+        if self._redelivered_within and facts.isStreaming:
+            distinct = without_recent_redeliveries(facts, self._redelivered_within)
+        else:
+            distinct = without_redeliveries(facts)
+        return summarise_quality(distinct, "sent_date")

@@ -105,6 +105,29 @@ def test_a_restart_ends_like_an_uninterrupted_build(spark, tmp_path, monkeypatch
     assert facts_were_kept == (stopped_in == FEATURES)
 
 
+def test_compaction_leaves_large_files_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.keyed_table.SMALL_FILE_BYTES", 4000)
+    table.compact()
+    table.replace(versions(spark, [(key, 1, 0) for key in range(5000)]).coalesce(1))
+    (large,) = table.files()
+    for key in (-1, -2, -3):
+        table.merge(versions(spark, [(key, 1, None)]))
+    before = rows_of(table.read().drop(FILE))
+
+    table.compact()
+    assert large in table.files()
+    assert len(table.files()) == 2
+    assert rows_of(table.read().drop(FILE)) == before
+
+
+def test_a_journal_of_any_length_gives_its_newest_entry(spark, tmp_path):
+    journal = Journal(spark, f"{tmp_path}/run [1]/journal")
+    assert journal.latest() is None
+    for number in range(20):
+        journal.append({"number": number})
+        assert journal.latest() == {"number": number}
+
+
 def test_a_task_that_fails_once_loses_and_doubles_nothing(spark, table, tmp_path):
     marker = tmp_path / "has_failed"
 

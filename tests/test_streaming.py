@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators.delivery_checks import delivered_facts
 from riskloom.operators.facts import facts_from_text, with_features
+from riskloom.operators.messages import without_recent_redeliveries
 from riskloom.operators.quality import summarise_quality, summarise_segments
 from riskloom.operators.selection import RUN_MODEL
 from riskloom.operators.thresholds import confusion_matrix
@@ -16,7 +17,7 @@ from riskloom.plans.evaluation.jobs import approx_auc
 from riskloom.plans.inputs import load_test_scores
 from riskloom.plans.scoring.jobs import saved_logistic_scoring
 from riskloom.sources.deliveries import read_deliveries
-from riskloom.sources.tables import load_table
+from riskloom.sources.tables import load_table, stream_table
 from riskloom.streaming.csv_ingest import CsvIngest
 from riskloom.streaming.feed import DailyQuality, FeatureUpsert, SegmentReport
 from riskloom.streaming.scores import AucMonitor, DailyBusinessMetrics, Decisions
@@ -70,6 +71,16 @@ def test_segment_report(spark, odd_tables, latest_facts, tmp_path):
     assert_stream_gives(SegmentReport(spark, str(tmp_path)), odd_tables, expected)
 
 
+def test_compaction_does_not_change_a_live_report(
+    spark, odd_tables, latest_facts, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("riskloom.streaming.feed.BATCHES_PER_COMPACTION", 2)
+    job = SegmentReport(spark, str(tmp_path))
+    assert_stream_gives(job, odd_tables, summarise_segments(latest_facts))
+    writes = {file.split("/")[0] for file in job.table(spark).files()}
+    assert len(writes) == 1
+
+
 def test_a_correction_moves_an_application_and_an_older_message_does_not(spark, tmp_path):
     job = SegmentReport(spark, str(tmp_path))
     steps = [
@@ -83,14 +94,30 @@ def test_a_correction_moves_an_application_and_an_older_message_does_not(spark,
         assert rows_of(job.result().drop("avg_missing_fields", "avg_debt_proxy")) == report
 
 
-def test_daily_quality(spark, odd_tables, tmp_path):
+@pytest.mark.parametrize("redelivered_within", [None, "1 hour"])
+def test_daily_quality(spark, odd_tables, tmp_path, redelivered_within):
     facts = facts_from_text(load_table(spark, odd_tables, "application_feed").distinct())
     day = F.to_date(F.coalesce("sent_at", "received_at")).alias("sent_date")
-    job, settings = DailyQuality(spark, str(tmp_path)), spark.conf.getAll
+    job, settings = DailyQuality(spark, str(tmp_path), redelivered_within), spark.conf.getAll
     assert_stream_gives(job, odd_tables, summarise_quality(facts, day))
     assert spark.conf.getAll == settings
 
 
+def test_old_message_ids_are_forgotten_and_late_messages_still_pass(spark, tmp_path):
+    for number in range(5):
+        ever_older = made_up.message(number, number, day=100 - 20 * number)
+        inbox = land(DailyQuality(spark, str(tmp_path)), [ever_older])
+    stream = stream_table(spark, inbox, "application_feed", files_per_batch=1)
+    query = (
+        without_recent_redeliveries(stream, "1 millisecond")
+        .writeStream.trigger(availableNow=True)
+        .start(f"{tmp_path}/passed", checkpointLocation=f"{tmp_path}/checkpoint")
+    )
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/passed").count() == 5
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_decisions(spark, odd_tables, tmp_path):
     job = Decisions(spark, str(tmp_path), Scorecard(load_table(spark, odd_tables, "model_terms")))
     assert_stream_gives(job, odd_tables, saved_logistic_scoring(spark, odd_tables))
