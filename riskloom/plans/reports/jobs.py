@@ -71,6 +71,11 @@ def scaling_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.summarise_levels(load_table(spark, data_dir, "scaling_timings"))
 
 
+def strong_scaling_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each sweep's time into a serial and a parallel part, to see if more cores can help."""
+    return scaling.fit_strong_sweeps(load_table(spark, data_dir, "scaling_timings"))
+
+
 def replicated_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the per-label totals of each load that the scaling experiment makes of the table."""
     return scaling.load_totals(load_facts(spark, data_dir))

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.algorithms import FOREST
 from riskloom.models.fitting import fit_model, score_messages
-from riskloom.models.scorecard import Scorecard, reasons_for_rejection, shuffle_importance
+from riskloom.models.scorecard import (
+    CONTRIBUTIONS,
+    Scorecard,
+    reasons_for_rejection,
+    shuffle_importance,
+)
 from riskloom.models.tree_tables import score_ensembles
 from riskloom.operators.drift import monthly_score_drift
 from riskloom.operators.facts import labelled
+from riskloom.operators.monitoring import branch_overrides, contribution_shift, pending_forecast
 from riskloom.plans.inputs import APPLICATION_KEY, load_facts
 from riskloom.sources.storage import output_folder
 from riskloom.sources.tables import load_table
@@ -24,8 +30,7 @@ def model_reload_scoring(
 
 def saved_logistic_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all applications with the logistic model in the ``model_terms`` table."""
-    scored = _scorecard(spark, data_dir).score(load_facts(spark, data_dir))
-    return scored.select(APPLICATION_KEY, "probability", "prediction")
+    return _scored_facts(spark, data_dir).select(APPLICATION_KEY, "probability", "prediction")
 
 
 def saved_ensemble_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,27 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track month by month how far the saved logistic model's scores and approvals have moved."""
-    return monthly_score_drift(_scorecard(spark, data_dir).score(load_facts(spark, data_dir)))
+    return monthly_score_drift(_scored_facts(spark, data_dir))
+
+
+def score_shift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month's move in the saved logistic model's scores up among the inputs."""
+    explained = _scorecard(spark, data_dir).explain(load_facts(spark, data_dir))
+    return contribution_shift(explained, CONTRIBUTIONS)
+
+
+def decision_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which branches decide against the saved logistic model, and how lenient they are."""
+    return branch_overrides(_scored_facts(spark, data_dir))
+
+
+def pending_approval_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the approvals, limits and debt that each branch's undecided applications bring."""
+    return pending_forecast(_scored_facts(spark, data_dir))
+
+
+def _scored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scorecard(spark, data_dir).score(load_facts(spark, data_dir))
 
 
 def _scorecard(spark: SparkSession, data_dir: str) -> Scorecard:
