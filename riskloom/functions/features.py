@@ -22,6 +22,9 @@ DERIVED_FEATURES = tuple(DERIVED_FEATURE_SQL)
 # The ten numeric model inputs, in the order that they have in a feature vector.
 NUMBER_INPUTS = (*NUMBER_FIELDS, *DERIVED_FEATURES)
 
+# The fields that those inputs are computed from.
+NUMBER_INPUT_FIELDS = (*NUMBER_FIELDS, "a9")
+
 
 def derived_features() -> dict[str, Column]:
     """The derived features by name, ready for ``withColumns``."""

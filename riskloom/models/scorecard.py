@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.fields import CATEGORY_FIELDS, INPUT_FIELDS
 from riskloom.functions.cleaning import finite
 from riskloom.functions.decisions import prediction, sigmoid
-from riskloom.functions.features import NUMBER_INPUTS, number_input_sql
+from riskloom.functions.features import NUMBER_INPUT_FIELDS, NUMBER_INPUTS, number_input_sql
 from riskloom.functions.literals import sql_literal
 from riskloom.models.fitting import FittedModel
 from riskloom.operators.categories import CategoryLookup
@@ -53,6 +53,14 @@ class Scorecard:
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add the `CONTRIBUTIONS`, the ``probability`` and the ``prediction`` to typed rows."""
+        return self.add_up(self.look_up(rows))
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The first half of `explain`: add the weights of the row's categories."""
+        return self._categories.attach(rows, "_contribution")
+
+    def add_up(self, looked_up: DataFrame) -> DataFrame:
+        """The second half, which needs only those weights and the `NUMBER_INPUT_FIELDS`."""
         terms = {
             name: f"coalesce({number_input_sql(name)} * {sql_literal(self._weights[name])}, "
             f"{sql_literal(self._if_missing[name])})"
@@ -61,8 +69,7 @@ class Scorecard:
         terms |= {name: f"coalesce({CONTRIBUTIONS[name]}, 0)" for name in CATEGORY_FIELDS}
         margin = " + ".join([sql_literal(self._weights[INTERCEPT]), *CONTRIBUTIONS.values()])
         return (
-            self._categories.attach(rows, "_contribution")
-            .withColumns({CONTRIBUTIONS[name]: F.expr(sql) for name, sql in terms.items()})
+            looked_up.withColumns({CONTRIBUTIONS[name]: F.expr(sql) for name, sql in terms.items()})
             .withColumn("probability", sigmoid(F.expr(margin)))
             .withColumn("prediction", prediction())
         )
@@ -121,21 +128,27 @@ def shuffle_importance(
     """How much AUC the model loses when each field's values are dealt out at random.
 
     One permutation of the rows serves all fields: every row is scored once per field, with that
-    field taken from its donor. These fifteen copies go straight into histograms, not a shuffle.
+    field taken from its donor. Categories are looked up once and travel as their weights, and the
+    fifteen copies go straight into histograms, not a shuffle.
     """
-    rows = labelled.select(key, *INPUT_FIELDS, "target")
-    swaps = {name: F.expr(f"if(field = '{name}', donor.{name}, {name})") for name in INPUT_FIELDS}
-    variants = (
-        with_donor(rows, key, INPUT_FIELDS, seed)
-        .withColumn("field", F.explode(F.lit(list(INPUT_FIELDS))))
+    field_of = {name: name for name in NUMBER_INPUT_FIELDS}
+    field_of |= {CONTRIBUTIONS[name]: name for name in CATEGORY_FIELDS}
+    rows = scorecard.look_up(labelled).select(key, *field_of, "target")
+    swaps = {
+        column: F.expr(f"if(field_no = {INPUT_FIELDS.index(field)}, donor.{column}, {column})")
+        for column, field in field_of.items()
+    }
+    variants = scorecard.add_up(
+        with_donor(rows, key, list(field_of), seed)
+        .withColumn("field_no", F.explode(F.lit(list(range(len(INPUT_FIELDS))))))
         .withColumns(swaps)
     )
     base, shuffled = together(
         labelled.sparkSession,
-        lambda: exact_auc(scorecard.score(rows), []).first().auc,
-        lambda: auc_within(scorecard.score(variants), ["field"], SHUFFLED_AUC_TOLERANCE).collect(),
+        lambda: exact_auc(scorecard.add_up(rows), []).first().auc,
+        lambda: auc_within(variants, ["field_no"], SHUFFLED_AUC_TOLERANCE).collect(),
     )
-    aucs = {row.field: row.auc for row in shuffled}
+    aucs = {INPUT_FIELDS[row.field_no]: row.auc for row in shuffled}
     return small_table(
         labelled.sparkSession,
         [(field, base, aucs.get(field)) for field in INPUT_FIELDS],

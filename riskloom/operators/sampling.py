@@ -82,7 +82,9 @@ def with_donor(rows: DataFrame, key: str, columns: Sequence[str], seed: int) ->
     placed = rows.withColumns(
         {"_draw": draw, "_ring": F.floor(draw * rings), "_own": F.struct(*columns)}
     )
-    return placed.select(*rows.columns, donor.alias("donor"))
+    # Reading the row's own values back from the struct keeps them from being shuffled twice.
+    kept = (f"_own.{name}" if name in columns else name for name in rows.columns)
+    return placed.select(*kept, donor.alias("donor"))
 
 
 def _rows_at_cuts(sliced: DataFrame, folds: int) -> list[Row]:
