@@ -81,11 +81,15 @@ def merit(holdout: str) -> Column:
     return F.coalesce(f"{holdout}_auc", f"{holdout}_accuracy")
 
 
+def ranks_first_on(holdout: str) -> Column:
+    """Whether no tuned model of the run is ahead of this one on a holdout; ties go by name."""
+    order = (is_tuned().desc(), merit(holdout).desc_nulls_last(), "model")
+    return is_tuned() & (F.row_number().over(Window.partitionBy("run_id").orderBy(*order)) == 1)
+
+
 def wins_on(holdout: str) -> Column:
-    """Whether a measured model is its run's best tuned one on a holdout; ties go by name."""
-    entered = F.when(is_tuned(), merit(holdout))
-    standing = Window.partitionBy("run_id").orderBy(entered.desc_nulls_last(), "model")
-    return entered.isNotNull() & (F.row_number().over(standing) == 1)
+    """Whether a model ranks first on a holdout and was really measured on it."""
+    return merit(holdout).isNotNull() & ranks_first_on(holdout)
 
 
 def compare_choices(measured: DataFrame) -> DataFrame:

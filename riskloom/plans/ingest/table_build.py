@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.facts import Run, facts_from_typed, with_features, with_lineage
-from riskloom.sources.sinks import TARGET_BUCKET, write_by_target
+from riskloom.sources.sinks import TARGET_BUCKET, read_table, write_by_target
 from riskloom.sources.storage import Journal
 
 FACTS = "facts"
@@ -58,7 +58,7 @@ class TableBuild:
         if table not in self.complete_tables():
             raise IncompleteTableError(f"{self.path(table)} is not complete; run the build again.")
         schema = StructType.fromJson(self._journal.latest()[table])
-        return self._spark.read.schema(schema).parquet(self.path(table))
+        return read_table(self._spark, schema, self.path(table))
 
     def audit(self) -> DataFrame:
         """Rows, distinct applications, missing fields and distinct runs per table and bucket."""

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.joins import fits_broadcast
 from riskloom.operators.messages import latest_per_key
-from riskloom.sources.sinks import write_by_target
-from riskloom.sources.storage import Journal, cut_lineage
+from riskloom.sources.sinks import read_table, write_by_target
+from riskloom.sources.storage import Journal, cut_lineage, glob_escape
 
 # A data file is known by the end of its path: write=<id>/target_bucket=<target>/<name>.
 FILE = "_file"
@@ -50,9 +50,9 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been written to {self._data} yet.")
         schema = StructType.fromJson(version["schema"])
         paths = self._paths(version["files"] if files is None else files)
-        reader = self._spark.read.schema(schema).option("basePath", self._data)
+        stored = read_table(self._spark, schema, *paths, basePath=self._data)
         file = F.substring_index("_metadata.file_path", "/", -_FILE_DEPTH)
-        return reader.parquet(*paths).select(*schema.names, file.alias(FILE))
+        return stored.select(*schema.names, file.alias(FILE))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys are unique, the whole table."""
@@ -118,7 +118,8 @@ class KeyedTable:
         return [f"{self._data}/{file}" for file in sorted(files)]
 
     def _listing(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        literal = [glob_escape(path) for path in paths]
+        return self._spark.read.load(literal, "binaryFile", recursiveFileLookup=True)
 
     def _commit(self, rows: DataFrame, kept_files: list[str]) -> None:
         written = write_by_target(rows, f"{self._data}/write=w{uuid.uuid4().hex}")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskloom.sources.storage import cut_lineage
+from riskloom.sources.storage import cut_lineage, glob_escape
 
 # Partitioning by a copy keeps ``target`` itself inside the files.
 TARGET_BUCKET = "target_bucket"
@@ -25,7 +26,12 @@ def with_target_bucket(rows: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table and return the stored rows."""
     _replacing(rows).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_table(rows.sparkSession, rows.schema, path)
+
+
+def read_table(spark: SparkSession, schema: StructType | str, *paths: str, **options) -> DataFrame:
+    """Read Parquet that `write_table` wrote. As there, a path is never taken for a pattern."""
+    return spark.read.schema(schema).options(**options).parquet(*map(glob_escape, paths))
 
 
 def write_by_target(rows: DataFrame, path: str) -> DataFrame:
@@ -47,7 +53,8 @@ def write_json(documents: DataFrame, path: str, folder_per: str | None = None) -
     else:
         writer = _replacing(documents)
     writer.json(path, ignoreNullFields=False)
-    return documents.sparkSession.read.json(path, documents.schema, recursiveFileLookup=True)
+    reader = documents.sparkSession.read.schema(documents.schema)
+    return reader.json(glob_escape(path), recursiveFileLookup=True)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -67,7 +74,8 @@ def publish_report(report: DataFrame, path: str, *order: str) -> DataFrame:
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV that `write_csv` wrote. An empty field is null, but a quoted one is empty text."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema, multiLine=True, nullValue="\0")
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    return reader.csv(glob_escape(path), multiLine=True, nullValue="\0")
 
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.session import temporary_settings
-from riskloom.sources.sinks import write_table
+from riskloom.sources.sinks import read_table, write_table
 from riskloom.sources.storage import exists
 from riskloom.sources.tables import schema_of, small_table, stream_table
 
@@ -76,7 +76,7 @@ class StreamJob(ABC):
     def stored(self, table: str, schema: StructType | str) -> DataFrame:
         """One of the job's output tables, which is empty until the first batch."""
         path = f"{self.output_dir}/{table}"
-        return self.spark.read.schema(schema).parquet(*([path] if exists(self.spark, path) else []))
+        return read_table(self.spark, schema, *([path] if exists(self.spark, path) else []))
 
 
 class RunningReport(StreamJob):

@@ -19,7 +19,7 @@ from riskloom.operators.quality import (
     summarise_segments,
 )
 from riskloom.sources.keyed_table import FILE, KeyedTable
-from riskloom.sources.sinks import write_table
+from riskloom.sources.sinks import read_table, write_table
 from riskloom.sources.storage import Journal
 from riskloom.sources.tables import small_table
 from riskloom.streaming.base import RunningReport, StreamJob
@@ -86,7 +86,7 @@ class SegmentReport(LatestMessages):
         summed = set(earlier["files"] if earlier else ())
         subtotals = segment_subtotals(table.read(files - summed), FILE)
         if earlier:
-            stored = spark.read.schema(subtotals.schema).parquet(self._copy(earlier["copy"]))
+            stored = read_table(spark, subtotals.schema, self._copy(earlier["copy"]))
             superseded = small_table(spark, zip(summed - files), f"{FILE} string")
             subtotals = subtotals.unionByName(stored.join(superseded, FILE, "left_anti"))
         # Two copies take turns, so the one that the journal names is never being written.

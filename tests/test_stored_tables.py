@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import joins
+from riskloom.plans.catalog import JOBS, run_job
 from riskloom.plans.ingest import jobs, table_build
 from riskloom.plans.ingest.table_build import FACTS, FEATURES, IncompleteTableError, TableBuild
 from riskloom.sources.keyed_table import FILE, KeyedTable
@@ -161,6 +162,12 @@ def test_feed_facts_name_the_file_and_run_that_they_came_from(spark, odd_tables,
     assert stored.where("NOT target <=> target_bucket").isEmpty()
 
 
+@pytest.mark.parametrize("name", ["quality_summary", "fact_upsert"])
+def test_an_output_folder_is_never_taken_for_a_pattern(spark, odd_tables, tmp_path, name):
+    stored = run_job(spark, name, odd_tables, f"{tmp_path}/run [1]")
+    assert rows_of(stored) == rows_of(JOBS[name](spark, odd_tables))
+
+
 def test_unnamed_outputs_go_to_the_shared_folder(spark):
     assert output_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert output_folder(spark) != output_folder(spark)
