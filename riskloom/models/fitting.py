@@ -22,7 +22,7 @@ from riskloom.models.preparation import (
 from riskloom.operators.facts import facts_from_text
 from riskloom.operators.messages import without_redeliveries
 from riskloom.sources.storage import cut_lineage
-from riskloom.workers import concurrently, spread
+from riskloom.workers import concurrently
 
 # An optimiser runs hundreds of passes, so a task has to be worth its launch, yet fit in memory.
 MIN_ROWS_PER_TASK = 2_500
@@ -68,12 +68,11 @@ def score(model: Transformer, rows: DataFrame) -> DataFrame:
 def score_messages(model_path: str, messages: DataFrame) -> DataFrame:
     """Score each distinct raw message with the model that an earlier job saved at a path.
 
-    Copies are dropped last, when a message has shrunk to five numbers.
+    Copies are dropped between parsing and scoring. In one stage, those two make a generated method
+    too large for the JVM to compile, which costs more than shuffling the typed fields.
     """
-    scored = score(load_model(model_path), facts_from_text(spread(messages)))
-    return without_redeliveries(
-        scored.select("message_id", "application_id", "target", "probability", "prediction")
-    )
+    scored = score(load_model(model_path), without_redeliveries(facts_from_text(messages)))
+    return scored.select("message_id", "application_id", "target", "probability", "prediction")
 
 
 def training_tasks(records: int, fits: int = 1) -> int:
