@@ -102,7 +102,7 @@ class RunningReport(StreamJob):
         return aggregate
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_table(self.finish(batch).hint("rebalance"), f"{self.output_dir}/report")
+        write_table(self.finish(batch), f"{self.output_dir}/report")
 
     def result(self) -> DataFrame:
         return self.stored("report", self.finish(self.empty_batch()).schema)
