@@ -57,7 +57,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates even identical rows, and is the same when a task is retried.
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     joined = salted(rows, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how)
     return joined.drop("_salt")
