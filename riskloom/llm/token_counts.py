@@ -1,34 +1,32 @@
-"""Counting the tokens of texts without ever building the tokens."""
+"""Counting the tokens of texts without keeping the tokens."""
 
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from math import inf
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.batches import text_runs
 from riskloom.llm.columns import whole_text, with_fields
-from riskloom.llm.piece_model import BPE, MARKER, PieceModel
+from riskloom.llm.piece_model import MARKER, UNIGRAM, PieceModel
 
 # How far below the worst piece SentencePiece scores a character that has no piece.
 UNKNOWN_PENALTY = 10.0
 
 _BYTES_PER_CALL = 1 << 20
-_REMEMBERED_CHARACTERS = 1 << 22
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_CHARACTERS = 1 << 23
 
 
 def count_tokens(documents: DataFrame, model: PieceModel, name: str = "n_tokens") -> DataFrame:
     """Add the number of tokens in each ``text`` as the column ``name``, without a shuffle.
 
-    An Aho-Corasick automaton lists the pieces that end at each character, and a dynamic programme
-    carries the count of the best path to there. The count is exactly the length of what
-    ``piece_coding.encode`` gives. (The ``sentencepiece`` library adds unigram scores in single
-    precision, and so may choose another path where rounding hides which one is better.)
+    It is the length of what ``piece_coding.encode`` gives. A task counts each word once, with the
+    ``ViterbiCounter`` for a unigram model. The scores of a BPE model only rank its merges, so the
+    best path is not its encoding; its words are merged by the ``sentencepiece`` library instead.
 
     A null or empty text counts 0, and a long one is counted whole. Repeated rows stay, and a
     column that already has the name is replaced.
@@ -36,106 +34,80 @@ def count_tokens(documents: DataFrame, model: PieceModel, name: str = "n_tokens"
 
     @F.arrow_udf("bigint")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = (MergeCounter if model.kind == BPE else ViterbiCounter)(model)
+        count_each = _word_counter(model)
         known, characters = {}, 0
         for texts in text_runs(batches, _BYTES_PER_CALL):
             if characters > _REMEMBERED_CHARACTERS:
                 known, characters = {}, 0
             split = [model.segments(text) for text in texts]
-            new = set(chain.from_iterable(split)).difference(known)
-            known.update(zip(new, map(counter.count, new), strict=True))
+            new = list(set(chain.from_iterable(split)).difference(known))
+            known.update(zip(new, count_each(new), strict=True))
             characters += sum(map(len, new))
             yield pa.array([sum(map(known.__getitem__, words)) for words in split], pa.int64())
 
     return with_fields(documents, F.struct(counted(whole_text()).alias(name)))
 
 
-class _Lattice:
-    """All the ways in which a model's pieces lie in a text."""
+class ViterbiCounter:
+    """Counts the pieces on the path of the highest total score through a text.
+
+    An Aho-Corasick automaton lists the pieces that end at each character. Each position keeps the
+    best score and the count of the path to it, so there is nothing to trace back.
+
+    Scores are added in double precision, as the ``tokenizers`` library does. ``sentencepiece`` adds
+    in single precision, and may take another path where rounding hides which one is better.
+    """
 
     def __init__(self, model: PieceModel):
+        scores = model.text_pieces()
         self._model = model
-        self._scores = model.text_pieces()
-        self._characters = {piece for piece in self._scores if len(piece) == 1}
-        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
+        self._characters = {piece for piece in scores if len(piece) == 1}
+        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         rewrites_text = model.character_map or model.squeezes_spaces
         self._normaliser = model.normaliser() if rewrites_text else None
         self._automaton = ahocorasick.Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (len(piece), score, piece))
+        for piece, score in scores.items():
+            self._automaton.add_word(piece, (len(piece), score))
         self._automaton.make_automaton()
 
+    def count(self, text: str) -> int:
+        """Of paths with equal scores, the one whose last piece starts first is taken.
+
+        A character without a piece is spelled in bytes, or else a run of them is one token.
+        """
+        text = self._normalised(text)
+        # Position -1, the spare last slot, stands for the start of the text.
+        best, counts = [-inf] * len(text) + [0.0], [0] * (len(text) + 1)
+        unknown_score, last_unknown = self._unknown_score, None
+        for end, (length, score) in self._matches(text):
+            if (total := best[end - length] + score) > best[end]:
+                if score > unknown_score:
+                    tokens = 1
+                elif self._model.byte_fallback:
+                    tokens = len(text[end].encode())
+                else:
+                    tokens, last_unknown = int(last_unknown != end - 1), end
+                best[end], counts[end] = total, counts[end - length] + tokens
+        return counts[len(text) - 1]
+
     def _normalised(self, text: str) -> str:
         if self._normaliser is not None:
             return self._normaliser.normalize_str(text)
         return text and MARKER * self._model.adds_marker + text.replace(" ", MARKER)
 
-    def _matches(self, text: str) -> Iterator[tuple[int, tuple[int, float, str]]]:
-        """(last position, (length, score, piece)) by position, and there the longest first.
-
-        A character without a piece matches too, so that some path always reaches the end.
-        """
+    def _matches(self, text: str) -> Iterable[tuple[int, tuple[int, float]]]:
+        """(last position, (length, score)) by position, and there the longest first."""
         found = self._automaton.iter(text)
         if self._characters.issuperset(text):
             return found
-        unknown = [
-            (at, (1, self._unknown_score, character))
-            for at, character in enumerate(text)
-            if character not in self._characters
-        ]
-        return iter(sorted([*found, *unknown], key=lambda match: match[0]))
-
-    def _unknown_tokens(self, character: str, before: str) -> int:
-        """It is spelled in bytes, or else a whole run of such characters is one token."""
-        if self._model.byte_fallback:
-            return len(character.encode())
-        return int(not before or before in self._scores)
-
-
-class ViterbiCounter(_Lattice):
-    """Counts for a unigram model, whose tokens are the path of the highest total score."""
+        unknown = (at for at, character in enumerate(text) if character not in self._characters)
+        spelled = ((at, (1, self._unknown_score)) for at in unknown)
+        return sorted(chain(found, spelled), key=lambda match: match[0])
 
-    def count(self, text: str) -> int:
-        """Of paths with equal scores, the one whose last piece starts first is taken."""
-        text = self._normalised(text)
-        # Position -1, the spare last slot, stands for the start of the text.
-        best, counts, last = [-inf] * len(text) + [0.0], [0] * (len(text) + 1), [""] * (len(text) + 1)
-        unknown_score = self._unknown_score
-        for end, (length, score, piece) in self._matches(text):
-            before = end - length
-            if (total := best[before] + score) > best[end]:
-                tokens = 1 if score > unknown_score else self._unknown_tokens(piece, last[before])
-                best[end], counts[end], last[end] = total, counts[before] + tokens, piece
-        return counts[len(text) - 1]
-
-
-class MergeCounter(_Lattice):
-    """Counts for a BPE model, whose scores rank merges and say nothing when added up.
-
-    Its tokens are the one path on which merging any two neighbours from their characters gives
-    those two pieces again, so that test takes the place of the score.
-    """
-
-    def __init__(self, model: PieceModel):
-        super().__init__(model)
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merges_into)
-
-    def count(self, text: str) -> int:
-        """Of merges with equal scores, the leftmost is taken."""
-        text = self._normalised(text)
-        counts, last = [0] * (len(text) + 1), [""] * (len(text) + 1)
-        may_follow, unknown_score = self._may_follow, self._unknown_score
-        for end, (length, score, piece) in self._matches(text):
-            if not last[end] and may_follow(before := last[end - length], piece):
-                tokens = 1 if score > unknown_score else self._unknown_tokens(piece, before)
-                counts[end], last[end] = counts[end - length] + tokens, piece
-        return counts[len(text) - 1]
 
-    def _merges_into(self, left: str, right: str) -> bool:
-        parts = list(left + right)
-        scores = [self._scores.get(a + b, -inf) for a, b in pairwise(parts)]
-        while (best := max(scores, default=-inf)) > -inf:
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            scores = [self._scores.get(a + b, -inf) for a, b in pairwise(parts)]
-        return parts == ([left, right] if left else [right])
+def _word_counter(model: PieceModel) -> Callable[[list[str]], Iterable[int]]:
+    if model.kind == UNIGRAM:
+        counter = ViterbiCounter(model)
+        return lambda words: map(counter.count, words)
+    merger = SentencePieceProcessor(model_proto=model.proto)
+    return lambda words: map(len, merger.encode(words, num_threads=1))
