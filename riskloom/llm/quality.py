@@ -4,20 +4,13 @@ Everything here is a DataFrame expression, and a text is judged within its own r
 """
 
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import (
-    WORD,
-    let,
-    quoted,
-    whole_text,
-    with_looked_up,
-    word_windows,
-    words_of,
-)
+from riskloom.llm.columns import let, quoted, whole_text, with_looked_up, word_windows, words_of
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -32,10 +25,9 @@ CHARACTER_CLASSES = (
     r"""[.,;:!?¿¡'"()\p{Pd}\p{Pi}\p{Pf}。、，]+""",
     r"\p{N}+",
 )
-LETTERS = r"[\p{L}\p{M}]+"
 
-# A language's common words are binned by rank: 1, 2-3, 4-7, 8-15 and 16-31. By Zipf's law the
-# bins are about equally full, so that a short text fills them. All other words share bin 0.
+# A language's most used words of only letters are binned by rank: 1, 2-3, 4-7, 8-15 and 16-31. By
+# Zipf's law the bins are about equally full, so a short text fills them. Other words share bin 0.
 WORD_BINS = 5
 COMMON_WORDS = 2**WORD_BINS - 1
 
@@ -141,15 +133,18 @@ def _measures(text: Column, profile: Column, rules: DivergenceRules) -> Column:
     def by_words(counts: Column) -> Column:
         return compared(counts, profile["word_histogram"], rules.min_words, rules.max_word_distance)
 
-    return F.struct(
-        let(words_of(text), lambda words: _base_counts(text, words)).alias("counts"),
-        let(_character_histogram(text), by_characters).alias("characters"),
-        let(_word_histogram(text, profile["common_words"]), by_words).alias("words"),
-    )
+    def measured(words: Column) -> Column:
+        return F.struct(
+            _base_counts(text, words).alias("counts"),
+            let(_character_histogram(text), by_characters).alias("characters"),
+            let(_word_histogram(words, profile["common_words"]), by_words).alias("words"),
+        )
+
+    return let(words_of(text), measured)
 
 
 def _base_counts(text: Column, words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -185,29 +180,39 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(_surplus(windows) > 0, count).otherwise(0)
 
 
-def _character_histogram(text: Column, classes: tuple[str, ...] = CHARACTER_CLASSES) -> Column:
-    """Each class is counted by taking it out, so the later ones search only what is left."""
+def _character_histogram(text: Column) -> Column:
+    """Most of a text is a to z and spaces. Those go in long runs, and only the rest is searched."""
+
+    def combined(spaces: Column, rest: Column) -> Column:
+        plain = F.array(F.length(text) - F.length(rest) - spaces, spaces)
+        others = _class_counts(rest, CHARACTER_CLASSES)
+        return F.zip_with(others, plain, lambda count, more: count + F.coalesce(more, F.lit(0)))
+
+    rest = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return let(spaces, lambda count: let(rest, lambda others: combined(count, others)))
+
+
+def _class_counts(text: Column, classes: tuple[str, ...]) -> Column:
     if not classes:
         return F.array(F.length(text))
 
     def counted(rest: Column) -> Column:
-        taken = F.length(text) - F.length(rest)
-        return F.concat(F.array(taken), _character_histogram(rest, classes[1:]))
+        return F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:]))
 
     return let(F.regexp_replace(text, classes[0], ""), counted)
 
 
-def _word_histogram(text: Column, common_words: Column) -> Column:
+def _word_histogram(words: Column, common_words: Column) -> Column:
     def binned(listed: Column) -> Column:
-        return F.transform(_plain_words(text), lambda word: _bin(F.find_in_set(word, listed)))
+        ranks = F.transform(words, lambda word: F.find_in_set(word, listed))
+        return F.transform(F.array_remove(ranks, 0), _bin)
 
     def counted(bins: Column) -> Column:
-        def others(number: int) -> Column:
-            return F.size(F.array_remove(bins, number))
+        common = (F.size(bins) - F.size(F.array_remove(bins, n + 1)) for n in range(WORD_BINS))
+        return F.array(F.size(words) - F.size(bins), *common)
 
-        return F.array(*(F.size(bins) - others(number) for number in range(WORD_BINS + 1)))
-
-    return let(let(F.array_join(common_words, ","), binned), counted)
+    return let(let(F.concat_ws(",", common_words), binned), counted)
 
 
 def _usual_characters(texts: DataFrame, rules: DivergenceRules) -> DataFrame:
@@ -226,13 +231,14 @@ def _usual_characters(texts: DataFrame, rules: DivergenceRules) -> DataFrame:
 
 
 def _common_words(texts: DataFrame) -> DataFrame:
-    """The empty word carries each text's length, so it ranks first with the language's total."""
-    split = texts.select("lang", _plain_words(F.col("text")).alias("words"))
+    """An empty word carries each text's length, and so ranks first with the language's total."""
+    split = texts.select("lang", words_of(F.col("text")).alias("words"))
     sized = split.select("lang", F.size("words").alias("length"), "words")
     words = sized.select("lang", "length", F.explode(F.array_append("words", "")).alias("word"))
     uses = F.sum(F.when(F.col("word") == "", F.col("length")).otherwise(1)).alias("uses")
+    counts = words.where(F.col("word").rlike(r"\A[\p{L}\p{M}]*\z")).groupBy("lang", "word").agg(uses)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    ranked = words.groupBy("lang", "word").agg(uses).withColumn("place", place)
+    ranked = counts.withColumn("place", place)
     entry = F.struct((F.col("place") - 1).alias("rank"), "word", "uses")
     top = ranked.where(F.col("place") <= COMMON_WORDS + 1).groupBy("lang")
     listed = top.agg(F.sort_array(F.collect_list(entry)).alias("top"))
@@ -249,12 +255,8 @@ def _common_words(texts: DataFrame) -> DataFrame:
     )
 
 
-def _plain_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(LETTERS), 0)
-
-
 def _bin(rank: Column) -> Column:
-    return F.when(rank > 0, F.log2(2 * rank + 1).cast("int")).otherwise(0)
+    return F.log2(2 * rank + 1).cast("int")
 
 
 def _total(numbers: Column) -> Column:
