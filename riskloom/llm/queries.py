@@ -13,6 +13,23 @@ from riskloom.llm.token_counts import count_tokens
 from riskloom.sources.storage import output_folder
 from riskloom.workers import spread
 
+# What ``nearest_vectors`` returns, in DuckDB SQL and by scoring every pair.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS weights
+    FROM embeddings
+    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.weights, c.weights)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The given columns of ``<data_dir>/<table>.parquet``, or all of them."""
