@@ -9,6 +9,8 @@ from riskloom.llm.batches import offsets_of
 from riskloom.llm.word_hashes import words_in
 
 _WORDS_PER_STEP = 1 << 13
+_COMMON_SHARE = 0.05
+_STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
@@ -61,11 +63,8 @@ class ConvNet:
         if len(set(labels)) < 2:
             self.bias[:] = 20 if targets.any() else -20
             return self
-        rows = self._rows(texts)
-        self.embeddings[:-1, 0] = _evidence(rows, targets, len(self.embeddings))[:-1]
-        self.bias[:] = 0
-
-        random = np.random.default_rng(settings.seed)
+        rows, random = self._rows(texts), np.random.default_rng(settings.seed)
+        self._initialise(rows, targets, random)
         balanced = 0.5 / np.bincount(targets)[targets]
         dense = (self.filters, self.filter_bias, self.weights, self.bias)
         squares = [np.full_like(values, 1e-4) for values in dense]
@@ -103,6 +102,28 @@ class ConvNet:
         at_filters = np.einsum("tfwd,tf->wdf", inputs, at_peaks) * self._mask
         return (at_filters, at_peaks.sum(0), errors @ hidden, errors.sum()), touched, row_slopes
 
+    def _initialise(
+        self, rows: Sequence[np.ndarray], targets: np.ndarray, random: np.random.Generator
+    ) -> None:
+        """Max pooling learns from one window per text, and would memorise rare words at random.
+
+        So only rows that many texts use start at random. And the first dimension starts at how much
+        a row surely raises the log odds of class 1, by the lower end of a Wilson interval.
+        """
+        seen, positive = np.zeros((2, len(self.embeddings)))
+        for text, target in zip(rows, targets, strict=True):
+            # Indexing adds once per distinct row, so these count texts.
+            seen[text[: -self._reach]] += 1
+            positive[text[: -self._reach]] += target
+        common = np.flatnonzero(seen >= _COMMON_SHARE * len(rows))
+        self.embeddings[common] = random.normal(0, 0.02, (len(common), self.settings.dimensions))
+
+        z, prior = _STANDARD_ERRORS, targets.mean()
+        spread = z * np.sqrt(positive * (seen - positive) / np.maximum(seen, 1) + z**2 / 4)
+        surely = np.maximum((positive + z**2 / 2 - spread) / (seen + z**2), prior)
+        self.embeddings[:, 0] = np.log(surely / (1 - surely)) - np.log(prior / (1 - prior))
+        self.bias[:] = 0
+
     def _rows(self, texts: Sequence[str]) -> list[np.ndarray]:
         """Per text, the embedding rows of each word, followed by one window of padding."""
         bits, found, owners = self.settings.hash_bits, [], []
@@ -142,20 +163,3 @@ class ConvNet:
     def _chances(self, pooled: np.ndarray) -> np.ndarray:
         hidden = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
         return np.exp(-np.logaddexp(0, -(hidden @ self.weights + self.bias)))
-
-
-def _evidence(rows: Sequence[np.ndarray], targets: np.ndarray, size: int, z: float = 3) -> np.ndarray:
-    """How much each embedding row surely raises the log odds of class 1.
-
-    Max pooling learns from one window per text, and from a random start would memorise rare words.
-    So one dimension starts at this, the lower end of a Wilson interval, which is 0 for rare words.
-    """
-    seen, positive = np.zeros(size), np.zeros(size)
-    for text, target in zip(rows, targets, strict=True):
-        # Indexing adds once per distinct row, so these count texts.
-        seen[text] += 1
-        positive[text] += target
-    spread = z * np.sqrt(positive * (seen - positive) / np.maximum(seen, 1) + z**2 / 4)
-    prior = targets.mean()
-    surely = np.maximum((positive + z**2 / 2 - spread) / (seen + z**2), prior)
-    return np.log(surely / (1 - surely)) - np.log(prior / (1 - prior))
