@@ -16,8 +16,8 @@ from riskloom.sources.storage import cut_lineage
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
 _PLACED = (
-    "doc_id bigint, copy bigint, token_start bigint, n_tokens bigint, sequence_id bigint, "
-    "sequence_offset bigint, sequence_length bigint, sequence_tokens bigint"
+    "doc_id bigint, document_tokens bigint, copy bigint, token_start bigint, n_tokens bigint, "
+    "sequence_id bigint, sequence_offset bigint, sequence_length bigint, sequence_tokens bigint"
 )
 _COPIES_PER_ROW = 1024
 
@@ -46,8 +46,8 @@ def pack_sequences(
     more than its last sequence. The result does not depend on how the input is partitioned.
 
     A document whose count is null, 0 or negative has one row with 0 tokens and no sequence.
-    Repeated rows, also with null ids, are all packed and told apart by ``copy``. Pieces of equal
-    size are placed in order of their ids. Other columns are ignored.
+    Rows with one id, also a null one, are all packed; ``document_tokens`` and ``copy`` tell them
+    apart. Pieces of equal size are placed in order of their ids. Other columns are ignored.
     """
     costs = dict(sequence_costs() if costs is None else costs)
     if not costs or min(costs) < 1:
@@ -119,6 +119,7 @@ def _pack_shard(shard: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     return pa.table(
         {
             "doc_id": pieces["doc_id"],
+            "document_tokens": pieces["total"],
             "copy": expand_ranges(ordered["copy"].to_numpy(), copies),
             "token_start": pieces["token_start"],
             "n_tokens": pieces["n_tokens"],
