@@ -12,6 +12,9 @@ from riskloom.fields import FIELDS, NUMBER_FIELDS
 TYPED_FIELDS = {field: "double" if field in NUMBER_FIELDS else "string" for field in FIELDS}
 RAW_FIELDS = dict.fromkeys(FIELDS, "string")
 
+# By default a stream skips, without a word, files that are a week older than the newest it saw.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # Times carry no zone, so that a row's day and month do not depend on the session.
 SCHEMAS = {
     "applications": {
@@ -123,7 +126,7 @@ def stream_table(
 ) -> DataFrame:
     """Read Parquet files with a table's declared schema as they land in or below a folder."""
     reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(folder)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

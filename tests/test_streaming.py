@@ -1,6 +1,9 @@
 """Streams end where the batch operators do, whatever the batches, stops and repeats."""
 
+import os
 import random
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -40,17 +43,26 @@ def run_with_a_crash(job, inbox):
     job.run(inbox)
 
 
-def land(job, rows):
+def make_older(files, days):
+    then = time.time() - days * 24 * 3600
+    for file in files:
+        os.utime(file, (then, then))
+
+
+def land(job, rows, days_old=0):
     inbox = f"{job.output_dir}/inbox"
+    earlier = set(Path(inbox).glob("*"))
     table_of(job.spark, job.source_table, rows).coalesce(2).write.parquet(inbox, mode="append")
+    make_older(set(Path(inbox).glob("*")) - earlier, days_old)
     return inbox
 
 
 def assert_stream_gives(job, data_dir, expected):
+    """Half of the rows come late, in files that are a month older than those before them."""
     rows = [row.asDict() for row in load_table(job.spark, data_dir, job.source_table).collect()]
     random.Random(4).shuffle(rows)
     job.run(land(job, rows[::2]))
-    run_with_a_crash(job, land(job, rows[1::2]))
+    run_with_a_crash(job, land(job, rows[1::2], days_old=30))
     assert_same_result(job.result(), expected.select(job.result().columns).toArrow())
 
 
@@ -147,9 +159,10 @@ def test_csv_ingest(spark, tmp_path, monkeypatch):
     job, inbox = CsvIngest(spark, f"{tmp_path}/out"), tmp_path / "inbox"
     inbox.mkdir()
     files = list(enumerate(made_up.csv_texts()))
-    for wave, run in ((files[5:], CsvIngest.run), (files[:5], run_with_a_crash)):
+    for wave, days_old, run in ((files[5:], 0, CsvIngest.run), (files[:5], 30, run_with_a_crash)):
         for number, text in wave:
             (inbox / f"{number}.csv").write_bytes(text.encode())
+            make_older([inbox / f"{number}.csv"], days_old)
         run(job, str(inbox))
         facts = delivered_facts(read_deliveries(spark, str(inbox)))
         assert_same_result(job.result(), summarise_quality(facts, "delivery_id").toArrow())
