@@ -1,6 +1,5 @@
 """The learning algorithms and their settings."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import product
@@ -15,8 +14,9 @@ _FOREST_SETTINGS = {"seed": MODEL_SEED, "cacheNodeIds": True}
 
 GridPoint = tuple[float, float]
 
-# All settings of a single fit, as name and value pairs.
-Component = tuple[tuple[str, float], ...]
+# Well beyond the tuned forest's depths, so that the yardstick shows what deep trees would give.
+# MLlib cannot grow trees without a limit, and each further level can double the time and the model.
+BASELINE_FOREST_DEPTH = 10
 
 
 @dataclass(frozen=True)
@@ -43,25 +43,18 @@ class Family:
         return self.algorithm is GBTClassifier
 
     @property
-    def components(self) -> list[Component]:
-        """The distinct fits from which the models of all grid points can be put together."""
-        return sorted({component for point in self.grid for component in self.components_of(point)})
-
-    def components_of(self, point: GridPoint) -> list[Component]:
-        """The fits whose mean probability is that of a grid point's model.
-
-        The trees of a forest are independent, so a large forest is the mean of several of the
-        grid's smallest, each with its own seed. And without a penalty, the penalty's mix is moot.
-        """
-        settings = self._settings(point)
-        variants = [{}]
-        if "numTrees" in self.tuned:
-            size = math.gcd(*self.tuned["numTrees"])
-            seeds = range(settings["seed"], settings["seed"] + settings["numTrees"] // size)
-            variants = [{"numTrees": size, "seed": seed} for seed in seeds]
-        elif settings.get("regParam") == 0:
-            variants = [{"elasticNetParam": 0.0}]
-        return [tuple((settings | variant).items()) for variant in variants]
+    def draws_at_random(self) -> bool:
+        """Whether a fit depends on the order and the partitions of its rows."""
+        return "seed" in self.fixed
+
+    @property
+    def distinct_points(self) -> list[GridPoint]:
+        """The grid points that give different models."""
+        return sorted({self.same_as(point) for point in self.grid})
+
+    def same_as(self, point: GridPoint) -> GridPoint:
+        """The first grid point with the very same model: without a penalty, its mix is moot."""
+        return self.grid[0] if self._settings(point).get("regParam") == 0 else point
 
     def estimator(self, point: GridPoint | None = None) -> Estimator:
         """A new estimator for a grid point."""
@@ -96,7 +89,9 @@ BOOSTING = Family(
 FAMILIES = (LOGISTIC, FOREST, BOOSTING)
 
 
-def baseline_estimators(training_rows: int) -> dict[str, Estimator]:
+def baseline_estimators(
+    training_rows: int, forest_depth: int = BASELINE_FOREST_DEPTH
+) -> dict[str, Estimator]:
     """The untuned yardsticks, by name.
 
     MLlib penalises the mean loss; dividing by the rows turns that into the summed loss plus half
@@ -106,6 +101,8 @@ def baseline_estimators(training_rows: int) -> dict[str, Estimator]:
         "baseline_logistic": LogisticRegression(
             maxIter=300, regParam=1 / training_rows, standardization=False
         ),
-        "baseline_forest": RandomForestClassifier(numTrees=120, **_FOREST_SETTINGS),
+        "baseline_forest": RandomForestClassifier(
+            numTrees=120, maxDepth=forest_depth, **_FOREST_SETTINGS
+        ),
         "baseline_boosting": GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=MODEL_SEED),
     }

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.fields import INPUT_FIELDS
 from riskloom.functions.decisions import CONFUSION_COUNTS, confusion_figures, outcome_flags
 from riskloom.models.algorithms import LOGISTIC, Family
 from riskloom.models.fitting import (
@@ -13,8 +14,8 @@ from riskloom.models.fitting import (
     fit_prepared,
     fits_at_once,
     score,
-    stored_vectors,
     training_tasks,
+    vectors_of,
 )
 from riskloom.models.preparation import InputStatistics, one_hot_preparation, statistics_by_part
 from riskloom.operators.ranking import exact_auc
@@ -29,7 +30,7 @@ def backtest_by_quarter(labelled: DataFrame, key: str, family: Family = LOGISTIC
     """Fit on all rows submitted before each quarter and measure on the quarter's own rows.
 
     Fill values and categories too come only from the past. Quarters whose past lacks a class are
-    left out.
+    left out. The rows are shuffled and stored once, and every quarter filters them.
     """
     spark, quarter = labelled.sparkSession, F.col("quarter_start")
     dated = labelled.where(F.isnotnull("submitted_at")).withColumn(
@@ -41,22 +42,18 @@ def backtest_by_quarter(labelled: DataFrame, key: str, family: Family = LOGISTIC
             pasts[start] = so_far
         so_far = InputStatistics.combine([so_far, statistics])
 
-    tasks = {start: training_tasks(past.records, len(pasts)) for start, past in pasts.items()}
+    tasks = training_tasks(so_far.records, len(pasts)) if pasts else 1
+    rows = cut_lineage(arranged(dated.select(key, *INPUT_FIELDS, "target", quarter), key, tasks))
 
     def quarter_scores(start: date) -> DataFrame:
-        # Bounds on the stored column, unlike those on the quarter, let the scans skip files.
-        submitted = F.col("submitted_at")
-        begin, end = (F.add_months(F.lit(start), n).cast("timestamp_ntz") for n in (0, 3))
         preparation = one_hot_preparation(pasts[start])
-        past = arranged(dated.where(submitted < begin), key, tasks[start])
-        vectors = stored_vectors(preparation, past)
+        vectors = vectors_of(preparation, rows.where(quarter < start))
         model = fit_prepared(family.name, family.estimator(), preparation, vectors)
-        scored = score(model.pipeline, dated.where((submitted >= begin) & (submitted < end)))
+        scored = score(model.pipeline, rows.where(quarter == start))
         train_rows = F.lit(pasts[start].records).cast("bigint").alias("train_rows")
         return cut_lineage(scored.select("quarter_start", train_rows, "target", "probability"))
 
-    at_once = fits_at_once(spark, max(tasks.values(), default=1))
-    by_quarter = concurrently(spark, quarter_scores, reversed(pasts), at_once)
+    by_quarter = concurrently(spark, quarter_scores, reversed(pasts), fits_at_once(spark, tasks))
     scores = reduce(DataFrame.unionByName, by_quarter, small_table(spark, [], _SCORES))
     return (
         exact_auc(scores, ["quarter_start", "train_rows"], outcome_flags())

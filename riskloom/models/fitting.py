@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import prediction
-from riskloom.models.algorithms import Family, baseline_estimators
+from riskloom.models.algorithms import BASELINE_FOREST_DEPTH, Family, baseline_estimators
 from riskloom.models.preparation import (
     FEATURES,
     Preparation,
@@ -22,11 +22,11 @@ from riskloom.models.preparation import (
 from riskloom.operators.facts import facts_from_text
 from riskloom.operators.messages import without_redeliveries
 from riskloom.sources.storage import cut_lineage
-from riskloom.workers import concurrently
+from riskloom.workers import concurrently, spread
 
 # An optimiser runs hundreds of passes, so a task has to be worth its launch, yet fit in memory.
 MIN_ROWS_PER_TASK = 2_500
-MAX_ROWS_PER_TASK = 500_000
+MAX_ROWS_PER_TASK = 150_000
 
 # Declaring both classes spares MLlib a pass, and holds even if the rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -99,14 +99,19 @@ def arranged(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
+def vectors_of(preparation: Preparation, rows: DataFrame, *kept: str) -> DataFrame:
+    """The rows' ``features`` and ``label``."""
+    label = F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES)
+    return preparation.stages.transform(rows).select(FEATURES, label, *kept)
+
+
 def stored_vectors(preparation: Preparation, rows: DataFrame, *kept: str) -> DataFrame:
-    """The rows' ``features`` and ``label``, computed once into the shared folder.
+    """`vectors_of` the rows, computed once into the shared folder.
 
     MLlib caches its own form of them. Starting from a checkpoint keeps the query plan out of each
     of its hundreds of jobs, and makes a lost executor cheap to replace.
     """
-    label = F.col("target").cast("double").alias("label", metadata=_TWO_CLASSES)
-    return cut_lineage(preparation.stages.transform(rows).select(FEATURES, label, *kept))
+    return cut_lineage(vectors_of(preparation, rows, *kept))
 
 
 def fit_classifier(estimator: Estimator, vectors: DataFrame) -> Model:
@@ -130,13 +135,19 @@ def fit_model(family: Family, training: DataFrame, key: str) -> FittedModel:
     """Learn the one-hot preparation from the training rows and fit a family's usual model."""
     statistics = statistics_of(training)
     preparation = one_hot_preparation(statistics)
-    rows = arranged(training, key, training_tasks(statistics.records))
+    tasks = training_tasks(statistics.records)
+    rows = arranged(training, key, tasks) if family.draws_at_random else spread(training)
     vectors = stored_vectors(preparation, rows)
     return fit_prepared(family.name, family.estimator(), preparation, vectors)
 
 
-def fit_baselines(training: DataFrame, key: str) -> list[FittedModel]:
-    """Fit the three baselines side by side on one set of dummy inputs."""
+def fit_baselines(
+    training: DataFrame, key: str, forest_depth: int = BASELINE_FOREST_DEPTH
+) -> list[FittedModel]:
+    """Fit the three baselines side by side on one set of dummy inputs.
+
+    The rows are read for their counts, medians and vectors, so they should be stored ones.
+    """
     statistics = statistics_of(training)
     rows = arranged(training, key, training_tasks(statistics.records))
     preparation = dummy_preparation(training, statistics)
@@ -144,5 +155,5 @@ def fit_baselines(training: DataFrame, key: str) -> list[FittedModel]:
     return concurrently(
         training.sparkSession,
         lambda named: fit_prepared(*named, preparation, vectors),
-        baseline_estimators(statistics.records).items(),
+        baseline_estimators(statistics.records, forest_depth).items(),
     )

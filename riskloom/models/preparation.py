@@ -8,12 +8,19 @@ aggregations collect `InputStatistics` for all folds or periods at once, and the
 combination of them are built from those.
 """
 
+import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    SQLTransformer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -26,8 +33,8 @@ from riskloom.workers import together
 
 FEATURES = "features"
 
-# A model has an input for every category and must fit in the memory of one process.
-MAX_CATEGORY_COUNTS = 500_000
+# A model knows a category of this many bytes or more by its SHA-256 in hex, which is that long.
+DIGEST_BYTES = 64
 
 
 @dataclass
@@ -96,16 +103,21 @@ def statistics_by_part(labelled: DataFrame, part: Column) -> dict[Hashable, Inpu
         F.sum("target").alias("positives"),
         *map(summary, NUMBER_INPUTS),
     )
-    categories = category_counts(rows, ["part"]).where(F.isnotnull("category"))
-    by_part, by_category = together(
-        labelled.sparkSession, totals.collect, lambda: _collect_bounded(categories)
+    # Each category's text is fetched once, however many parts have it.
+    categories = (
+        category_counts(rows, ["part"])
+        .where(F.isnotnull("category"))
+        .groupBy("field", "category")
+        .agg(F.collect_list(F.struct("part", "records")).alias("counts"))
     )
+    by_part, by_category = together(labelled.sparkSession, totals.collect, categories.collect)
     statistics = {}
     for total in by_part:
         statistics[total.part] = InputStatistics(total.records, total.positives)
         statistics[total.part].numbers.update({name: [total[name]] for name in NUMBER_INPUTS})
     for entry in by_category:
-        statistics[entry.part].categories[entry.field][entry.category] = entry.records
+        for in_part, records in entry.counts:
+            statistics[in_part].categories[entry.field][entry.category] += records
     return dict(sorted(statistics.items()))
 
 
@@ -119,13 +131,18 @@ def one_hot_preparation(statistics: InputStatistics) -> Preparation:
 
     The last slot of each block is for missing and unseen categories.
     """
-    blocks, tokens = {}, []
-    for name in CATEGORY_FIELDS:
-        known = statistics.dictionary(name)
-        blocks[name] = [*known, None]
-        is_known = f"{name} IN ({', '.join(map(sql_literal, known)) or 'NULL'})"
-        tokens.append(f"if({is_known}, concat('{name}=', {name}), '{name}')")
-    return _build({name: statistics.mean(name) for name in NUMBER_INPUTS}, blocks, tokens)
+    known = {name: statistics.dictionary(name) for name in CATEGORY_FIELDS}
+    slots = [(name, category) for name, block in known.items() for category in (*block, None)]
+    # One vocabulary of all slots encodes the nine fields in a single step.
+    vocabulary = [f"{name}={at}" for name, block in known.items() for at in range(len(block) + 1)]
+    tokens = ", ".join(f"concat('{name}=', int({name}_index))" for name in known)
+    encoders = [
+        _indexer(known),
+        SQLTransformer(statement=f"SELECT *, array({tokens}) AS slot_names FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "slot_names", "one_hot"),
+    ]
+    keys = {f"{name}_key": _key_sql(name) for name in known}
+    return _build({name: statistics.mean(name) for name in NUMBER_INPUTS}, keys, encoders, slots)
 
 
 def dummy_preparation(training: DataFrame, statistics: InputStatistics) -> Preparation:
@@ -135,46 +152,62 @@ def dummy_preparation(training: DataFrame, statistics: InputStatistics) -> Prepa
     """
     medians = learn_medians(training, NUMBER_FIELDS)
     blocks = {name: statistics.dictionary(name) or [NO_MODE] for name in CATEGORY_FIELDS}
-    tokens = [
-        f"concat('{name}=', coalesce({name}, {sql_literal(mode)}))"
+    slots = [(name, category) for name, block in blocks.items() for category in block]
+    tokens = ", ".join(
+        f"concat('{name}=', coalesce({_key_sql(name)}, {sql_literal(_key(mode))}))"
         for name, (mode, *_) in blocks.items()
-    ]
-    return _build({name: median or 0.0 for name, median in medians.items()}, blocks, tokens)
+    )
+    vocabulary = [f"{name}={_key(category)}" for name, category in slots]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "slot_names", "one_hot")
+    fill_values = {name: median or 0.0 for name, median in medians.items()}
+    return _build(fill_values, {"slot_names": f"array({tokens})"}, [encoder], slots)
 
 
 def _build(
     fill_values: Mapping[str, float],
-    blocks: Mapping[str, Sequence[str | None]],
-    tokens: Sequence[str],
+    encoder_inputs: Mapping[str, str],
+    encoders: Sequence[Transformer],
+    category_slots: Sequence[tuple[str, str | None]],
 ) -> Preparation:
-    """Stages for the filled numbers followed by a slot for each category of each block.
+    """Stages for the filled numbers, followed by the ``one_hot`` slots that the encoders make.
 
-    ``tokens`` is SQL that names the slot to set in each block: ``<field>=<category>``, or just the
-    field for its spare slot. One vocabulary of all slots then encodes the nine fields in a single
-    step, where an indexer and an encoder per field would take eighteen.
+    The categories are data of the encoders, so no statement grows with them.
     """
     numbers = {
         f"{name}_filled": f"coalesce({number_input_sql(name)}, {sql_literal(fill_value)})"
         for name, fill_value in fill_values.items()
     }
-    added = {**numbers, "slot_names": f"array({', '.join(tokens)})"}
-    selected = ", ".join(f"{sql} AS {name}" for name, sql in added.items())
-    one_hot = [(name, category) for name, block in blocks.items() for category in block]
-    vocabulary = [name if category is None else f"{name}={category}" for name, category in one_hot]
+    selected = ", ".join(f"{sql} AS {name}" for name, sql in {**numbers, **encoder_inputs}.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
-        CountVectorizerModel.from_vocabulary(vocabulary, "slot_names", "one_hot"),
+        *encoders,
         VectorAssembler(inputCols=[*numbers, "one_hot"], outputCol=FEATURES),
     ]
-    slots = [*((name, None) for name in fill_values), *one_hot]
+    slots = [*((name, None) for name in fill_values), *category_slots]
     return Preparation(PipelineModel(stages), slots, fill_values)
 
 
-def _collect_bounded(counts: DataFrame) -> list[Row]:
-    rows = counts.limit(MAX_CATEGORY_COUNTS + 1).collect()
-    if len(rows) > MAX_CATEGORY_COUNTS:
-        raise ValueError(
-            "The category fields have too many distinct values to give each a model input. "
-            "Clear the rare ones first with riskloom.operators.categories.blank_rare_categories."
-        )
-    return rows
+def _indexer(known: Mapping[str, Sequence[str]]) -> StringIndexerModel:
+    """Gives each field's key its index, and a missing or unseen one the index after the last.
+
+    PySpark's own constructor would pad every field's labels with nulls to the longest list.
+    """
+    gateway = SparkContext.getOrCreate()._gateway
+    text = gateway.jvm.java.lang.String
+    labels = gateway.new_array(text, len(known), 0)
+    for number, categories in enumerate(known.values()):
+        labels[number] = keys = gateway.new_array(text, len(categories))
+        keys[:] = [_key(category) for category in categories]
+    indexer = StringIndexerModel(gateway.jvm.org.apache.spark.ml.feature.StringIndexerModel(labels))
+    indexer.setInputCols([f"{name}_key" for name in known]).setHandleInvalid("keep")
+    return indexer.setOutputCols([f"{name}_index" for name in known])
+
+
+def _key(category: str) -> str:
+    encoded = category.encode()
+    return category if len(encoded) < DIGEST_BYTES else hashlib.sha256(encoded).hexdigest()
+
+
+def _key_sql(name: str) -> str:
+    text = f"make_valid_utf8({name})"
+    return f"if(octet_length({text}) < {DIGEST_BYTES}, {text}, sha2({text}, 256))"

@@ -1,5 +1,7 @@
 """Fitted models: their inputs, their optimality, their held-out accuracy and their round trips."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.fields import CATEGORY_FIELDS, INPUT_FIELDS, NUMBER_FIELDS, TRAIN
 from riskloom.functions.features import DERIVED_FEATURES, NUMBER_INPUTS
-from riskloom.models import per_group, preparation
+from riskloom.models import per_group
 from riskloom.models.algorithms import FOREST, LOGISTIC, baseline_estimators
 from riskloom.models.fitting import fit_model, load_model, score, stored_vectors
 from riskloom.models.preparation import dummy_preparation, one_hot_preparation, statistics_of
@@ -68,10 +70,23 @@ def test_baseline_inputs_are_filled_and_aligned_to_the_training_rows(spark):
     assert vectors_of(prepared.stages, new)[:, slots].tolist() == [[2.5, 0, 1], [7, 0, 0]]
 
 
-def test_too_many_categories_are_an_error_not_a_silent_cut(spark, odd_tables, monkeypatch):
-    monkeypatch.setattr(preparation, "MAX_CATEGORY_COUNTS", 20)
-    with pytest.raises(ValueError, match="too many distinct values"):
-        training.logistic_scores(spark, odd_tables)
+def test_a_model_of_many_long_notes_fits_saves_loads_and_scores(spark, tmp_path):
+    def statements(prepared):
+        return [stage.getStatement() for stage in prepared.stages.stages if stage.hasParam("statement")]
+
+    notes = [
+        {APPLICATION_KEY: number, "a6": f"{'ä note ' * 140}{number}", "a16": "-+"[number % 2]}
+        for number in range(20_000)
+    ]
+    facts = facts_of(spark, notes)
+    model = fit_model(replace(LOGISTIC, usual=(0.1, 0.0)), facts, APPLICATION_KEY)
+    assert sum(name == "a6" for name, _ in model.preparation.slots) == len(notes) + 1
+    few = one_hot_preparation(statistics_of(facts_of(spark, notes[:2])))
+    assert statements(model.preparation) == statements(few)
+
+    scored = score(load_model(model.save(str(tmp_path))), facts)
+    assert scored.where("prediction = target").count() == len(notes)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*")) < 150 * len(notes)
 
 
 def test_nothing_can_be_fitted_without_labelled_rows(spark, empty_tables):
