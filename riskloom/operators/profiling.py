@@ -19,6 +19,9 @@ RANGE_SHARES = {"low": 0.025, "median": 0.5, "high": 0.975}
 # A sketched percentile is off by at most the number of values divided by this.
 SKETCH_ACCURACY = 4000
 
+# A label's sketches are merged in one task, so beyond this many splits a task reads several.
+MAX_SKETCH_TASKS = 20_000
+
 
 def profile_fields(facts: DataFrame) -> DataFrame:
     """Gaps, distinct values, range and the mean, exact median or mode of each input field."""
@@ -65,9 +68,8 @@ def sketch_ranges(facts: DataFrame) -> DataFrame:
             F.percentile_approx(field, shares, SKETCH_ACCURACY).alias("estimates"),
         )
 
-    # A label's sketches are merged in one task, so there is one per core instead of one per split.
-    per_core = facts.coalesce(facts.sparkSession.sparkContext.defaultParallelism)
-    sketches = per_core.groupBy("target").agg(*(sketch(name).alias(name) for name in NUMBER_FIELDS))
+    by_label = facts.coalesce(MAX_SKETCH_TASKS).groupBy("target")
+    sketches = by_label.agg(*(sketch(name).alias(name) for name in NUMBER_FIELDS))
     estimates = (F.col("sketch.estimates")[at].alias(name) for at, name in enumerate(RANGE_SHARES))
     return (
         sketches.select("target", field_values(NUMBER_FIELDS, "sketch"))

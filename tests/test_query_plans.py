@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskloom.operators.profiling import MAX_SKETCH_TASKS
 from riskloom.plans.catalog import JOBS
 
 
@@ -72,3 +73,12 @@ def test_windows_run_inside_a_slice_or_over_one_row_per_slice(plan_of, name):
 )
 def test_pairs_sweeps_and_copies_need_no_join(plan_of, name):
     assert not re.search("Join|Cartesian", plan_of(name))
+
+
+def test_loads_are_really_copied(plan_of):
+    assert len(re.findall(r"Arguments: explode", plan_of("replicated_load_totals"))) == 5
+
+
+def test_sketches_are_not_held_to_the_cores_that_the_cluster_starts_with(plan_of):
+    limits = re.findall(r"Coalesce\n.*\nArguments: (\d+)", plan_of("approx_numeric_percentiles"))
+    assert limits == [str(MAX_SKETCH_TASKS)]

@@ -75,7 +75,10 @@ def test_load_totals_are_those_of_really_copied_rows(spark, odd_tables):
     assert rows_of(scaled) == [pytest.approx(row) for row in rows_of(copied)]
 
 
-def test_an_experiment_times_every_load_and_feeds_the_scaling_reports(spark, odd_tables, tmp_path):
+def test_an_experiment_times_the_same_loads_on_a_large_cluster_and_feeds_the_reports(
+    spark, odd_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)
     records = load_facts(spark, odd_tables).count()
     timings = jobs.scaling_experiment(spark, odd_tables, str(tmp_path))
     loads = [("strong", level, 200 * records) for level in (2, 4, 8, 16)]
