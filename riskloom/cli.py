@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.models.algorithms import BASELINE_FOREST_DEPTH
 from riskloom.models.fitting import score_messages
 from riskloom.models.scorecard import Scorecard
 from riskloom.operators.facts import Run
@@ -65,6 +66,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.fallback,
         timings=timings,
         min_category_records=options.min_category_records,
+        concurrent_fits=options.concurrent_fits,
+        baseline_forest_depth=options.baseline_forest_depth,
     )
 
 
@@ -98,7 +101,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         scorecard = Scorecard(load_table(spark, options.data, "model_terms"))
         job = Decisions(spark, options.output, scorecard)
     elif STREAMS[options.name] is DailyQuality:
-        job = DailyQuality(spark, options.output, options.redelivered_within)
+        job = DailyQuality(
+            spark, options.output, options.redelivered_within, options.state_partitions
+        )
     else:
         job = STREAMS[options.name](spark, options.output)
     job.run(options.inbox, options.every)
@@ -130,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
             required=not source,
             help=f"CSV file or folder (default: ${SOURCE_VARIABLE})",
         )
-        reads_csv.add_argument("--fallback", help="copies to read where the source has none")
+        reads_csv.add_argument("--fallback", help="copies to read where the source fails")
     for reads_tables in (build, score, job):
         reads_tables.add_argument("--data", required=True, help="folder of the input tables")
 
@@ -141,6 +146,13 @@ def _parser() -> argparse.ArgumentParser:
         default=1,
         help="training rows that a category needs to get a model input of its own (default: 1)",
     )
+    run.add_argument("--concurrent-fits", type=int, help="fits of the grid search that run at once")
+    run.add_argument(
+        "--baseline-forest-depth",
+        type=int,
+        default=BASELINE_FOREST_DEPTH,
+        help="levels of the baseline forest's trees, up to 30 (default: %(default)s)",
+    )
     score.add_argument("--model", required=True, help="folder of a saved model")
     job.add_argument("name", choices=JOBS, metavar="name", help="see the list command")
     stream.add_argument("name", choices=STREAMS)
@@ -151,4 +163,7 @@ def _parser() -> argparse.ArgumentParser:
         "--redelivered-within",
         help="time such as '30 days' after which the daily_quality stream may forget a message id",
     )
+    stream.add_argument(
+        "--state-partitions", type=int, help="parts of the daily_quality stream's message ids"
+    )
     return parser

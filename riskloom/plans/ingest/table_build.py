@@ -1,6 +1,6 @@
 """Building the fact and feature tables so that a stopped run can simply be started again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,8 +30,8 @@ class TableBuild:
         self._journal = Journal(spark, f"{output_dir}/journal")
 
     def run(self, applications: DataFrame) -> None:
-        """Finish the previous run if it stopped after the facts; otherwise replace both tables."""
-        if self.complete_tables() != [FACTS]:
+        """Finish a run that stopped after the facts of these very rows; else replace both tables."""
+        if self.complete_tables() != [FACTS] or not self._facts_are_of(applications):
             self.write_facts(applications)
         self.write_features()
 
@@ -76,7 +76,17 @@ class TableBuild:
             )
         )
 
+    def _facts_are_of(self, applications: DataFrame) -> bool:
+        facts = facts_from_typed(applications)
+        return _fingerprint(facts) == _fingerprint(self.read(FACTS).select(facts.columns))
+
     def _write(self, table: str, rows: DataFrame, still_valid: dict[str, dict]) -> None:
         self._journal.append(still_valid)
         stored = write_by_target(rows, self.path(table))
         self._journal.append({**still_valid, table: stored.schema.jsonValue()})
+
+
+def _fingerprint(rows: DataFrame) -> Row:
+    """The same for the same rows in any order. A hash skips nulls, so they are marked."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()

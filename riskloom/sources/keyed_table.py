@@ -10,7 +10,14 @@ from pyspark.sql.types import StructType
 from riskloom.operators.joins import fits_broadcast
 from riskloom.operators.messages import latest_per_key
 from riskloom.sources.sinks import read_table, write_by_target
-from riskloom.sources.storage import Journal, cut_lineage, glob_escape
+from riskloom.sources.storage import (
+    Journal,
+    children,
+    cut_lineage,
+    glob_escape,
+    note_made_here,
+    retire,
+)
 
 # A data file is known by the end of its path: write=<id>/target_bucket=<target>/<name>.
 FILE = "_file"
@@ -27,6 +34,10 @@ class KeyedTable:
     files in a journal. Until that single step readers see the table as it was, so a merge that is
     interrupted or repeated does no harm. There must be one writer at a time.
 
+    After each merge, all other files leave the folder ``data``, so that any Parquet reader finds
+    just the current rows there. Those of this run are deleted, and those of earlier runs are kept
+    in ``retired``. A DataFrame that was read before a merge must be read again after it.
+
     Large writes are in key order. Changes mostly concern recent keys, and so touch few files.
     """
 
@@ -34,6 +45,7 @@ class KeyedTable:
         """Of two rows with the same ``key``, the one that is later by ``order`` wins."""
         self._spark = spark
         self._data = f"{path}/data"
+        self._shelf = f"{path}/retired"
         self._journal = Journal(spark, f"{path}/versions")
         self._key = key
         self._order = order
@@ -88,6 +100,8 @@ class KeyedTable:
         by_file = matches.groupBy(FILE).agg(F.count("*"), F.bool_or("replaced")).collect()
         stale_files = {file for file, _, is_stale in by_file if is_stale}
         if not stale_files and sum(matched for _, matched, _ in by_file) == offered:
+            # The batch may be here again because its merge was stopped just after the commit.
+            self._retire_all_but(files)
             return
 
         outdated = matches.where("NOT replaced").select(key)
@@ -110,10 +124,6 @@ class KeyedTable:
             combined = self.read(small).drop(FILE).repartitionByRange(self._key)
             self._commit(combined, kept_files=[file for file in files if file not in small])
 
-    def superseded_files(self) -> list[str]:
-        """Files that the table no longer uses, for a retention job to remove between merges."""
-        return self._paths(_file_names(self._listing([self._data])) - set(self.files()))
-
     def _paths(self, files: Collection[str]) -> list[str]:
         return [f"{self._data}/{file}" for file in sorted(files)]
 
@@ -122,9 +132,20 @@ class KeyedTable:
         return self._spark.read.load(literal, "binaryFile", recursiveFileLookup=True)
 
     def _commit(self, rows: DataFrame, kept_files: list[str]) -> None:
-        written = write_by_target(rows, f"{self._data}/write=w{uuid.uuid4().hex}")
+        folder = f"{self._data}/write=w{uuid.uuid4().hex}"
+        note_made_here(folder)
+        written = write_by_target(rows, folder)
         files = sorted([*kept_files, *_file_names(written)])
         self._journal.append({"schema": written.schema.jsonValue(), "files": files})
+        self._retire_all_but(files)
+
+    def _retire_all_but(self, files: list[str]) -> None:
+        """This goes by what is on disk, and so also clears up after a merge that was stopped."""
+        writes = {name for name in children(self._spark, self._data) if name.startswith("write=")}
+        in_use = {file.partition("/")[0] for file in files}
+        superseded = _file_names(self._listing(self._paths(in_use))) - set(files)
+        for location in self._paths((writes - in_use) | superseded):
+            retire(self._spark, location, self._shelf)
 
 
 def _file_names(frame: DataFrame) -> set[str]:

@@ -1,10 +1,12 @@
 """Writers for tables and reports. Each replaces what an earlier run left at its path."""
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.sources.storage import cut_lineage, glob_escape
+from riskloom.sources.storage import cut_lineage, exists, glob_escape, move, note_made_here, retire
 
 # Partitioning by a copy keeps ``target`` itself inside the files.
 TARGET_BUCKET = "target_bucket"
@@ -29,6 +31,22 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_table(rows.sparkSession, rows.schema, path)
 
 
+def swap_table(rows: DataFrame, path: str) -> None:
+    """Replace a Parquet table that others are reading.
+
+    The old one stays until the new one is whole, and is then exchanged for it by two renames.
+    """
+    spark, versions = rows.sparkSession, f"{path}_versions"
+    new, old = (f"{versions}/{uuid.uuid4().hex}" for _ in range(2))
+    note_made_here(new)
+    write_table(rows, new)
+    if replaces := exists(spark, path):
+        move(spark, path, old)
+    move(spark, new, path)
+    if replaces:
+        retire(spark, old, versions)
+
+
 def read_table(spark: SparkSession, schema: StructType | str, *paths: str, **options) -> DataFrame:
     """Read Parquet that `write_table` wrote. As there, a path is never taken for a pattern."""
     return spark.read.schema(schema).options(**options).parquet(*map(glob_escape, paths))

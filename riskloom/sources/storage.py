@@ -4,13 +4,15 @@ import json
 import re
 import tempfile
 import uuid
-from bisect import bisect_left
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The files and folders that this run has made and may therefore delete again.
+_made_here: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
@@ -46,6 +48,51 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that has few of them; none if there is no such folder."""
+    file_system, path = _resolve(spark, folder)
+    listed = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(status.getPath().getName() for status in listed)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan, empty ones included, without fetching them to Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def note_made_here(location: str) -> None:
+    """Record that this run has just made a file or folder where there was none."""
+    _made_here.add(location)
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Rename a file or folder to a destination that does not exist."""
+    (file_system, path), (_, new_path) = _resolve(spark, location), _resolve(spark, destination)
+    file_system.mkdirs(new_path.getParent())
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise OSError(f"{location} could not be moved to {destination}.")
+    if location in _made_here:
+        _made_here.remove(location)
+        _made_here.add(destination)
+
+
+def retire(spark: SparkSession, location: str, shelf: str) -> None:
+    """Take a file or folder that is no longer current away from its place.
+
+    It is deleted only if this run made it. Anything else is kept, in the folder ``shelf``.
+    """
+    parts = location.split("/")
+    if any("/".join(parts[: depth + 1]) in _made_here for depth in range(len(parts))):
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)
+        _made_here.discard(location)
+    else:
+        move(spark, location, f"{shelf}/{uuid.uuid4().hex}-{parts[-1]}")
+
+
 def uri_path(spark: SparkSession, location: str) -> str:
     """The absolute, percent-encoded path of a location, without scheme and host."""
     file_system, path = _resolve(spark, location)
@@ -60,41 +107,38 @@ def glob_escape(path: str) -> str:
 class Journal:
     """Numbered JSON entries in a folder, with which a job records the work that it has completed.
 
-    An entry appears whole or not at all, and is never changed or removed.
+    An entry appears whole or not at all, and is never changed. Only the newest counts, so a run
+    keeps just its last two, the older one for a reader that is about to open it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._file_system, self._folder = _resolve(spark, folder)
+        self._spark, self._folder = spark, folder
 
     def latest(self) -> dict | None:
         """The newest entry, or None if there is none."""
-        if not (count := self._count()):
+        if not (number := self._last_number()):
             return None
-        with closing(self._file_system.open(self._entry(count))) as stream:
+        file_system, path = _resolve(self._spark, self._entry(number))
+        with closing(file_system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
     def append(self, entry: dict) -> None:
-        """Add an entry after the newest."""
-        path = self._entry(self._count() + 1)
-        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
-        with closing(self._file_system.create(draft)) as stream:
+        """Add an entry after the newest. It is an error if another job does so at the same time."""
+        number, draft = self._last_number() + 1, f"{self._folder}/{uuid.uuid4().hex}.draft"
+        file_system, path = _resolve(self._spark, draft)
+        with closing(file_system.create(path)) as stream:
             stream.write(json.dumps(entry).encode())
-        if self._file_system.exists(path) or not self._file_system.rename(draft, path):
-            raise FileExistsError(f"Another job wrote {path.toString()} first.")
-
-    def _count(self) -> int:
-        """Numbers have no gaps, so a few probes find the last of a long-lived stream's entries."""
-
-        def is_free(number: int) -> bool:
-            return not self._file_system.exists(self._entry(number))
+        note_made_here(draft)
+        move(self._spark, draft, self._entry(number))
+        if (outdated := self._entry(number - 2)) in _made_here:
+            retire(self._spark, outdated, self._folder)
 
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+    def _last_number(self) -> int:
+        names = (name for name in children(self._spark, self._folder) if name.endswith(".json"))
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
 
-    def _entry(self, number: int):
-        return self._folder.suffix(f"/{number:010d}.json")
+    def _entry(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
 
 
 def _resolve(spark: SparkSession, location: str):

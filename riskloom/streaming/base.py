@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.session import temporary_settings
-from riskloom.sources.sinks import read_table, write_table
+from riskloom.sources.sinks import read_table, swap_table
 from riskloom.sources.storage import exists
 from riskloom.sources.tables import schema_of, small_table, stream_table
 
@@ -87,22 +87,19 @@ class RunningReport(StreamJob):
 
     output_mode = "complete"
 
-    def settings(self) -> dict[str, str]:
-        """At most one state partition per core, as each is checkpointed in every batch.
+    # Spark fixes this for the life of the stream, and checkpoints every partition in every batch.
+    # A state of the report's size needs few. With None, the session's shuffle partitions hold.
+    state_partitions: int | None = 8
 
-        The number is fixed for the life of the stream, so a cluster that can grow keeps its own.
-        """
-        if self.spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
-            return {}
-        cores = self.spark.sparkContext.defaultParallelism
-        return {_PARTITIONS: str(min(cores, int(self.spark.conf.get(_PARTITIONS))))}
+    def settings(self) -> dict[str, str]:
+        return {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
 
     def finish(self, aggregate: DataFrame) -> DataFrame:
         """Turn the state of the aggregate into the report."""
         return aggregate
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_table(self.finish(batch), f"{self.output_dir}/report")
+        swap_table(self.finish(batch), f"{self.output_dir}/report")
 
     def result(self) -> DataFrame:
         return self.stored("report", self.finish(self.empty_batch()).schema)

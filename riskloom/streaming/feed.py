@@ -19,7 +19,7 @@ from riskloom.operators.quality import (
     summarise_segments,
 )
 from riskloom.sources.keyed_table import FILE, KeyedTable
-from riskloom.sources.sinks import read_table, write_table
+from riskloom.sources.sinks import read_table, swap_table, write_table
 from riskloom.sources.storage import Journal
 from riskloom.sources.tables import small_table
 from riskloom.streaming.base import RunningReport, StreamJob
@@ -78,7 +78,7 @@ class SegmentReport(LatestMessages):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)
         report = combine_subtotals(self._refresh_subtotals(batch.sparkSession))
-        write_table(report, f"{self.output_dir}/report")
+        swap_table(report, f"{self.output_dir}/report")
 
     def _refresh_subtotals(self, spark: SparkSession) -> DataFrame:
         table, journal = self.table(spark), Journal(spark, f"{self.output_dir}/subtotals/versions")
@@ -109,12 +109,22 @@ class DailyQuality(RunningReport):
     on the executors' disks instead of their heaps, and checkpoints only the changes. Where senders
     stop retrying after a known time, ``redelivered_within`` bounds the state to the ids of that
     time. Whether it is given must stay the same for the life of the stream.
+
+    The ids are spread over ``state_partitions``, by default the session's shuffle partitions. The
+    first run fixes the number, so choose it for the ids to come, not for the cluster of the day.
     """
 
     source_table = "application_feed"
 
-    def __init__(self, spark: SparkSession, output_dir: str, redelivered_within: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        redelivered_within: str | None = None,
+        state_partitions: int | None = None,
+    ):
         super().__init__(spark, output_dir)
+        self.state_partitions = state_partitions
         self._redelivered_within = redelivered_within
 
     def settings(self) -> dict[str, str]:

@@ -32,7 +32,7 @@ def table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, joins.BROADCAST_LIMIT_BYTES])
-def test_the_latest_version_wins_in_any_order(spark, table, monkeypatch, broadcast_limit):
+def test_the_latest_version_wins_in_any_order(spark, table, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     draw = random.Random(2)
     changes = [
@@ -43,10 +43,11 @@ def test_the_latest_version_wins_in_any_order(spark, table, monkeypatch, broadca
     draw.shuffle(changes)
     for batch in ([], changes[:70], [], changes[50:], changes[:10]):
         table.merge(versions(spark, batch))
-    assert rows_of(table.read().select("id", "version", "target_bucket")) == expected
+    for stored in (table.read(), spark.read.parquet(f"{tmp_path}/data")):
+        assert rows_of(stored.select("id", "version", "target_bucket")) == expected
 
 
-def test_a_merge_rewrites_only_the_files_that_it_must(spark, table):
+def test_a_merge_rewrites_only_the_files_that_it_must(spark, table, tmp_path):
     table.replace(versions(spark, [(1, 1, 0), (2, 1, 0), (3, 1, 1), (4, None, None)]).coalesce(1))
     rejected, approved, undecided = table.files()
     changes = versions(spark, [(4, 0, 1), (1, 0, 1)])
@@ -54,7 +55,8 @@ def test_a_merge_rewrites_only_the_files_that_it_must(spark, table):
 
     merged = table.files()
     assert {rejected, approved} < set(merged)
-    assert [path.endswith(undecided) for path in table.superseded_files()] == [True]
+    assert undecided not in merged
+    assert sorted(tmp_path.rglob("*.parquet")) == [tmp_path / "data" / file for file in merged]
     assert "target_bucket=1/" in table.read().where("id = 4").first()[FILE]
     table.merge(changes)
     assert table.files() == merged
@@ -78,6 +80,31 @@ def test_an_interrupted_merge_leaves_the_table_as_it_was(spark, table, monkeypat
     assert rows_of(table.read().select("id", "version")) == [(1, 2), (2, 1)]
 
 
+def test_the_next_run_clears_up_after_a_stop_and_deletes_nothing_of_the_last(
+    spark, table, tmp_path, monkeypatch
+):
+    table.replace(versions(spark, [(1, 1, 0), (2, 1, None)]))
+    changes = versions(spark, [(1, 2, 1)])
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_retire_all_but", lambda *_: None)
+        table.merge(changes)
+    assert spark.read.parquet(f"{tmp_path}/data").count() == 3
+
+    monkeypatch.setattr("riskloom.sources.storage._made_here", set())
+    table.merge(changes)
+    on_disk = spark.read.parquet(f"{tmp_path}/data").select(changes.columns)
+    assert rows_of(on_disk) == [(1, 2, 1), (2, 1, None)]
+    kept = spark.read.parquet(f"{tmp_path}/retired", recursiveFileLookup=True)
+    assert rows_of(kept) == [(1, 1, 0)]
+
+
+def test_a_restart_on_changed_input_builds_the_facts_anew(spark, tmp_path):
+    build = TableBuild(spark, str(tmp_path))
+    build.write_facts(table_of(spark, "applications", [{"application_id": 1, "a4": "u"}]))
+    build.run(table_of(spark, "applications", [{"application_id": 1, "a5": "u"}]))
+    assert rows_of(build.read(FEATURES).select("a4", "a5")) == [(None, "u")]
+
+
 @pytest.mark.parametrize("stopped_in", [FACTS, FEATURES])
 def test_a_restart_ends_like_an_uninterrupted_build(spark, tmp_path, monkeypatch, stopped_in):
     applications = table_of(spark, "applications", made_up.applications(60, odd_share=0.2))
@@ -127,6 +154,7 @@ def test_a_journal_of_any_length_gives_its_newest_entry(spark, tmp_path):
     for number in range(20):
         journal.append({"number": number})
         assert journal.latest() == {"number": number}
+    assert len(list(tmp_path.rglob("*.json"))) == 2
 
 
 def test_a_task_that_fails_once_loses_and_doubles_nothing(spark, table, tmp_path):

@@ -146,6 +146,17 @@ def test_auc_monitor(spark, odd_tables, tmp_path):
     assert_stream_gives(AucMonitor(spark, str(tmp_path)), odd_tables, expected)
 
 
+def test_a_batch_that_fails_leaves_the_last_report_in_place(spark, tmp_path, monkeypatch):
+    job = DailyQuality(spark, str(tmp_path), state_partitions=11)
+    job.run(land(job, [made_up.message(1, 1, day=1)]))
+    report = rows_of(job.result())
+    monkeypatch.setattr(job, "finish", lambda rows: rows.where("raise_error('broken') IS NULL"))
+    with pytest.raises(StreamingQueryException, match="broken"):
+        job.run(land(job, [made_up.message(2, 2, day=2)]))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == report != []
+    assert (tmp_path / "checkpoint/state/0/10").is_dir()
+
+
 @pytest.mark.parametrize("kind", [CsvIngest, FeatureUpsert, SegmentReport, AucMonitor])
 def test_a_stream_that_has_received_nothing_has_an_empty_result(spark, tmp_path, kind):
     job = kind(spark, f"{tmp_path}/out")
