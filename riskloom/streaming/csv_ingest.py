@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.delivery_checks import delivered_facts, malformed_lines, refused_deliveries
-from riskloom.operators.delivery_lines import store_pieces, unpack_pieces
+from riskloom.operators.delivery_lines import (
+    Deliveries,
+    store_lines,
+    unpack_texts,
+    with_large_files,
+)
 from riskloom.operators.facts import Run, with_lineage
 from riskloom.operators.quality import summarise_quality
 from riskloom.sources.deliveries import many_files_settings, stream_pieces
@@ -30,7 +35,16 @@ class CsvIngest(StreamJob):
         return stream_pieces(self.spark, inbox)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = unpack_pieces(store_pieces(batch))
+        # What a lost executor had cached is simply read again from the files.
+        pieces = batch.persist()
+        try:
+            lines = store_lines(pieces.where("block IS NOT NULL"))
+            small = unpack_texts(pieces.where("block IS NULL"))
+            self._append(with_large_files(small, lines), batch_id)
+        finally:
+            pieces.unpersist()
+
+    def _append(self, deliveries: Deliveries, batch_id: int) -> None:
         facts = with_lineage(delivered_facts(deliveries), Run(self._run_id))
         malformed, refused = malformed_lines(deliveries), refused_deliveries(deliveries)
 
@@ -38,7 +52,7 @@ class CsvIngest(StreamJob):
             append_batch(rows, f"{self.output_dir}/{table}", batch_id, *partition_by)
 
         together(
-            batch.sparkSession,
+            facts.sparkSession,
             lambda: append(with_target_bucket(facts), "facts", TARGET_BUCKET),
             lambda: append(malformed, "malformed_lines"),
             lambda: append(refused, "refused_deliveries"),
