@@ -30,7 +30,7 @@ class TableBuild:
         self._journal = Journal(spark, f"{output_dir}/journal")
 
     def run(self, applications: DataFrame) -> None:
-        """Finish a run that stopped after the facts of these very rows; else replace both tables."""
+        """Finish a run that stopped after the facts of these very rows, or replace both tables."""
         if self.complete_tables() != [FACTS] or not self._facts_are_of(applications):
             self.write_facts(applications)
         self.write_features()

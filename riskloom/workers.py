@@ -12,14 +12,15 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, cores_per_split: int = 2) -> DataFrame:
     """Share out a scan that has too few splits for the costly row-by-row work that follows.
 
-    An input with a split for at least every other core is left as it is, so large tables are
+    An input with a split for every ``cores_per_split`` cores is left as it is, so large tables are
     never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    is_enough = cores_per_split * scan.rdd.getNumPartitions() >= cores
+    return scan if is_enough else scan.repartition(cores)
 
 
 def concurrently(

@@ -72,7 +72,8 @@ def test_baseline_inputs_are_filled_and_aligned_to_the_training_rows(spark):
 
 def test_a_model_of_many_long_notes_fits_saves_loads_and_scores(spark, tmp_path):
     def statements(prepared):
-        return [stage.getStatement() for stage in prepared.stages.stages if stage.hasParam("statement")]
+        stages = prepared.stages.stages
+        return [stage.getStatement() for stage in stages if stage.hasParam("statement")]
 
     notes = [
         {APPLICATION_KEY: number, "a6": f"{'ä note ' * 140}{number}", "a16": "-+"[number % 2]}

@@ -50,11 +50,12 @@ def assert_rows(frame, *expected):
 
 def scores(holdout, *cases):
     names = ("run_id", "model", "holdout", "probability", "target")
-    return [dict(zip(names, ("run", "random_forest", holdout, *case), strict=True)) for case in cases]
+    return [dict(zip(names, ("run", "model", holdout, *case), strict=True)) for case in cases]
 
 
 def timings(*rows):
-    names = ("timing_id", "sweep_id", "scaling_type", "resource_level", "rows_processed", "elapsed_seconds")
+    load = ("scaling_type", "resource_level", "rows_processed", "elapsed_seconds")
+    names = ("timing_id", "sweep_id", *load)
     return [dict(zip(names, (number, 1, *row), strict=True)) for number, row in enumerate(rows)]
 
 
@@ -106,13 +107,16 @@ def test_rejection_reasons(result):
 
 def test_saved_ensemble_scoring(result):
     tree = [
-        {"node_no": 1, "feature": "a2", "threshold": 30.0, "missing_left": False, "node_value": 0.5},
+        {"node_no": 1, "feature": "a2", "threshold": 30.0, "missing_left": False},
         {"node_no": 2, "node_value": 0.1},
-        {"node_no": 3, "feature": "a9", "left_categories": ["t"], "missing_left": True, "node_value": 0.7},
+        {"node_no": 3, "feature": "a9", "left_categories": ["t"], "missing_left": True}
+        | {"node_value": 0.7},
         {"node_no": 6, "node_value": 0.9},
     ]
-    trees = [node | {"tree_no": 1} for node in tree] + [{"tree_no": 2, "node_no": 1, "node_value": 0.3}]
-    nodes = [node | {"model": model} for model in ("random_forest", "gbt_classifier") for node in trees]
+    trees = [node | {"tree_no": 1} for node in tree]
+    trees += [{"tree_no": 2, "node_no": 1, "node_value": 0.3}]
+    models = ("random_forest", "gbt_classifier")
+    nodes = [node | {"model": model} for model in models for node in trees]
     fields = [{"a2": 30.0}, {"a2": nan}, {"a2": 31.0, "a9": "T"}]
     applications = [{"application_id": number} | row for number, row in enumerate(fields)]
     assert_rows(
