@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import join_lookup
+from riskloom.workers import spread
 
 
 def whole_text() -> Column:
@@ -56,6 +57,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Work on text is so costly that a small input is worth sharing out if any core would idle."""
+    return spread(scan, cores_per_split=1)
+
+
 def quoted(name: str) -> str:
     """A column name that is taken literally, even if it holds a dot."""
     return "`" + name.replace("`", "``") + "`"

@@ -88,7 +88,7 @@ class ConvNet:
         """
         peaks = [np.concatenate([m for _, m in self._maps(text)], 1).argmax(1) for text in rows]
         spans = np.arange(self._reach)
-        windows = np.stack([text[at[:, None] + spans] for text, at in zip(rows, peaks, strict=True)])
+        windows = np.stack([rows[text][at[:, None] + spans] for text, at in enumerate(peaks)])
         inputs = self.embeddings[windows].sum(axis=3)
         pooled = np.einsum("tfwd,wdf->tf", inputs, self.filters)
         hidden = np.maximum(pooled + self.filter_bias, 0)

@@ -35,11 +35,12 @@ class LanguageCrf:
         self._lexicon_features = np.zeros(1, np.int64)
 
     def label(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For every word: the number of its text, its start, its end, and each language's chance."""
+        """For every word: its text's number, its start, its end, and each language's chance."""
         found = []
         for words in words_in(texts):
             ends = words.offsets + words.ends - words.starts
-            found.append((words.texts, words.offsets, ends, self._emissions(*self._features(words))))
+            scores = self._emissions(*self._features(words))
+            found.append((words.texts, words.offsets, ends, scores))
         owners, starts, ends, emissions = map(np.concatenate, zip(*found, strict=True))
         chances, _ = forward_backward(emissions, self.transitions, np.bincount(owners))
         return owners, starts, ends, chances
@@ -61,17 +62,17 @@ class LanguageCrf:
         features, counts = map(np.concatenate, zip(*found, strict=True))
         starts, sizes = offsets_of(counts), np.bincount(labels)
 
-        squares, transition_squares = np.ones_like(self.weights), np.ones_like(self.transitions)
+        squares, move_squares = np.ones_like(self.weights), np.ones_like(self.transitions)
         for _ in range(settings.steps):
             batch = self._spliced(sizes, random)
             chosen = batch.ravel()
             active = features[expand_ranges(starts[chosen], counts[chosen])]
-            touched, slopes, transition_slopes = self._gradients(active, counts[chosen], labels[batch])
+            touched, slopes, move_slopes = self._gradients(active, counts[chosen], labels[batch])
             squares[touched] += slopes**2
             self.weights[touched] -= settings.learning_rate * slopes / np.sqrt(squares[touched])
             # A word has dozens of features, so its one transition needs longer steps to keep up.
-            transition_squares += transition_slopes**2
-            self.transitions -= 10 * settings.learning_rate * transition_slopes / transition_squares**0.5
+            move_squares += move_slopes**2
+            self.transitions -= 10 * settings.learning_rate * move_slopes / np.sqrt(move_squares)
         return self
 
     def _features(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,8 @@ class LanguageCrf:
         affixes = (side(size, bits) for side in (words.prefixes, words.suffixes) for size in (3, 4))
         of_words = [listed, hashes % 2**bits, *affixes]
         letters = expand_ranges(words.starts, lengths)
-        of_letters = [words.hashed(letters - n // 2, letters + (n + 1) // 2, n, bits) for n in (1, 2, 3)]
+        around = {size: (letters - size // 2, letters + (size + 1) // 2) for size in (1, 2, 3)}
+        of_letters = [words.hashed(*stretch, size, bits) for size, stretch in around.items()]
 
         counts = len(of_words) + len(of_letters) * lengths
         offsets = offsets_of(counts)
@@ -107,7 +109,8 @@ class LanguageCrf:
             listed.append(words[frequent[uses[frequent] > 1]])
         self._lexicon = np.unique(np.concatenate([*listed, self._lexicon[-1:]]))
         self._lexicon_features = np.zeros(len(self._lexicon), np.int64)
-        marks = np.random.default_rng(self.settings.seed).integers(1, len(self.weights), len(listed))
+        random = np.random.default_rng(self.settings.seed)
+        marks = random.integers(1, len(self.weights), len(listed))
         for words, mark in zip(listed, marks, strict=True):
             self._lexicon_features[np.searchsorted(self._lexicon, words)] ^= mark
 
@@ -125,12 +128,12 @@ class LanguageCrf:
         """Expected minus observed counts: the features seen, theirs, and those of transitions."""
         lengths = np.full(len(labels), labels.shape[1])
         emissions = self._emissions(features, counts)
-        errors, transition_slopes = forward_backward(emissions, self.transitions, lengths)
+        errors, move_slopes = forward_backward(emissions, self.transitions, lengths)
         errors[np.arange(labels.size), labels.ravel()] -= 1
-        np.subtract.at(transition_slopes, (labels[:, :-1], labels[:, 1:]), 1)
+        np.subtract.at(move_slopes, (labels[:, :-1], labels[:, 1:]), 1)
         touched, places = np.unique(features, return_inverse=True)
         slopes = [np.bincount(places, np.repeat(column, counts)) for column in errors.T]
-        return touched, np.stack(slopes, axis=1), transition_slopes
+        return touched, np.stack(slopes, axis=1), move_slopes
 
 
 def forward_backward(

@@ -55,7 +55,7 @@ def _is_ip(match: Column) -> Column:
 
 
 def _is_card(match: Column) -> Column:
-    return let(_digits(match), lambda digits: F.length(digits).between(14, 19) & passes_luhn(digits))
+    return F.length(_digits(match)).between(14, 19) & passes_luhn(_digits(match))
 
 
 def _is_phone(match: Column) -> Column:
@@ -161,7 +161,7 @@ BASE_KINDS = tuple(recogniser.kind for recogniser in BASE)
 
 
 def find_personal_data(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Add ``pii_spans``: the ``kind``, ``start``, ``end`` and ``score`` of what each ``text`` holds.
+    """Add ``pii_spans``: the ``kind``, ``start``, ``end`` and ``score`` of each find in ``text``.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then
     by kind as listed in this module. Those of one kind are leftmost and never overlap; a match
@@ -249,7 +249,7 @@ def _masked(text: Column, spans: Column) -> Column:
     def joined(wide: Column, covered: Column) -> Column:
         def part(start: Column, end: Column) -> Column:
             # The decoder swallows one leading byte-order mark, which must not be the text's own.
-            mark = F.lit("﻿".encode("utf-32-be"))
+            mark = F.lit("\ufeff".encode("utf-32-be"))
             cut = F.substring(wide, 4 * start + 1, 4 * (end - start))
             return F.decode(F.concat(mark, cut), "UTF-32")
 

@@ -48,7 +48,9 @@ class DivergenceRules:
     min_reference_documents: int = 10
 
 
-def language_profiles(documents: DataFrame, rules: DivergenceRules = DivergenceRules()) -> DataFrame:
+def language_profiles(
+    documents: DataFrame, rules: DivergenceRules = DivergenceRules()
+) -> DataFrame:
     """The usual histograms of each ``lang``, from all of its texts.
 
     Character shares are medians over documents, so that junk does not drag them along. Languages
@@ -175,7 +177,7 @@ def _repeated_words(windows: Column) -> Column:
 
         return _total(F.transform(starts, added))
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+    placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
     count = let(let(F.sort_array(placed), repeated_starts), covered)
     return F.when(_surplus(windows) > 0, count).otherwise(0)
 
@@ -236,7 +238,8 @@ def _common_words(texts: DataFrame) -> DataFrame:
     sized = split.select("lang", F.size("words").alias("length"), "words")
     words = sized.select("lang", "length", F.explode(F.array_append("words", "")).alias("word"))
     uses = F.sum(F.when(F.col("word") == "", F.col("length")).otherwise(1)).alias("uses")
-    counts = words.where(F.col("word").rlike(r"\A[\p{L}\p{M}]*\z")).groupBy("lang", "word").agg(uses)
+    of_letters = words.where(F.col("word").rlike(r"\A[\p{L}\p{M}]*\z"))
+    counts = of_letters.groupBy("lang", "word").agg(uses)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     ranked = counts.withColumn("place", place)
     entry = F.struct((F.col("place") - 1).alias("rank"), "word", "uses")

@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import language, piece_coding, pii, search, simhash, toxicity
-from riskloom.llm.columns import whole_text
+from riskloom.llm.columns import on_all_cores, whole_text
 from riskloom.llm.packing import pack_sequences
 from riskloom.llm.page_archive import archive_pages, list_archived_pages
 from riskloom.llm.piece_model import PieceModel
 from riskloom.llm.quality import judge_quality
 from riskloom.llm.token_counts import count_tokens
 from riskloom.sources.storage import output_folder
-from riskloom.workers import spread
 
 # What ``nearest_vectors`` returns, in DuckDB SQL and by scoring every pair.
 NEAREST_VECTORS_SQL = """
@@ -24,7 +23,8 @@ WITH vectors AS (
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores
 QUALIFY rank <= 10
@@ -69,7 +69,9 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
     return count_tokens(counted, model.as_unigram(), "n_unigram_tokens").drop("text")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Where the tokens of every document lie in training sequences of 512 to 8,192 places."""
     return pack_sequences(count_tokens(_texts(spark, data_dir), PieceModel.load(model_path)))
 
@@ -132,7 +134,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents", "doc_id", "text", *more))
+    return on_all_cores(read_table(spark, data_dir, "documents", "doc_id", "text", *more))
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -25,7 +25,8 @@ def quantised(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """
     values = F.col("embedding").cast("array<double>")
     usable = embeddings.where(F.forall(values, lambda x: F.abs(x) < math.inf))
-    return usable.select("vec_id", F.transform(values, lambda x: F.floor(x * scale)).alias("weights"))
+    weights = F.transform(values, lambda x: F.floor(x * scale))
+    return usable.select("vec_id", weights.alias("weights"))
 
 
 def top_k_search(

@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.byte_index import BLOCK_SIZE, near_links
-from riskloom.llm.columns import let, whole_text, with_fields, with_looked_up, word_windows, words_of
+from riskloom.llm.columns import (
+    let,
+    whole_text,
+    with_fields,
+    with_looked_up,
+    word_windows,
+    words_of,
+)
 from riskloom.llm.components import connected_components
 from riskloom.operators.joins import join_lookup
 from riskloom.sources.storage import cut_lineage

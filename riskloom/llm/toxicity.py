@@ -63,12 +63,14 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
     def documents(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    f1 = F.try_divide(documents(is_toxic & is_flagged), documents(is_toxic) + documents(is_flagged))
+    caught = documents(is_toxic & is_flagged)
+    half_f1 = F.try_divide(caught, documents(is_toxic) + documents(is_flagged))
+    rarer = F.least(documents(is_toxic), documents(~is_toxic))
     rated = (
         counts.count()
         .withColumn("step", steps)
         .groupBy("lang", (F.col("step") / THRESHOLD_STEPS).alias("threshold"))
-        .agg((2 * f1).alias("f1"), F.least(documents(is_toxic), documents(~is_toxic)).alias("rarer"))
+        .agg((2 * half_f1).alias("f1"), rarer.alias("rarer"))
         .where(F.col("rarer") >= min_examples)
     )
     order = (F.desc("f1"), F.abs(F.col("threshold") - DEFAULT_THRESHOLD), F.desc("threshold"))
@@ -85,7 +87,8 @@ def with_toxicity_verdict(scored: DataFrame, labels: DataFrame) -> DataFrame:
 
     def verdict(found: Column) -> Column:
         threshold = F.coalesce(found["threshold"], F.lit(DEFAULT_THRESHOLD))
-        return F.struct(threshold.alias("threshold"), (F.col("score") >= threshold).alias("is_toxic"))
+        is_toxic = F.col("score") >= threshold
+        return F.struct(threshold.alias("threshold"), is_toxic.alias("is_toxic"))
 
     stored = cut_lineage(scored)
     return with_looked_up(stored, F.col("lang"), calibrate_thresholds(stored, labels), verdict)

@@ -56,7 +56,7 @@ def encode_record(headers: Mapping[str, str], block: bytes, compress: bool) -> b
 
 
 def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a plain or gzipped file. Each can give its content until the next is asked for.
+    """The records of a plain or gzipped file. Each has its content until the next is asked for.
 
     A block that is not asked for is stepped over. Only gzip without skip lengths has to inflate it.
     """

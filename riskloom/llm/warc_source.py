@@ -2,7 +2,7 @@
 
 Columns are named after headers. Besides those in ``HEADERS``, a string or bigint column such as
 ``warc_ip_address`` stands for the header of that name with hyphens. The block is described by
-``payload``, ``payload_bytes``, ``payload_sha1`` (base32, computed) and ``http_status``, and ``path``
+``payload``, ``payload_bytes``, ``payload_sha1`` (base32, computed) and ``http_status``; ``path``
 names the file. Files are opened with pyarrow, so folders may be local, HDFS, S3, GCS or Azure.
 """
 
@@ -125,7 +125,8 @@ class WarcSource(datasource.DataSource):
         if overwrite:
             raise ValueError("Archives are only ever added to; use the mode 'append'.")
         compress = self.options.get("compress", "true").lower() == "true"
-        return WarcWriter(self.options["path"], compress, int(self.options.get("fileBytes", FILE_BYTES)))
+        file_bytes = int(self.options.get("fileBytes", FILE_BYTES))
+        return WarcWriter(self.options["path"], compress, file_bytes)
 
 
 class WarcReader(datasource.DataSourceReader):

@@ -39,7 +39,7 @@ class Words:
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * powers)])
 
     def hashed(self, starts: np.ndarray, ends: np.ndarray, salt: int, bits: int) -> np.ndarray:
-        """A number of so many bits for each stretch, that depends on its characters and the salt."""
+        """A number of so many bits for each stretch, from its characters and the salt."""
         value = (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
         value = (value + np.uint64(salt << 32)) * np.uint64(_STIR)
         value = (value ^ (value >> np.uint64(32))) * np.uint64(_BASE)

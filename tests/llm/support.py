@@ -14,7 +14,7 @@ from riskloom.sources.tables import small_table
 # Per language: its common words, and the syllables of its other words.
 LANGUAGES = {
     "en": ("the of and to a in is that for it".split(), "th er on an ing ly sh ble ed wh".split()),
-    "de": ("der die und den von zu das mit sich".split(), "ung keit sch ei pf tz ä ö ver ß".split()),
+    "de": ("der die und den von zu das mit".split(), "ung keit sch ei pf tz ä ö ver ß".split()),
     "fr": ("de la le et les des un du une pour".split(), "eau oi ment é è ê ç aux que ier".split()),
 }
 
@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "Two  WORDS",
     "  three padded words  ",
     "a b c d",
-    "no break and\x1cother\x85gaps stay inside words",
-    "﻿😀 İstanbul ÄÖÜ ǅ 中文 é \x00 end\n",
+    "no\u00a0break\u2003and\x1cother\x85gaps stay inside words",
+    "\ufeff😀 İstanbul ÄÖÜ ǅ 中文 e\u0301 \x00 end\n",
     "12 345 !?",
     "<s> </s> <unk> <0x41>",
     "line\nline\n\n \n \nline\r\nline",
@@ -55,7 +55,9 @@ def split_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def documents_of(spark: SparkSession, texts: Iterable[str | None], lang: str | None = "en") -> DataFrame:
+def documents_of(
+    spark: SparkSession, texts: Iterable[str | None], lang: str | None = "en"
+) -> DataFrame:
     """The texts as documents with the ids 0, 1, 2 and so on."""
     return corpus_of(spark, [(number, text, lang) for number, text in enumerate(texts)])
 
@@ -73,7 +75,8 @@ def in_id_order(frame: DataFrame) -> list[Row]:
 def with_clashes(frame: DataFrame, *names: str) -> DataFrame:
     """Extra columns of an awkward type, named like results, like helpers, and with a dot."""
     helpers = ("row", "key", "document", "others", "count", "label", "root", "_salt", "a.b")
-    return frame.select("*", *(F.create_map(F.lit(1), F.lit(2)).alias(n) for n in (*helpers, *names)))
+    awkward = F.create_map(F.lit(1), F.lit(2))
+    return frame.select("*", *(awkward.alias(name) for name in (*helpers, *names)))
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -98,7 +101,8 @@ def piece_model(
         for piece, score, role in entries
     )
     proto += _field(2, _field(3, kind) + _field(35, byte_fallback))
-    proto += _field(3, normaliser + _field(3, adds_marker) + _field(4, squeezes_spaces) + _field(5, 1))
+    space_rules = _field(3, adds_marker) + _field(4, squeezes_spaces) + _field(5, True)
+    proto += _field(3, normaliser + space_rules)
     return PieceModel.parse(proto)
 
 

@@ -32,7 +32,8 @@ def test_forward_backward_matches_enumerating_every_labelling():
     chances, pairs = np.zeros_like(emissions), np.zeros_like(transitions)
     for rows in np.split(np.arange(lengths.sum()), np.cumsum(lengths)[:-1]):
         paths = [list(path) for path in product(range(3), repeat=len(rows))]
-        scores = [emissions[rows, p].sum() + sum(transitions[s] for s in pairwise(p)) for p in paths]
+        moves = [sum(transitions[move] for move in pairwise(path)) for path in paths]
+        scores = np.add(moves, [emissions[rows, path].sum() for path in paths])
         for path, weight in zip(paths, np.exp(scores) / np.exp(scores).sum(), strict=True):
             chances[rows, path] += weight
             np.add.at(pairs, (path[:-1], path[1:]), weight)
@@ -57,7 +58,7 @@ def test_switches_are_found_where_they_are(spark, model):
 
 
 def test_odd_and_long_texts(spark, model):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "️", prose(1, 8_000) + " " + prose(2, 24_000, "de")]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "\ufe0f", prose(1, 8_000) + " " + prose(2, 24_000, "de")]
     documents = with_clashes(documents_of(spark, texts, None), "score", "lang_pred")
     for layout in (documents, documents.coalesce(1)):
         rows = in_id_order(identify_languages(layout, model))

@@ -37,7 +37,8 @@ def test_each_stage_removes_what_it_should_and_no_more(spark, tmp_path):
     copies = {400: clean[0], 401: clean[150] + " more"}
     texts = [*(clean | toxic | junk | copies).items(), (1, clean[1])]
     rows = [(number, text, "en", None, text and len(text) or 0) for number, text in texts]
-    documents = with_clashes(small_table(spark, rows, TABLES["documents"]), "score", "kept", "n_tokens")
+    plain = small_table(spark, rows, TABLES["documents"])
+    documents = with_clashes(plain, "score", "kept", "n_tokens")
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(number, 1, int(number in toxic)) for number in range(20, 240)]
     small_table(spark, labels, TABLES["labels"]).write.parquet(f"{tmp_path}/labels.parquet")

@@ -46,7 +46,8 @@ def base_counts(text: str | None) -> tuple:
     repeated = {at + k for at, window in enumerate(windows) if uses[window] > 1 for k in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    surplus_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, surplus_lines, len(repeated), failed
 
 
 def found_counts(row) -> tuple:
@@ -88,7 +89,8 @@ def test_junk_goes_and_prose_stays_with_its_columns(spark):
 
 def test_guards_spare_short_texts_and_unknown_languages(spark):
     rows = [(number, text, "en") for number, text in enumerate(CLEAN)]
-    rows += [(-3, "q# r# s# t# u# v# w# x# y# z#", "en"), (-2, JUNK[4], "rare"), (-1, JUNK[4], None)]
+    rows += [(-3, "q# r# s# t# u# v# w# x# y# z#", "en")]
+    rows += [(-2, JUNK[4], "rare"), (-1, JUNK[4], None)]
     for row in in_id_order(judge_quality(corpus_of(spark, [*rows, (None, None, None)])))[:3]:
         assert (row.kept, row.character_distance, row.word_distance) == (True, None, None)
 

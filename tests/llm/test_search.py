@@ -20,7 +20,8 @@ VECTORS = "vec_id bigint, weights array<bigint>"
 def every_score(asked: list, candidates: list, k: int) -> list[tuple]:
     hits = []
     for query_id, query in asked:
-        scored = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in candidates if n != query_id]
+        others = (candidate for candidate in candidates if candidate[0] != query_id)
+        scored = [(-sum(a * b for a, b in zip(query, vector)), n) for n, vector in others]
         hits += [(query_id, rank, n, -s) for rank, (s, n) in enumerate(sorted(scored)[:k], 1)]
     return sorted(hits)
 
@@ -28,11 +29,13 @@ def every_score(asked: list, candidates: list, k: int) -> list[tuple]:
 @pytest.mark.parametrize("largest", [1, 5_000, 10**9])
 def test_results_are_exact_with_ties_copies_and_uneven_lengths(spark, largest):
     draw = random.Random(largest)
-    rows = [(n, [draw.randint(-largest, largest) for _ in range(draw.randint(3, 5))]) for n in range(300)]
+    values = range(-largest, largest + 1)
+    rows = [(number, draw.choices(values, k=draw.randint(3, 5))) for number in range(300)]
     rows += [(n, rows[0][1]) for n in range(300, 450)] + [rows[1]] * 12 + [(-25, []), (500, [0, 0])]
     asked = [row for row in rows if row[0] % 25 == 0] + [(0, rows[1][1])]
     unusable = [(None, [1, 1]), (600, None), (625, [1, None])]
-    queried, candidates = (small_table(spark, side + unusable, VECTORS) for side in (asked * 2, rows))
+    queried = small_table(spark, asked * 2 + unusable, VECTORS)
+    candidates = small_table(spark, rows + unusable, VECTORS)
     found = top_k_search(queried, with_clashes(candidates, "score", "shard"), 7, 4, 120, 8)
     assert rows_of(found) == every_score(asked, rows, 7)
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
@@ -49,7 +52,8 @@ def test_blocks_that_cannot_reach_the_top_are_not_scored():
 
 def test_quantising_rounds_down_and_leaves_unusable_vectors_out(spark):
     embeddings = [[0.5, -0.0001], None, [1.0, None], [math.nan], [-math.inf], [1e30], [-1e30]]
-    vectors = quantised(small_table(spark, enumerate(embeddings), "vec_id bigint, embedding array<float>"))
+    table = small_table(spark, enumerate(embeddings), "vec_id bigint, embedding array<float>")
+    vectors = quantised(table)
     assert rows_of(vectors) == [(0, [512, -1]), (5, [2**63 - 1]), (6, [-(2**63)])]
     hits = top_k_search(vectors.where("vec_id = 0"), vectors)
     assert rows_of(hits) == [(0, 1, 5, 2**63 - 1), (0, 2, 6, -(2**63))]

@@ -58,9 +58,11 @@ def test_fingerprints_match_plain_python(spark):
 
 @pytest.mark.parametrize(
     ("distance", "block_size", "shard_bytes"),
-    [(4, 2048, None), (4, 16, None), (4, 50, 1), (4, 50, 4), (2, 50, 3), (7, 100, None), (0, 9, None)],
+    [(4, 2048, None), (4, 16, 2), (4, 50, 1), (4, 50, 4), (2, 50, 3), (7, 100, None), (0, 9, None)],
 )
-def test_the_index_loses_no_link_and_adds_none(spark, monkeypatch, distance, block_size, shard_bytes):
+def test_the_index_loses_no_link_and_adds_none(
+    spark, monkeypatch, distance, block_size, shard_bytes
+):
     monkeypatch.setattr(byte_index, "_ROWS_PER_STEP", 100)
     monkeypatch.setattr(byte_index, "_TALLIES_PER_STEP", 500)
     draw = random.Random(distance)
@@ -69,7 +71,7 @@ def test_the_index_loses_no_link_and_adds_none(spark, monkeypatch, distance, blo
     values += [flipped(centre, draw.randint(2, 6), draw) for _ in range(400)]
     for positions in combinations(range(8), 4):
         values += [value := draw.getrandbits(64), value ^ sum(128 << 8 * p for p in positions)]
-    near = (pair for pair in combinations(set(values), 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    near = ((a, b) for a, b in combinations(set(values), 2) if (a ^ b).bit_count() <= distance)
     fingerprints = small_table(spark, zip(map(signed, set(values))), "fingerprint bigint")
     links = near_links(fingerprints, distance, block_size, shard_bytes).collect()
     assert roots_of(links) == roots_of((signed(a), signed(b)) for a, b in near)
@@ -96,7 +98,8 @@ def test_odd_ids_and_fingerprints_have_defined_components(spark, monkeypatch):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2)
-    rows = [(7, text, "en"), (3, text + " more", "en"), (None, text.upper(), None), (4, other, "en")]
+    rows = [(7, text, "en"), (3, f"{text} more", "en"), (None, text.upper(), None)]
+    rows += [(4, other, "en")]
     rows += [(4, other, "en"), (4, prose(3), "en"), (8, None, "en"), (9, " ", "en")]
     documents = with_clashes(corpus_of(spark, rows), "fingerprint", "keeper")
     kept = drop_near_duplicates(documents)
@@ -107,6 +110,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_the_groups_of_the_generated_documents(spark, sample_tables):
     documents = queries.read_table(spark, sample_tables, "documents").collect()
     prints = {row.doc_id: fingerprint_of(row.text) for row in documents}
-    roots = roots_of((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4)
+    near = ((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4)
+    roots = roots_of(near)
     found = in_id_order(queries.near_duplicate_groups(spark, sample_tables))
     assert list(map(tuple, found)) == [(n, f"{prints[n]:016x}", roots[n]) for n in sorted(prints)]

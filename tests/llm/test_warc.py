@@ -20,7 +20,8 @@ from tests.support import rows_of
 
 # Made up for the tests: a folded header, odd case, and a payload that looks like a record.
 FOREIGN = [
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: two\r\n\tlines\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: two\r\n\tlines\r\nContent-Length: 2\r\n"
+    b"\r\nhi\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: 35\r\n"
     b"\r\nHTTP/1.0 404 No\r\nA: b\r\n\r\nWARC/1.0\r\n\r\n\r\n",
 ]
@@ -48,8 +49,9 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, min_bytes):
     expected = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        first = min((n for n, _, other in pages if n and (other or "") == (html or "")), default=None)
-        kind = ("revisit", first) if page_id != first and len(payload) >= min_bytes else ("response", None)
+        same = [n for n, _, other in pages if n and (other or "") == (html or "")]
+        revisits = page_id != (first := min(same, default=None)) and len(payload) >= min_bytes
+        kind = ("revisit", first) if revisits else ("response", None)
         expected.append((page_id, len(payload), base32_sha1(payload), *kind))
     listed = list_archived_pages(spark, folder).drop("target_uri")
     assert sorted(rows_of(listed), key=str) == sorted(expected, key=str)
@@ -145,5 +147,6 @@ def test_files_roll_over_and_a_retried_task_adds_nothing_twice(spark, tmp_path):
 
 def test_every_generated_page_is_archived(spark, sample_tables):
     pages = queries.read_table(spark, sample_tables, "pages").collect()
-    listed = queries.archived_pages(spark, sample_tables).select("page_id", "payload_digest", "target_uri")
-    assert rows_of(listed) == sorted((p.page_id, base32_sha1(p.html.encode()), p.url) for p in pages)
+    listed = queries.archived_pages(spark, sample_tables)
+    expected = sorted((page.page_id, base32_sha1(page.html.encode()), page.url) for page in pages)
+    assert rows_of(listed.select("page_id", "payload_digest", "target_uri")) == expected
