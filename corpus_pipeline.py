@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.columns import on_all_cores
 from riskloom.llm.packing import pack_sequences
 from riskloom.llm.piece_model import PieceModel
 from riskloom.llm.pii import mask_personal_data
@@ -22,34 +23,35 @@ from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.toxicity import drop_toxic, fit_toxicity
 from riskloom.session import build_session
 from riskloom.sources.storage import glob_escape, output_folder
-from riskloom.workers import spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what reaches its language's threshold. The model learns from the folder's tables."""
     labels = toxicity_labels(spark, sf_dir)
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
-    return drop_toxic(spread(docs), labels, model)
+    return drop_toxic(on_all_cores(docs), labels, model)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are too short, repetitive, or unlike the rest of their language."""
-    return drop_low_quality(spread(docs))
+    return drop_low_quality(on_all_cores(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near duplicates."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(on_all_cores(docs))
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data in every text, and set ``n_chars`` to the new length."""
-    return mask_personal_data(spread(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
+    masked = mask_personal_data(on_all_cores(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Count every text's tokens and give them their places in training sequences."""
-    return pack_sequences(count_tokens(spread(docs.select("doc_id", "text")), PieceModel.load()))
+    texts = on_all_cores(docs.select("doc_id", "text"))
+    return pack_sequences(count_tokens(texts, PieceModel.load()))
 
 
 STAGES = [
