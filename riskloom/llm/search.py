@@ -58,7 +58,8 @@ def top_k_search(
     asked = queries.select("*", _one_of(groups).alias("group"), _each_of(shards).alias("shard"))
     dealt = candidates.select("*", _each_of(groups).alias("group"), _one_of(shards).alias("shard"))
     # A task's work is the product of its two sides, so Spark must not size it by bytes.
-    cells = [side.repartition(groups * shards, "group", "shard") for side in (asked, dealt)]
+    tasks = min(groups * shards, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cells = [side.repartition(tasks, "group", "shard") for side in (asked, dealt)]
     paired = cells[0].groupBy("group", "shard").cogroup(cells[1].groupBy("group", "shard"))
     order = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
     ranked = paired.applyInArrow(best_hits, _HITS).withColumn("rank", F.row_number().over(order))
