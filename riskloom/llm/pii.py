@@ -95,6 +95,7 @@ class Recogniser:
     clue: str = "[0-9]"
 
 
+_CARD_WORDS = ("amex", "card", "carte", "credit", "karte", "mastercard", "tarjeta", "visa")
 _PHONE_WORDS = ("call", "fax", "mobile", "phone", "tel", "telefon", "teléfono", "téléphone")
 
 # The base kinds, whose confirmed matches are reported whatever their score.
@@ -114,18 +115,27 @@ BASE = (
         0.6,
         ("address", "client", "host", "ip", "server"),
     ),
-    Recogniser(
-        "card",
-        r"[0-9](?:[\x20-]?[0-9])++",
-        _is_card,
-        0.65,
-        ("amex", "card", "carte", "credit", "karte", "mastercard", "tarjeta", "visa"),
-    ),
+    Recogniser("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card, 0.65, _CARD_WORDS),
     Recogniser("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, 0.65, _PHONE_WORDS),
 )
 
-# Further kinds. Those that start below a half need a context word to be reported.
+# Further kinds. Those that start below a half need a context word to be reported. The first two
+# find the cards and phones that a base pattern runs together with a number next to them.
 SCORED = (
+    Recogniser(
+        "card_number",
+        r"(?<![0-9])[2-6][0-9]{3}(?:[0-9]{10,15}|(?:[\x20-][0-9]{4}){3})(?![0-9])",
+        _is_card,
+        0.55,
+        _CARD_WORDS,
+    ),
+    Recogniser(
+        "phone_number",
+        r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])",
+        _is_phone,
+        0.55,
+        _PHONE_WORDS,
+    ),
     Recogniser(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
@@ -165,7 +175,8 @@ def find_personal_data(documents: DataFrame, min_score: float = 0.5) -> DataFram
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then
     by kind as listed in this module. Those of one kind are leftmost and never overlap; a match
-    that fails its test is dropped, and no part of it is tried again.
+    that fails its test is dropped, and no part of it is tried again for that kind. A span of a
+    further kind is left out if it lies within one of a base kind.
 
     A null or empty text has no spans, and a long one is searched whole. Repeated rows stay, and a
     column that already has the name is replaced.
@@ -197,11 +208,22 @@ def _all_spans(text: Column, min_score: float) -> Column:
         by_clue.setdefault(recogniser.clue, []).append(_spans(text, recogniser, place, least))
     found = (_spans_if(text.rlike(clue), F.concat(*spans)) for clue, spans in by_clue.items())
     return F.transform(
-        F.sort_array(F.concat(*found)),
+        let(F.sort_array(F.concat(*found)), _without_covered),
         lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end", "score"))),
     )
 
 
+def _without_covered(spans: Column) -> Column:
+    def is_base(span: Column) -> Column:
+        return span["place"] < len(BASE)
+
+    def uncovered(reach: Column) -> Column:
+        return F.filter(spans, lambda span, at: is_base(span) | (span["end"] > reach[at]))
+
+    base_ends = F.transform(spans, lambda span: F.when(is_base(span), span["end"]).otherwise(0))
+    return let(running(base_ends, F.greatest), uncovered)
+
+
 def _spans(text: Column, recogniser: Recogniser, place: int, min_score: float) -> Column:
     """Matches and the gaps between them make up the text, so their lengths give the positions."""
 
