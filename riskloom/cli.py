@@ -100,6 +100,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if STREAMS[options.name] is Decisions:
         scorecard = Scorecard(load_table(spark, options.data, "model_terms"))
         job = Decisions(spark, options.output, scorecard)
+    elif STREAMS[options.name] is CsvIngest:
+        job = CsvIngest(spark, options.output, options.fallback)
     elif STREAMS[options.name] is DailyQuality:
         job = DailyQuality(
             spark, options.output, options.redelivered_within, options.state_partitions
@@ -158,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder that the files land in")
     stream.add_argument("--every", help="interval such as '1 minute'; without it, catch up and end")
+    stream.add_argument("--fallback", help="copies for the csv_ingest stream's unreadable files")
     stream.add_argument("--data", help="folder with model_terms, for the decisions stream")
     stream.add_argument(
         "--redelivered-within",

@@ -3,15 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.delivery_checks import delivered_facts, malformed_lines, refused_deliveries
-from riskloom.operators.delivery_lines import (
-    Deliveries,
-    store_lines,
-    unpack_texts,
-    with_large_files,
-)
 from riskloom.operators.facts import Run, with_lineage
 from riskloom.operators.quality import summarise_quality
-from riskloom.sources.deliveries import many_files_settings, stream_pieces
+from riskloom.sources.deliveries import many_files_settings, read_landed, stream_files
 from riskloom.sources.sinks import TARGET_BUCKET, with_target_bucket
 from riskloom.streaming.base import StreamJob, append_batch
 from riskloom.workers import together
@@ -20,31 +14,25 @@ from riskloom.workers import together
 class CsvIngest(StreamJob):
     """Appends each CSV file that lands in a folder to the fact table, exactly once.
 
-    Files that lack columns go to ``refused_deliveries`` and broken lines to ``malformed_lines``;
-    neither ends the stream. A file of zero bytes gives no lines, and so leaves no trace.
+    A file that cannot be read to its end gives way to the one of its name under ``fallback``. Files
+    that lack columns or a readable copy go to ``refused_deliveries``, and broken lines go to
+    ``malformed_lines``; neither ends the stream. Spark reports no file of zero bytes, so such a
+    file leaves no trace.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, fallback: str | None = None):
         super().__init__(spark, output_dir)
-        self._run_id = Run().run_id
+        self._run_id, self._fallback, self._inbox = Run().run_id, fallback, ""
 
     def settings(self) -> dict[str, str]:
         return many_files_settings(self.spark)
 
     def read(self, inbox: str) -> DataFrame:
-        return stream_pieces(self.spark, inbox)
+        self._inbox = inbox
+        return stream_files(self.spark, inbox)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # What a lost executor had cached is simply read again from the files.
-        pieces = batch.persist()
-        try:
-            lines = store_lines(pieces.where("block IS NOT NULL"))
-            small = unpack_texts(pieces.where("block IS NULL"))
-            self._append(with_large_files(small, lines), batch_id)
-        finally:
-            pieces.unpersist()
-
-    def _append(self, deliveries: Deliveries, batch_id: int) -> None:
+        deliveries = read_landed(batch, self._inbox, self._fallback)
         facts = with_lineage(delivered_facts(deliveries), Run(self._run_id))
         malformed, refused = malformed_lines(deliveries), refused_deliveries(deliveries)
 

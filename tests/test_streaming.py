@@ -1,5 +1,6 @@
 """Streams end where the batch operators do, whatever the batches, stops and repeats."""
 
+import gzip
 import os
 import random
 import time
@@ -179,3 +180,16 @@ def test_csv_ingest(spark, tmp_path, monkeypatch):
         assert_same_result(job.result(), summarise_quality(facts, "delivery_id").toArrow())
     refused = spark.read.parquet(f"{job.output_dir}/refused_deliveries").where("delivery_id = 5")
     assert [row.missing_columns for row in refused.collect()] == [["A3", "A16"]]
+
+
+def test_a_damaged_file_does_not_end_the_csv_stream(spark, tmp_path):
+    # The landed files are deliberately corrupted, and only one has a good copy.
+    good = gzip.compress(f"{made_up.HEADER}\n{made_up.csv_line()}".encode())
+    files = {"inbox/a b": good[:-9], "inbox/c": good[:-9], "spare/a b": good, "spare/d": good}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / f"{name}.csv.gz").write_bytes(content)
+    CsvIngest(spark, f"{tmp_path}/out", f"{tmp_path}/spare").run(f"{tmp_path}/inbox")
+    (fact,) = spark.read.parquet(f"{tmp_path}/out/facts").collect()
+    (refusal,) = spark.read.parquet(f"{tmp_path}/out/refused_deliveries").collect()
+    assert fact.source_file.endswith("spare/a%20b.csv.gz") and refusal.status == "unreadable"
