@@ -1,6 +1,7 @@
 """Quality rules: repetition counts, and how far a text strays from its language's usual make-up.
 
-Everything here is a DataFrame expression, and a text is judged within its own row.
+Everything here is a DataFrame expression. One pass over the texts finds each language's common
+words, and a second measures every text within its own row. The rest works on those measures.
 """
 
 import math
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import let, quoted, whole_text, with_looked_up, word_windows, words_of
+from riskloom.sources.storage import cut_lineage
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -45,66 +47,124 @@ class DivergenceRules:
     noise_allowance: float = 4.0
     min_characters: int = 200
     min_words: int = 30
-    min_reference_documents: int = 10
+    min_profile_documents: int = 10
 
 
-def language_profiles(
-    documents: DataFrame, rules: DivergenceRules = DivergenceRules()
-) -> DataFrame:
-    """The usual histograms of each ``lang``, from all of its texts.
+def common_words(documents: DataFrame) -> DataFrame:
+    """The most used ``words`` of each non-null ``lang`` over all its texts; ties go by spelling."""
+    words = documents.select("lang", F.explode(words_of(whole_text())).alias("word"))
+    of_letters = words.where(F.col("lang").isNotNull() & F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = of_letters.groupBy("lang", "word").count().withColumn("rank", rank)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return ranked.where(F.col("rank") <= COMMON_WORDS).groupBy("lang").agg(in_order.alias("words"))
 
-    Character shares are medians over documents, so that junk does not drag them along. Languages
-    with too few documents of the minimum length get no row, nor does a null ``lang``.
-    """
-    texts = documents.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    return _usual_characters(texts, rules).join(_common_words(texts), "lang", "left")
 
-
-def judge_quality(
-    documents: DataFrame,
-    profiles: DataFrame | None = None,
-    rules: DivergenceRules = DivergenceRules(),
-) -> DataFrame:
-    """Add counts, distances and the verdict ``kept`` to documents with ``text`` and ``lang``.
+def with_quality_measures(documents: DataFrame) -> DataFrame:
+    """Add counts, ``base_failed`` and two histograms to documents with ``text`` and ``lang``.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier line) and ``n_repeat_words`` (words in a five-word window that occurs
     twice). ``base_failed`` marks texts of under ten words, null and empty ones among them, or with
-    over a fifth of their words repeated. Any other text is kept unless ``character_distance`` or
-    ``word_distance`` is over its limit. ``profiles`` default to those of the documents themselves.
+    over a fifth of their words repeated. ``character_histogram`` counts the character classes, and
+    ``word_histogram`` the bins of the language's common words.
+
+    Long texts are measured whole, repeated rows stay, and columns with the new names are replaced.
+    """
+
+    def measures(text: Column, words: Column, common: Column) -> Column:
+        def with_repeats(repeated: Column) -> Column:
+            lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+            n_words = F.size(words).cast("bigint")
+            counts = {
+                "n_words": n_words,
+                "word_chars": F.length(F.array_join(words, "")),
+                "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+                "n_dup_lines": let(lines, _surplus),
+                "n_repeat_words": repeated,
+            }
+            is_repetitive = 100 * repeated > MAX_REPEAT_PERCENT * n_words
+            return F.struct(
+                *(count.cast("bigint").alias(name) for name, count in counts.items()),
+                ((n_words < MIN_WORDS) | is_repetitive).alias("base_failed"),
+                _character_histogram(text).alias("character_histogram"),
+                _word_histogram(words, common).alias("word_histogram"),
+            )
+
+        return let(let(word_windows(words, REPEAT_WINDOW), _repeated_words), with_repeats)
+
+    def measured(found: Column) -> Column:
+        def of_text(text: Column) -> Column:
+            return let(words_of(text), lambda words: measures(text, words, found["words"]))
+
+        return let(whole_text(), of_text)
+
+    return with_looked_up(documents, F.col("lang"), common_words(documents), measured)
+
+
+def language_profiles(measured: DataFrame, rules: DivergenceRules = DivergenceRules()) -> DataFrame:
+    """The usual histograms of each non-null ``lang``, in thousandths.
+
+    Each share is the median over all texts of the minimum length, so neither junk nor a text that
+    makes up a third of the corpus drags it along. With too few such texts a histogram is null.
+    """
+
+    def usual(name: str, bins: int, least: int) -> Column:
+        size = _total(F.col(name))
+        divisor = F.when(size >= max(least, 1), size)
+        # An exact median keeps a count per distinct value, and thousandths are few.
+        medians = (F.median(F.round(1000.0 * F.col(name)[at] / divisor)) for at in range(bins))
+        is_known = F.count(divisor) >= rules.min_profile_documents
+        return F.when(is_known, F.array(*medians)).alias(name)
+
+    by_language = measured.where(F.col("lang").isNotNull()).groupBy("lang")
+    return by_language.agg(
+        usual("character_histogram", len(CHARACTER_CLASSES) + 1, rules.min_characters),
+        usual("word_histogram", WORD_BINS + 1, rules.min_words),
+    )
+
 
-    A distance is null, and rejects nothing, if the text is too short for it or its language is
-    null or has no profile. Long texts are judged whole, repeated rows are judged alike, and
-    columns with the names of the new ones are replaced.
+def with_quality_verdict(
+    measured: DataFrame, rules: DivergenceRules = DivergenceRules()
+) -> DataFrame:
+    """Add ``kept``, and each histogram's distance from the usual one of the row's language.
+
+    A text is kept unless ``base_failed`` holds, or ``character_distance`` or ``word_distance`` is
+    over its limit. A distance is null, and rejects nothing, if the text is too short for it or its
+    language is null or has no profile. The rows are stored once, so that they are not measured
+    twice; drop wide columns first. Columns with the new names are replaced.
     """
 
-    def verdict(measures: Column) -> Column:
-        counts, characters, words = measures["counts"], measures["characters"], measures["words"]
-        repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
-        base_failed = (counts["n_words"] < MIN_WORDS) | repetitive
-        strays = F.coalesce(characters["too_far"] | words["too_far"], F.lit(False))
-        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    def compared(name: str, profile: Column, least: int, limit: float) -> tuple[Column, Column]:
+        size = _total(F.col(name))
+        distance = F.when(size >= least, jensen_shannon_distance(F.col(name), profile[name]))
+        chance = F.try_divide(F.size(name) - 1, 8 * math.log(2) * size)
+        return distance, distance > F.sqrt(limit**2 + rules.noise_allowance * chance)
+
+    def verdict(profile: Column) -> Column:
+        character_distance, odd_characters = compared(
+            "character_histogram", profile, rules.min_characters, rules.max_character_distance
+        )
+        word_distance, odd_words = compared(
+            "word_histogram", profile, rules.min_words, rules.max_word_distance
+        )
+        is_rejected = F.coalesce(F.col("base_failed") | odd_characters | odd_words, F.lit(False))
         return F.struct(
-            *(counts[name].alias(name) for name in names),
-            base_failed.alias("base_failed"),
-            (~base_failed & ~strays).alias("kept"),
-            characters["distance"].alias("character_distance"),
-            words["distance"].alias("word_distance"),
+            (~is_rejected).alias("kept"),
+            character_distance.alias("character_distance"),
+            word_distance.alias("word_distance"),
         )
 
-    def judged(profile: Column) -> Column:
-        return let(let(whole_text(), lambda text: _measures(text, profile, rules)), verdict)
-
-    profiles = language_profiles(documents, rules) if profiles is None else profiles
-    return with_looked_up(documents, F.col("lang"), profiles, judged)
+    stored = cut_lineage(measured)
+    return with_looked_up(stored, F.col("lang"), language_profiles(stored, rules), verdict)
 
 
 def drop_low_quality(documents: DataFrame, rules: DivergenceRules = DivergenceRules()) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns as they were."""
+    """The documents that the rules keep, with all their columns as they were."""
     others = [quoted(name) for name in documents.drop("text").columns]
     wrapped = documents.select(F.struct(*others).alias("others"), "text", "lang")
-    kept = judge_quality(wrapped, rules=rules).where("kept").select("others.*", "text")
-    return kept.select(*map(quoted, documents.columns))
+    kept = with_quality_verdict(with_quality_measures(wrapped), rules).where("kept")
+    return kept.select("others.*", "text").select(*map(quoted, documents.columns))
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
@@ -117,46 +177,6 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)) / 2)
 
 
-def _measures(text: Column, profile: Column, rules: DivergenceRules) -> Column:
-    def compared(counts: Column, usual: Column, least: int, limit: float) -> Column:
-        size = _total(counts)
-        chance = (F.size(counts) - 1) / (8 * math.log(2) * size)
-        allowed = F.sqrt(limit**2 + rules.noise_allowance * chance)
-        outcome = let(
-            jensen_shannon_distance(counts, usual),
-            lambda found: F.struct(found.alias("distance"), (found > allowed).alias("too_far")),
-        )
-        return F.when(size >= max(least, 1), outcome)
-
-    def by_characters(counts: Column) -> Column:
-        usual = profile["character_histogram"]
-        return compared(counts, usual, rules.min_characters, rules.max_character_distance)
-
-    def by_words(counts: Column) -> Column:
-        return compared(counts, profile["word_histogram"], rules.min_words, rules.max_word_distance)
-
-    def measured(words: Column) -> Column:
-        return F.struct(
-            _base_counts(text, words).alias("counts"),
-            let(_character_histogram(text), by_characters).alias("characters"),
-            let(_word_histogram(words, profile["common_words"]), by_words).alias("words"),
-        )
-
-    return let(words_of(text), measured)
-
-
-def _base_counts(text: Column, words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_dup_lines": let(lines, _surplus),
-        "n_repeat_words": let(word_windows(words, REPEAT_WINDOW), _repeated_words),
-    }
-    return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
-
-
 def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
@@ -205,57 +225,16 @@ def _class_counts(text: Column, classes: tuple[str, ...]) -> Column:
     return let(F.regexp_replace(text, classes[0], ""), counted)
 
 
-def _word_histogram(words: Column, common_words: Column) -> Column:
+def _word_histogram(words: Column, common: Column) -> Column:
     def binned(listed: Column) -> Column:
         ranks = F.transform(words, lambda word: F.find_in_set(word, listed))
         return F.transform(F.array_remove(ranks, 0), _bin)
 
     def counted(bins: Column) -> Column:
-        common = (F.size(bins) - F.size(F.array_remove(bins, n + 1)) for n in range(WORD_BINS))
-        return F.array(F.size(words) - F.size(bins), *common)
-
-    return let(let(F.concat_ws(",", common_words), binned), counted)
-
-
-def _usual_characters(texts: DataFrame, rules: DivergenceRules) -> DataFrame:
-    long_enough = texts.where(F.length("text") >= max(rules.min_characters, 1))
-    shares = long_enough.select("lang", _shares(_character_histogram(F.col("text"))).alias("of"))
-    # An exact median keeps a count per distinct value, and thousandths are few.
-    medians = (
-        F.median(F.round(F.col("of")[number] * 1000))
-        for number in range(len(CHARACTER_CLASSES) + 1)
-    )
-    return (
-        shares.groupBy("lang")
-        .agg(F.count("*").alias("documents"), F.array(*medians).alias("character_histogram"))
-        .where(F.col("documents") >= rules.min_reference_documents)
-    )
+        sizes = (F.size(bins) - F.size(F.array_remove(bins, n + 1)) for n in range(WORD_BINS))
+        return F.array(F.size(words) - F.size(bins), *sizes)
 
-
-def _common_words(texts: DataFrame) -> DataFrame:
-    """An empty word carries each text's length, and so ranks first with the language's total."""
-    split = texts.select("lang", words_of(F.col("text")).alias("words"))
-    sized = split.select("lang", F.size("words").alias("length"), "words")
-    words = sized.select("lang", "length", F.explode(F.array_append("words", "")).alias("word"))
-    uses = F.sum(F.when(F.col("word") == "", F.col("length")).otherwise(1)).alias("uses")
-    of_letters = words.where(F.col("word").rlike(r"\A[\p{L}\p{M}]*\z"))
-    counts = of_letters.groupBy("lang", "word").agg(uses)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    ranked = counts.withColumn("place", place)
-    entry = F.struct((F.col("place") - 1).alias("rank"), "word", "uses")
-    top = ranked.where(F.col("place") <= COMMON_WORDS + 1).groupBy("lang")
-    listed = top.agg(F.sort_array(F.collect_list(entry)).alias("top"))
-
-    common = F.slice("top", 2, COMMON_WORDS)
-
-    def in_bin(number: int) -> Column:
-        return _total(F.filter(common, lambda word: _bin(word["rank"]) == number)["uses"])
-
-    uncommon = F.col("top")[0]["uses"] - _total(common["uses"])
-    histogram = F.array(uncommon, *map(in_bin, range(1, WORD_BINS + 1)))
-    return listed.select(
-        "lang", common["word"].alias("common_words"), histogram.alias("word_histogram")
-    )
+    return let(let(F.concat_ws(",", common), binned), counted)
 
 
 def _bin(rank: Column) -> Column:

@@ -1,14 +1,15 @@
 """Each corpus operator as a job over the tables of a data folder."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import language, piece_coding, pii, search, simhash, toxicity
+from riskloom.llm import language, piece_coding, pii, quality, search, simhash, toxicity
 from riskloom.llm.columns import on_all_cores, whole_text
 from riskloom.llm.packing import pack_sequences
 from riskloom.llm.page_archive import archive_pages, list_archived_pages
 from riskloom.llm.piece_model import PieceModel
-from riskloom.llm.quality import judge_quality
 from riskloom.llm.token_counts import count_tokens
 from riskloom.sources.storage import output_folder
 
@@ -50,7 +51,9 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None =
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition counts, its distances from its language, and whether it stays."""
-    return judge_quality(_texts(spark, data_dir, "lang")).drop("text", "lang")
+    measured = quality.with_quality_measures(_texts(spark, data_dir, "lang")).drop("text")
+    rated = quality.with_quality_verdict(measured)
+    return rated.drop("lang", "character_histogram", "word_histogram")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +99,8 @@ def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all pages as web archives, and list every record as it is read back."""
-    folder = f"{output_folder(spark, output_dir)}/archives"
+    """Write all pages as web archives in a new folder, and list every record as it is read back."""
+    folder = f"{output_folder(spark, output_dir)}/archives-{uuid.uuid4().hex}"
     archive_pages(read_table(spark, data_dir, "pages"), folder)
     return list_archived_pages(spark, folder)
 

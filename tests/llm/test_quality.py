@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.llm import queries
 from riskloom.llm.quality import (
     DivergenceRules,
+    common_words,
     drop_low_quality,
     jensen_shannon_distance,
-    judge_quality,
     language_profiles,
+    with_quality_measures,
+    with_quality_verdict,
 )
 from tests.llm.support import (
     ODD_TEXTS,
@@ -60,11 +62,12 @@ def test_base_counts_match_plain_python(spark):
     at_the_limit = [twice + " ".join(map(str, range(n))) for n in (39, 40)]
     long = f"{prose(7, 60_000)}\n{prose(8, 900)}\n{prose(8, 900)}"
     texts = [*ODD_TEXTS, *JUNK, *at_the_limit, "a a a a a", "a a a a a a", "a b " * 4, long]
-    judged = judge_quality(with_clashes(documents_of(spark, texts), "kept", "N_WORDS"))
-    rows = in_id_order(judged)
+    measured = with_quality_measures(with_clashes(documents_of(spark, texts), "kept", "N_WORDS"))
+    rated = with_quality_verdict(measured)
+    rows = in_id_order(rated)
     assert list(map(found_counts, rows)) == list(map(base_counts, texts))
     assert not any(row.kept for row in rows if row.base_failed)
-    assert not re.search("Python|Arrow|Pandas", plan_of(judged))
+    assert not re.search("Python|Arrow|Pandas", plan_of(measured) + plan_of(rated))
 
 
 def test_the_distance_on_known_histograms(spark):
@@ -74,10 +77,17 @@ def test_the_distance_on_known_histograms(spark):
 
 
 def test_a_profile_by_hand(spark):
-    rules = DivergenceRules(min_characters=1, min_reference_documents=1)
-    (profile,) = language_profiles(documents_of(spark, ["b b b a a ä D, 12\n#€"]), rules).collect()
-    assert profile.character_histogram == [300, 400, 50, 50, 100, 100]
-    assert (profile.common_words, profile.word_histogram) == (["b", "a", "ä"], [3, 3, 3, 0, 0, 0])
+    documents = documents_of(spark, ["b b b a a ä D, 12\n#€"])
+    assert common_words(documents).collect() == [("en", ["b", "a", "ä"])]
+    rules = DivergenceRules(min_characters=1, min_words=1, min_profile_documents=1)
+    (profile,) = language_profiles(with_quality_measures(documents), rules).collect()
+    assert profile == ("en", [300, 400, 50, 50, 100, 100], [333, 333, 333, 0, 0, 0])
+
+
+def test_a_flood_of_one_text_does_not_become_the_norm(spark):
+    flood = [f"{'buy now 4$ ' * 500}{number}" for number in range(len(CLEAN) // 2)]
+    kept = drop_low_quality(documents_of(spark, CLEAN + flood))
+    assert [row.text for row in in_id_order(kept)] == CLEAN
 
 
 def test_junk_goes_and_prose_stays_with_its_columns(spark):
@@ -91,15 +101,16 @@ def test_guards_spare_short_texts_and_unknown_languages(spark):
     rows = [(number, text, "en") for number, text in enumerate(CLEAN)]
     rows += [(-3, "q# r# s# t# u# v# w# x# y# z#", "en")]
     rows += [(-2, JUNK[4], "rare"), (-1, JUNK[4], None)]
-    for row in in_id_order(judge_quality(corpus_of(spark, [*rows, (None, None, None)])))[:3]:
+    measured = with_quality_measures(corpus_of(spark, [*rows, (None, None, None)]))
+    for row in in_id_order(with_quality_verdict(measured))[:3]:
         assert (row.kept, row.character_distance, row.word_distance) == (True, None, None)
 
 
 def test_the_verdicts_agree_with_the_quality_labels(spark, sample_tables):
-    judged = queries.quality_verdicts(spark, sample_tables)
+    rated = queries.quality_verdicts(spark, sample_tables)
     for table in ("documents", "labels"):
-        judged = judged.join(queries.read_table(spark, sample_tables, table), "doc_id", "left")
-    rows = judged.collect()
+        rated = rated.join(queries.read_table(spark, sample_tables, table), "doc_id", "left")
+    rows = rated.collect()
     assert [found_counts(row) for row in rows] == [base_counts(row.text) for row in rows]
     assert all(row.kept for row in rows if row.quality == 1 and not row.base_failed)
     junk_kept = [row.kept for row in rows if row.quality == 0]
