@@ -18,11 +18,16 @@ def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_runs(batches: Iterable[pa.Array], limit_bytes: int) -> Iterator[list[str]]:
-    """The texts of the batches in order, in lists of about ``limit_bytes``."""
+def text_slices(batches: Iterable[pa.Array], limit_bytes: int) -> Iterator[pa.Array]:
+    """The texts of the batches in order, in slices of about ``limit_bytes``."""
     for texts in batches:
         for run in runs_of_size(pc.binary_length(texts).to_numpy(), limit_bytes):
-            yield texts[run].to_pylist()
+            yield texts[run]
+
+
+def text_runs(batches: Iterable[pa.Array], limit_bytes: int) -> Iterator[list[str]]:
+    """`text_slices` as Python lists."""
+    return (texts.to_pylist() for texts in text_slices(batches, limit_bytes))
 
 
 def whole_groups(

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding, carried out by the ``tokenizers`` library."""
 
+import operator
 import os
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -14,19 +14,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
-from riskloom.llm.batches import offsets_of, runs_of_size, text_runs
+from riskloom.llm.batches import offsets_of, runs_of_size
 from riskloom.llm.columns import whole_text, with_fields
+from riskloom.llm.distinct_words import word_groups
 from riskloom.llm.piece_model import BPE, BYTE, CONTROL, MARKER, NORMAL, UNKNOWN, PieceModel
 
-_BYTES_PER_CALL = 1 << 20
 _IDS_PER_CALL = 1 << 18
-_REMEMBERED_CHARACTERS = 1 << 22
 
 
 def encode(documents: DataFrame, model: PieceModel, verify: bool = True) -> DataFrame:
     """Add ``token_ids`` and ``has_parity`` to documents with a ``text``, without a shuffle.
 
-    A task encodes each word once, in batches, on as many threads as ``spark.task.cpus`` gives it.
+    Distinct words are encoded in batches, on as many threads as ``spark.task.cpus`` gives a task.
     With ``verify`` the ``sentencepiece`` library encodes every word too, and ``has_parity`` tells
     whether the two agree on all words of the text. Without, it is null.
 
@@ -36,7 +35,18 @@ def encode(documents: DataFrame, model: PieceModel, verify: bool = True) -> Data
 
     @F.arrow_udf("token_ids array<int>, has_parity boolean")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_Encoder(model, verify).encode, text_runs(batches, _BYTES_PER_CALL))
+        tokenizer = _task_tokenizer(model)
+        original = SentencePieceProcessor(model_proto=model.proto) if verify else None
+        for group in word_groups(batches, model):
+            found = [_encode_words(words, tokenizer, original) for words in group.word_lists()]
+            ids, lengths, is_disputed = map(np.concatenate, zip(*found, strict=True))
+            of_words = pa.ListArray.from_arrays(offsets_of(lengths), ids)
+            for numbers, bounds in group.slices:
+                in_order = of_words.take(numbers)
+                of_texts = pa.ListArray.from_arrays(in_order.offsets.take(bounds), in_order.values)
+                agrees = np.diff(offsets_of(is_disputed[numbers])[bounds]) == 0
+                parity = pa.array(agrees) if verify else pa.nulls(len(agrees), pa.bool_())
+                yield pa.StructArray.from_arrays([of_texts, parity], ["token_ids", "has_parity"])
 
     return with_fields(documents, encoded(whole_text()))
 
@@ -121,38 +131,15 @@ def _task_tokenizer(model: PieceModel) -> Tokenizer:
     return build_tokenizer(model)
 
 
-class _Encoder:
-    """Encodes lists of texts, remembering the ids of a bounded amount of words."""
-
-    def __init__(self, model: PieceModel, verify: bool):
-        self._model = model
-        self._tokenizer = _task_tokenizer(model)
-        self._original = SentencePieceProcessor(model_proto=model.proto) if verify else None
-        self._forget()
-
-    def encode(self, texts: list[str]) -> pa.StructArray:
-        if self._characters > _REMEMBERED_CHARACTERS:
-            self._forget()
-        split = [self._model.segments(text) for text in texts]
-        self._learn(list(set(chain.from_iterable(split)).difference(self._ids)))
-        packed = [b"".join(map(self._ids.__getitem__, words)) for words in split]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = offsets_of(np.array([len(row) // ids.itemsize for row in packed]))
-        parity = [None if self._original is None else self._disputed.isdisjoint(w) for w in split]
-        columns = [pa.ListArray.from_arrays(offsets, ids), pa.array(parity, pa.bool_())]
-        return pa.StructArray.from_arrays(columns, ["token_ids", "has_parity"])
-
-    def _learn(self, words: list[str]) -> None:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        found = {word: encoding.ids for word, encoding in zip(words, encodings, strict=True)}
-        if self._original is not None and words:
-            expected = self._original.encode(words, num_threads=TaskContext.get().cpus())
-            pairs = zip(words, expected, strict=True)
-            self._disputed.update(word for word, ids in pairs if ids != found[word])
-        self._ids.update((word, array("i", ids).tobytes()) for word, ids in found.items())
-        self._characters += sum(map(len, words))
-
-    def _forget(self) -> None:
-        self._ids: dict[str, bytes] = {}
-        self._disputed: set[str] = set()
-        self._characters = 0
+def _encode_words(
+    words: list[str], tokenizer: Tokenizer, original: SentencePieceProcessor | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all words, each word's number of them, and whether SentencePiece disputes them."""
+    found = [word.ids for word in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    threads = TaskContext.get().cpus()
+    expected = found if original is None else original.encode(words, num_threads=threads)
+    return (
+        np.fromiter(chain.from_iterable(found), np.int32),
+        np.fromiter(map(len, found), np.int32),
+        np.fromiter(map(operator.ne, found, expected), bool),
+    )

@@ -1,7 +1,6 @@
 """Reading a SentencePiece model file: its pieces, their scores and how it normalises text."""
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +17,6 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 # A trainer message with only its model kind set. Protobuf merges it into an earlier one.
 _UNIGRAM_OVERRIDE = b"\x12\x02\x18\x01"
-_WORD_GAP = re.compile(f" (?<=[^ {MARKER}] )(?=.)", re.DOTALL)
 
 
 @dataclass(frozen=True, repr=False)
@@ -104,13 +102,6 @@ class PieceModel:
             steps.append(normalizers.Prepend(MARKER))
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
-    def segments(self, text: str) -> list[str]:
-        """Parts of a text whose encodings, put together, are the encoding of the text.
-
-        These are its words, unless the model has pieces or rules that reach across a space.
-        """
-        return _WORD_GAP.split(text) if self.words_are_independent else [text]
-
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and value of each field of a protobuf message."""

@@ -5,26 +5,25 @@ from itertools import chain
 from math import inf
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskloom.llm.batches import text_runs
+from riskloom.llm.batches import offsets_of
 from riskloom.llm.columns import whole_text, with_fields
+from riskloom.llm.distinct_words import word_groups
 from riskloom.llm.piece_model import MARKER, UNIGRAM, PieceModel
 
 # How far below the worst piece SentencePiece scores a character that has no piece.
 UNKNOWN_PENALTY = 10.0
 
-_BYTES_PER_CALL = 1 << 20
-_REMEMBERED_CHARACTERS = 1 << 23
-
 
 def count_tokens(documents: DataFrame, model: PieceModel, name: str = "n_tokens") -> DataFrame:
     """Add the number of tokens in each ``text`` as the column ``name``, without a shuffle.
 
-    It is the length of what ``piece_coding.encode`` gives. A task counts each word once, with the
+    It is the length of what ``piece_coding.encode`` gives. A recurring word is counted once, by the
     ``ViterbiCounter`` for a unigram model. The scores of a BPE model only rank its merges, so the
     best path is not its encoding; its words are merged by the ``sentencepiece`` library instead.
 
@@ -35,15 +34,10 @@ def count_tokens(documents: DataFrame, model: PieceModel, name: str = "n_tokens"
     @F.arrow_udf("bigint")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count_each = _word_counter(model)
-        known, characters = {}, 0
-        for texts in text_runs(batches, _BYTES_PER_CALL):
-            if characters > _REMEMBERED_CHARACTERS:
-                known, characters = {}, 0
-            split = [model.segments(text) for text in texts]
-            new = list(set(chain.from_iterable(split)).difference(known))
-            known.update(zip(new, count_each(new), strict=True))
-            characters += sum(map(len, new))
-            yield pa.array([sum(map(known.__getitem__, words)) for words in split], pa.int64())
+        for group in word_groups(batches, model):
+            counts = np.fromiter(chain.from_iterable(map(count_each, group.word_lists())), np.int32)
+            for numbers, bounds in group.slices:
+                yield pa.array(np.diff(offsets_of(counts[numbers])[bounds]))
 
     return with_fields(documents, F.struct(counted(whole_text()).alias(name)))
 
