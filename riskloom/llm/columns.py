@@ -22,14 +22,15 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def word_windows(words: Column, size: int) -> Column:
-    """Every run of ``size`` words in order, joined by spaces. Fewer words give no window."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
+def window_at(words: Column, start: Column, size: int) -> Column:
+    """The ``size`` words from a position on, joined by spaces."""
+    later = (part for k in range(1, size) for part in (F.lit(" "), words[start + k]))
+    return F.concat(words[start], *later)
 
-    def window(first: Column, at: Column) -> Column:
-        return F.concat(first, *(c for k in range(1, size) for c in (F.lit(" "), words[at + k])))
 
-    return F.transform(firsts, window)
+def all_but_last(items: Column, count: int) -> Column:
+    """An array without its last ``count`` items; empty if it has no more than those."""
+    return F.slice(items, 1, F.greatest(F.size(items) - count, F.lit(0)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -6,12 +6,21 @@ words, and a second measures every text within its own row. The rest works on th
 
 import math
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import let, quoted, whole_text, with_looked_up, word_windows, words_of
+from riskloom.llm.columns import (
+    all_but_last,
+    let,
+    quoted,
+    whole_text,
+    window_at,
+    with_looked_up,
+    words_of,
+)
 from riskloom.sources.storage import cut_lineage
 
 MIN_WORDS = 10
@@ -33,6 +42,8 @@ CHARACTER_CLASSES = (
 WORD_BINS = 5
 COMMON_WORDS = 2**WORD_BINS - 1
 
+_POSITION_BITS = 31
+
 
 @dataclass(frozen=True)
 class DivergenceRules:
@@ -52,10 +63,12 @@ class DivergenceRules:
 
 def common_words(documents: DataFrame) -> DataFrame:
     """The most used ``words`` of each non-null ``lang`` over all its texts; ties go by spelling."""
-    words = documents.select("lang", F.explode(words_of(whole_text())).alias("word"))
-    of_letters = words.where(F.col("lang").isNotNull() & F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = of_letters.groupBy("lang", "word").count().withColumn("rank", rank)
+    texts = documents.where(F.col("lang").isNotNull())
+    words = texts.select("lang", F.explode(words_of(whole_text())).alias("word"))
+    # Tested this way, the pattern runs once per distinct word; a filter would run on every use.
+    uses = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"), F.count("*")).alias("uses")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
+    ranked = words.groupBy("lang", "word").agg(uses).where("uses > 0").withColumn("rank", rank)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return ranked.where(F.col("rank") <= COMMON_WORDS).groupBy("lang").agg(in_order.alias("words"))
 
@@ -72,32 +85,17 @@ def with_quality_measures(documents: DataFrame) -> DataFrame:
     Long texts are measured whole, repeated rows stay, and columns with the new names are replaced.
     """
 
-    def measures(text: Column, words: Column, common: Column) -> Column:
-        def with_repeats(repeated: Column) -> Column:
+    def measured(found: Column) -> Column:
+        def of_text(text: Column) -> Column:
+            of_words = let(words_of(text), lambda words: _word_measures(words, found["words"]))
             lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-            n_words = F.size(words).cast("bigint")
-            counts = {
-                "n_words": n_words,
-                "word_chars": F.length(F.array_join(words, "")),
-                "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-                "n_dup_lines": let(lines, _surplus),
-                "n_repeat_words": repeated,
-            }
-            is_repetitive = 100 * repeated > MAX_REPEAT_PERCENT * n_words
             return F.struct(
-                *(count.cast("bigint").alias(name) for name, count in counts.items()),
-                ((n_words < MIN_WORDS) | is_repetitive).alias("base_failed"),
-                _character_histogram(text).alias("character_histogram"),
-                _word_histogram(words, common).alias("word_histogram"),
+                of_words.alias("words"),
+                _character_measures(text).alias("characters"),
+                let(lines, _surplus).alias("repeated_lines"),
             )
 
-        return let(let(word_windows(words, REPEAT_WINDOW), _repeated_words), with_repeats)
-
-    def measured(found: Column) -> Column:
-        def of_text(text: Column) -> Column:
-            return let(words_of(text), lambda words: measures(text, words, found["words"]))
-
-        return let(whole_text(), of_text)
+        return let(let(whole_text(), of_text), _named_measures)
 
     return with_looked_up(documents, F.col("lang"), common_words(documents), measured)
 
@@ -177,17 +175,47 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)) / 2)
 
 
+def _named_measures(measures: Column) -> Column:
+    words, characters = measures["words"], measures["characters"]
+    counts = {
+        "n_words": words["count"],
+        "word_chars": characters["in_words"],
+        "n_symbols": characters["symbols"],
+        "n_dup_lines": measures["repeated_lines"],
+        "n_repeat_words": words["repeated"],
+    }
+    counts = {name: count.cast("bigint") for name, count in counts.items()}
+    is_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
+    return F.struct(
+        *(count.alias(name) for name, count in counts.items()),
+        ((counts["n_words"] < MIN_WORDS) | is_repetitive).alias("base_failed"),
+        characters["histogram"].alias("character_histogram"),
+        words["histogram"].alias("word_histogram"),
+    )
+
+
 def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _repeated_words(windows: Column) -> Column:
+def _word_measures(words: Column, common: Column) -> Column:
+    return F.struct(
+        F.size(words).alias("count"),
+        _repeated_words(words).alias("repeated"),
+        _word_histogram(words, common).alias("histogram"),
+    )
+
+
+def _repeated_words(words: Column) -> Column:
     """Sorting brings equal windows together; each then adds the words that the last one left."""
 
+    def spelled(start: Column) -> Column:
+        return F.struct(window_at(words, start, REPEAT_WINDOW).alias("text"), start.alias("start"))
+
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+            before, after = (F.get(ordered, at + step)["text"] for step in (-1, 1))
+            return (entry["text"] == before) | (entry["text"] == after)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -197,22 +225,53 @@ def _repeated_words(windows: Column) -> Column:
 
         return _total(F.transform(starts, added))
 
-    placed = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-    count = let(let(F.sort_array(placed), repeated_starts), covered)
-    return F.when(_surplus(windows) > 0, count).otherwise(0)
+    windows = F.sort_array(F.transform(_suspect_starts(words), spelled))
+    return let(let(windows, repeated_starts), covered)
+
+
+def _suspect_starts(words: Column) -> Column:
+    """The windows that may recur, as a hash of their first and last two words does.
+
+    Spelling out every window would cost more than all other measures together. Here each is one
+    number, with that hash in the high bits and its start in the low ones.
+    """
+
+    def keyed(pairs: Column) -> Column:
+        def key(first: Column, start: Column) -> Column:
+            both = first.bitwiseXOR(F.shiftright(pairs[start + (REPEAT_WINDOW - 2)], 7))
+            return F.shiftleft(both, _POSITION_BITS).bitwiseOR(start)
+
+        return F.sort_array(F.transform(all_but_last(pairs, REPEAT_WINDOW - 2), key))
 
+    def twins(low: Column, high: Column) -> Column:
+        return F.when(F.shiftright(low.bitwiseXOR(high), _POSITION_BITS) == 0, F.array(low, high))
 
-def _character_histogram(text: Column) -> Column:
+    keys = let(_of_neighbours(words, lambda left, right: F.xxhash64(left, right)), keyed)
+    found = F.flatten(F.array_compact(let(keys, lambda ordered: _of_neighbours(ordered, twins))))
+    mask = 2**_POSITION_BITS - 1
+    return F.transform(F.array_distinct(found), lambda key: key.bitwiseAND(mask).cast("int"))
+
+
+def _of_neighbours(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    return F.zip_with(all_but_last(items, 1), F.slice(items, 2, F.size(items)), combine)
+
+
+def _character_measures(text: Column) -> Column:
     """Most of a text is a to z and spaces. Those go in long runs, and only the rest is searched."""
 
-    def combined(spaces: Column, rest: Column) -> Column:
+    def measures(spaces: Column, rest: Column) -> Column:
         plain = F.array(F.length(text) - F.length(rest) - spaces, spaces)
         others = _class_counts(rest, CHARACTER_CLASSES)
-        return F.zip_with(others, plain, lambda count, more: count + F.coalesce(more, F.lit(0)))
+        histogram = F.zip_with(others, plain, lambda n, more: n + F.coalesce(more, F.lit(0)))
+        return F.struct(
+            (F.length(text) - spaces - F.regexp_count(rest, F.lit(r"\s"))).alias("in_words"),
+            F.regexp_count(rest, F.lit("[#*$%&|<>]")).alias("symbols"),
+            histogram.alias("histogram"),
+        )
 
     rest = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
     spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    return let(spaces, lambda count: let(rest, lambda others: combined(count, others)))
+    return let(spaces, lambda count: let(rest, lambda others: measures(count, others)))
 
 
 def _class_counts(text: Column, classes: tuple[str, ...]) -> Column:
@@ -227,7 +286,9 @@ def _class_counts(text: Column, classes: tuple[str, ...]) -> Column:
 
 def _word_histogram(words: Column, common: Column) -> Column:
     def binned(listed: Column) -> Column:
-        ranks = F.transform(words, lambda word: F.find_in_set(word, listed))
+        longest = F.array_max(F.transform(common, F.octet_length))
+        short = let(longest, lambda size: F.filter(words, lambda w: F.octet_length(w) <= size))
+        ranks = F.transform(short, lambda word: F.find_in_set(word, listed))
         return F.transform(F.array_remove(ranks, 0), _bin)
 
     def counted(bins: Column) -> Column:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.byte_index import BLOCK_SIZE, near_links
 from riskloom.llm.columns import (
+    all_but_last,
     let,
     whole_text,
+    window_at,
     with_fields,
     with_looked_up,
-    word_windows,
     words_of,
 )
 from riskloom.llm.components import connected_components
@@ -104,9 +105,12 @@ def _component_minimum(
 def _shingle_hashes(shingle_words: int) -> Column:
     def hashes(words: Column) -> Column:
         is_short = F.size(words).between(1, shingle_words - 1)
-        whole = F.array(F.array_join(words, " "))
-        shingles = F.when(is_short, whole).otherwise(word_windows(words, shingle_words))
-        return F.transform(shingles, lambda shingle: F.xxhash64(shingle))
+        of_whole = F.array(F.xxhash64(F.array_join(words, " ")))
+        of_windows = F.transform(
+            all_but_last(words, shingle_words - 1),
+            lambda _, start: F.xxhash64(window_at(words, start, shingle_words)),
+        )
+        return F.when(is_short, of_whole).otherwise(of_windows)
 
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     return let(words_of(lowered), hashes)

@@ -1,6 +1,7 @@
 """The quality rules, against plain Python and on planted junk."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -62,6 +63,8 @@ def test_base_counts_match_plain_python(spark):
     at_the_limit = [twice + " ".join(map(str, range(n))) for n in (39, 40)]
     long = f"{prose(7, 60_000)}\n{prose(8, 900)}\n{prose(8, 900)}"
     texts = [*ODD_TEXTS, *JUNK, *at_the_limit, "a a a a a", "a a a a a a", "a b " * 4, long]
+    draw = random.Random(0)
+    texts += [" ".join(draw.choices("abc", k=draw.randint(1, 60))) for _ in range(300)]
     measured = with_quality_measures(with_clashes(documents_of(spark, texts), "kept", "N_WORDS"))
     rated = with_quality_verdict(measured)
     rows = in_id_order(rated)
