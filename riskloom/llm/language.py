@@ -36,8 +36,7 @@ def fit_languages(
     not learned from. If none is left, the model knows no language.
     """
     usable = documents.where(whole_text().rlike(r"\p{L}"))
-    labels = documents.select("doc_id", F.col("lang").alias("label"))
-    texts, languages = draw_sample(usable, labels, sample_characters, max_languages)
+    texts, languages = draw_sample(usable, "lang", sample_characters, max_languages)
     model = LanguageCrf(sorted(set(languages)), settings)
     return model.fit(texts, languages) if texts else model
 

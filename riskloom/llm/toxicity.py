@@ -10,7 +10,6 @@ from riskloom.llm.batches import text_runs
 from riskloom.llm.columns import whole_text, with_fields, with_looked_up
 from riskloom.llm.convnet import ConvNet, ConvSettings
 from riskloom.llm.training_sample import draw_sample
-from riskloom.operators.joins import join_lookup
 from riskloom.sources.storage import cut_lineage
 
 SAMPLE_CHARACTERS = 16_000_000
@@ -52,11 +51,11 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
     """The ``threshold`` of each ``lang`` that has the best F1 over all its labelled documents.
 
     Thresholds are multiples of 1/128, and of equally good ones the nearest to a half is taken.
-    A language with fewer than ``min_examples`` of either class gets no row.
+    Repeated rows count once. A language with under ``min_examples`` of a class gets no row.
     """
     step = F.least(F.floor(F.col("score") * THRESHOLD_STEPS), F.lit(THRESHOLD_STEPS - 1))
     stepped = scored.where("lang IS NOT NULL").select("doc_id", "lang", step.alias("reached"))
-    counts = join_lookup(stepped, _usable(labels), ["doc_id"]).groupBy("lang", "reached", "label")
+    counts = stepped.distinct().join(_usable(labels), "doc_id").groupBy("lang", "reached", "label")
     steps = F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1)))
     is_toxic, is_flagged = F.col("label") == 1, F.col("reached") >= F.col("step")
 

@@ -1,43 +1,55 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import whole_text
-from riskloom.operators.joins import join_lookup
 from riskloom.sources.storage import cut_lineage
+from riskloom.sources.tables import small_table
 
 # What a text counts for besides its length, so that the number of texts is bounded too.
 CHARACTERS_PER_TEXT = 100
 
 
 def draw_sample(
-    documents: DataFrame, labels: DataFrame, max_characters: int, max_classes: int = 2
+    documents: DataFrame, labels: DataFrame | str, max_characters: int, max_classes: int = 2
 ) -> tuple[list[str], list]:
-    """Whole texts of at most ``max_characters`` together, and the ``label`` of each.
+    """Whole texts of at most ``max_characters`` together, and the label of each.
 
-    The largest ``max_classes`` classes get equal shares of that bound. Texts are drawn by their
+    ``labels`` is a table of ``doc_id`` and ``label``, or the name of a column of the documents.
+    The largest ``max_classes`` classes get equal shares of the bound. Texts are drawn by their
     hash, so copies count once and the sample does not depend on partitioning. Only the chosen
     texts are shuffled. Rows with a null ``doc_id`` or label are not drawn.
     """
-    texts = documents.select("doc_id", whole_text().alias("text"))
+    own_label = F.col(labels) if isinstance(labels, str) else F.lit(0)
+    texts = documents.select("doc_id", whole_text().alias("text"), own_label.alias("label"))
     drawn = texts.withColumn("draw", F.xxhash64("text"))
-    sized = drawn.select("doc_id", "draw", (F.length("text") + CHARACTERS_PER_TEXT).alias("size"))
-    labelled = join_lookup(sized, labels.select("doc_id", "label").dropna().distinct(), ["doc_id"])
-    pool = cut_lineage(labelled.groupBy("label", "draw", "size").agg(F.min("doc_id").alias("doc_id")))
+    size = (F.length("text") + CHARACTERS_PER_TEXT).alias("size")
+    labelled = drawn.select("doc_id", "draw", size, "label").dropna(subset=["doc_id", "label"])
+    if isinstance(labels, DataFrame):
+        labelled = labelled.drop("label").distinct().join(labels.dropna(), "doc_id")
+    copies = labelled.groupBy("label", "draw", "size")
+    pool = cut_lineage(copies.agg(F.min("doc_id").alias("doc_id")))
 
     totals = pool.groupBy("label").agg(F.sum("size").alias("total"))
     classes = cut_lineage(totals.orderBy(F.desc("total"), "label").limit(max_classes))
     share = max_characters // max(classes.count(), 1)
-    # About twice the share goes on to be ordered, and the running size then cuts it exactly.
-    is_likely = (F.col("draw") / 2.0**64 + 0.5) * F.col("total") <= 2 * share
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    chosen = (
+    # A draw tells about how many characters of its class come before it. Twice the share is listed.
+    before = (F.col("draw") / 2.0**64 + 0.5) * F.col("total")
+    likely = (
         pool.join(F.broadcast(classes), "label")
-        .where(is_likely & (F.col("size") <= share))
-        .select("doc_id", "draw", "label", so_far.alias("so_far"))
-        .where(F.col("so_far") <= share)
+        .where((before <= 2 * share) & (F.col("size") <= share))
+        .orderBy(before, "draw", "label")
+        .limit(2 * max_characters // CHARACTERS_PER_TEXT)
     )
-    fetched = drawn.join(F.broadcast(chosen), ["doc_id", "draw"]).select("draw", "label", "text")
-    sample = fetched.distinct().toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    used, within_share = Counter(), []
+    for text in likely.collect():
+        used[text.label] += text.size
+        if used[text.label] <= share:
+            within_share.append(text)
+    chosen = small_table(documents.sparkSession, within_share, likely.schema.toDDL())
+    fetched = drawn.drop("label").join(F.broadcast(chosen), ["doc_id", "draw"]).distinct()
+    sample = fetched.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
     return sample["text"].to_pylist(), sample["label"].to_pylist()
