@@ -7,6 +7,7 @@ tests make a method too large for the JVM to compile.
 
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,18 @@ ENTRIES_PER_PASS = 200_000
 Tree = dict[int, Row]
 
 
+class Ending(NamedTuple):
+    """A leaf or an absent child, where walks end with ``value``, and the ``fields`` on its path.
+
+    ``failed`` has for each row one bit per field, set if a test of that field leads elsewhere.
+    """
+
+    node_no: int
+    value: float
+    fields: tuple[str, ...]
+    failed: np.ndarray
+
+
 def score_ensembles(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add ``forest_probability`` and ``boosted_probability``; null for a model without trees.
 
@@ -37,7 +50,7 @@ def score_ensembles(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     tree_counts = dict.fromkeys(ENSEMBLES, 0)
     scored = facts.withColumns(dict.fromkeys(ENSEMBLES, F.lit(0.0)))
-    for pass_no, trees in enumerate(_passes(nodes.where(F.col("model").isin(*ENSEMBLES)))):
+    for pass_no, trees in enumerate(tree_passes(nodes.where(F.col("model").isin(*ENSEMBLES)))):
         if pass_no:
             scored = cut_lineage(scored)
         totals = {model: F.col(model) + F.col("_sums")[model] for model in ENSEMBLES}
@@ -53,7 +66,7 @@ def score_ensembles(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _passes(nodes: DataFrame) -> Iterator[list[Tree]]:
+def tree_passes(nodes: DataFrame) -> Iterator[list[Tree]]:
     """Stream the trees that have a root, in batches of bounded size."""
     ordered = nodes.repartition("model", "tree_no").sortWithinPartitions(
         "model", "tree_no", "node_id"
@@ -73,12 +86,23 @@ def _passes(nodes: DataFrame) -> Iterator[list[Tree]]:
         yield batch
 
 
+def added_to(rows: DataFrame, column: str, figures: Column) -> Column:
+    """An array of one pass's figures, plus those that earlier passes left in a column, if any."""
+    return F.zip_with(column, figures, lambda a, b: a + b) if column in rows.columns else figures
+
+
+def as_lists(figures: np.ndarray) -> pa.ListArray:
+    """A matrix with one column per row of a batch, as one list per row."""
+    offsets = np.arange(0, figures.size + 1, len(figures), np.int32)
+    return pa.ListArray.from_arrays(offsets, figures.T.ravel())
+
+
 def _sums_by_model(trees: list[Tree]) -> Column:
     """A struct with, for each ensemble, the sum of the values that its trees give the row."""
 
     @F.arrow_udf(", ".join(f"{model} double" for model in ENSEMBLES))
     def sums(fields: pa.Array) -> pa.Array:
-        batch, totals = _Batch(fields), {model: np.zeros(len(fields)) for model in ENSEMBLES}
+        batch, totals = FieldBatch(fields), {model: np.zeros(len(fields)) for model in ENSEMBLES}
         for tree in trees:
             totals[tree[1].model] += batch.walk(tree)
         return pa.StructArray.from_arrays(totals.values(), ENSEMBLES)
@@ -86,7 +110,7 @@ def _sums_by_model(trees: list[Tree]) -> Column:
     return sums(F.struct(*INPUT_FIELDS))
 
 
-class _Batch:
+class FieldBatch:
     """The input fields of some facts, in a form that trees can test quickly."""
 
     def __init__(self, fields: pa.StructArray):
@@ -114,7 +138,22 @@ class _Batch:
                     ends[rows.compress(taken)] = node.node_value
         return ends
 
-    def _goes_left(self, node: Row, rows: np.ndarray) -> np.ndarray:
+    def endings(self, tree: Tree) -> Iterator[Ending]:
+        """Every place where a walk of the tree can end, in an order that the rows do not affect."""
+        pending = [Ending(1, tree[1].node_value, (), np.zeros(self._size, np.uint16))]
+        while pending:
+            here = pending.pop()
+            if (node := tree.get(here.node_no)) is None or node.feature is None:
+                yield here
+                continue
+            fields = tuple(dict.fromkeys((*here.fields, node.feature)))
+            bit = np.uint16(1 << fields.index(node.feature))
+            left = self._goes_left(node, slice(None))
+            for child, strays in ((2 * here.node_no, ~left), (2 * here.node_no + 1, left)):
+                value = tree.get(child, node).node_value
+                pending.append(Ending(child, value, fields, here.failed | strays * bit))
+
+    def _goes_left(self, node: Row, rows: np.ndarray | slice) -> np.ndarray:
         values = self._values[node.feature][rows]
         if node.feature in NUMBER_FIELDS:
             left = values <= (np.nan if node.threshold is None else node.threshold)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.algorithms import FOREST
+from riskloom.models.dependence import dependence_curves
 from riskloom.models.fitting import fit_model, score_messages
 from riskloom.models.scorecard import (
     CONTRIBUTIONS,
@@ -10,6 +11,7 @@ from riskloom.models.scorecard import (
     reasons_for_rejection,
     shuffle_importance,
 )
+from riskloom.models.shapley import shapley_values
 from riskloom.models.tree_tables import score_ensembles
 from riskloom.operators.drift import monthly_score_drift
 from riskloom.operators.facts import labelled
@@ -17,6 +19,7 @@ from riskloom.operators.monitoring import branch_overrides, contribution_shift,
 from riskloom.plans.inputs import APPLICATION_KEY, load_facts
 from riskloom.sources.storage import output_folder
 from riskloom.sources.tables import load_table
+from riskloom.workers import spread
 
 
 def model_reload_scoring(
@@ -40,6 +43,18 @@ def saved_ensemble_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(APPLICATION_KEY, "forest_probability", "boosted_probability")
 
 
+def ensemble_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every score of the saved tree models by the exact Shapley value of each field."""
+    nodes = load_table(spark, data_dir, "model_nodes")
+    return shapley_values(spread(load_facts(spark, data_dir)), nodes, APPLICATION_KEY)
+
+
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the saved tree models' mean score moves when one field is set for everyone."""
+    nodes = load_table(spark, data_dir, "model_nodes")
+    return dependence_curves(spread(load_facts(spark, data_dir)), nodes)
+
+
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name up to three inputs that most lower the score of each application the model rejects."""
     applications = load_facts(spark, data_dir)
