@@ -6,6 +6,7 @@ from itertools import product
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 
 MODEL_SEED = 42
 
@@ -17,6 +18,9 @@ GridPoint = tuple[float, float]
 # Well beyond the tuned forest's depths, so that the yardstick shows what deep trees would give.
 # MLlib cannot grow trees without a limit, and each further level can double the time and the model.
 BASELINE_FOREST_DEPTH = 10
+BASELINE_FOREST_TREES = 120
+
+RIDGE_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -102,7 +106,27 @@ def baseline_estimators(
             maxIter=300, regParam=1 / training_rows, standardization=False
         ),
         "baseline_forest": RandomForestClassifier(
-            numTrees=120, maxDepth=forest_depth, **_FOREST_SETTINGS
+            numTrees=BASELINE_FOREST_TREES, maxDepth=forest_depth, **_FOREST_SETTINGS
         ),
         "baseline_boosting": GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=MODEL_SEED),
     }
+
+
+def converged_ridge(penalty: float = RIDGE_PENALTY) -> Estimator:
+    """A logistic model with a ridge penalty on its standardised weights, run to its one optimum."""
+    return LogisticRegression(regParam=penalty, maxIter=1000, tol=1e-12)
+
+
+def unpruned_forest(depth: int) -> Estimator:
+    """The baseline forest with every split that it grew, predicting the column ``probability``.
+
+    MLlib's classifier merges neighbouring leaves that favour the same class. Regression on the 0/1
+    label keeps them and rates splits alike, since that label's variance is half its Gini impurity.
+    """
+    return RandomForestRegressor(
+        numTrees=BASELINE_FOREST_TREES,
+        maxDepth=depth,
+        featureSubsetStrategy="sqrt",
+        predictionCol="probability",
+        **_FOREST_SETTINGS,
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.fields import TEST, VALIDATION
 from riskloom.functions.decisions import CONFUSION_COUNTS
+from riskloom.models.blending import blend_models
 from riskloom.operators import bootstrap, calibration, comparison, ranking, selection, thresholds
 from riskloom.operators.selection import RUN_MODEL, on_holdout
 from riskloom.plans.inputs import load_scores, load_test_scores
@@ -105,3 +106,8 @@ def bootstrap_auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_profit_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a 95% bootstrap interval for each model's expected profit on test rows."""
     return bootstrap.profit_interval(load_test_scores(spark, data_dir), RUN_MODEL)
+
+
+def stacked_model_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blend each run's tuned models on validation cases, and test the blend against the best."""
+    return blend_models(load_scores(spark, data_dir))
