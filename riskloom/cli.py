@@ -15,6 +15,7 @@ from riskloom.operators.quality import summarise_quality
 from riskloom.plans.catalog import JOBS, purpose, run_job
 from riskloom.plans.credit_run import credit_run
 from riskloom.plans.ingest.csv_load import ingest_deliveries
+from riskloom.plans.ingest.csv_repair import DeliveryTable
 from riskloom.plans.ingest.table_build import TableBuild
 from riskloom.session import build_session
 from riskloom.sources.deliveries import read_deliveries
@@ -77,6 +78,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return summarise_quality(ingest_deliveries(deliveries, options.output, Run()))
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load CSV files, replacing only the deliveries that are read from another copy than before."""
+    table = DeliveryTable(spark, options.output)
+    table.load(read_deliveries(spark, options.source, options.fallback), Run())
+    return table.inventory()
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the applications as fact and feature tables, or finish a build that was stopped."""
     build = TableBuild(spark, options.output)
@@ -125,12 +133,12 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--event-log", help="existing folder for Spark's event log")
         return added
 
-    run, load = command("run", _run), command("load", _load)
+    run, load, sync = command("run", _run), command("load", _load), command("sync", _sync)
     build, score = command("build", _build), command("score", _score)
     job, stream = command("job", _job), command("stream", _stream)
 
     source = os.environ.get(SOURCE_VARIABLE)
-    for reads_csv in (run, load):
+    for reads_csv in (run, load, sync):
         reads_csv.add_argument(
             "--source",
             default=source,

@@ -13,6 +13,7 @@ from riskloom.operators.facts import (
     with_features,
     with_lineage,
 )
+from riskloom.operators.history import TRACKED, application_versions
 from riskloom.operators.messages import (
     MESSAGE_ORDER,
     count_parse_outcomes,
@@ -102,3 +103,17 @@ def fact_upsert(
     for batch in split_by_time(feed, "received_at", batches):
         table.merge(facts_from_text(batch).select(*columns, "sent_at"))
     return table.read().select(*columns)
+
+
+def application_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build every application's audit trail: each version, when it held and what it changed.
+
+    The stored table also has the branch and the sixteen fields of each version.
+    """
+    feed = without_redeliveries(load_table(spark, data_dir, "application_feed"))
+    stored = load_facts(spark, data_dir)
+    versions = application_versions(stored, facts_from_text(feed), APPLICATION_KEY)
+    path = f"{output_folder(spark, output_dir)}/application_history"
+    return write_table(versions, path).drop(*TRACKED)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.joins import fits_broadcast
+from riskloom.operators.joins import fits_broadcast, join_lookup
 from riskloom.operators.messages import latest_per_key
 from riskloom.sources.sinks import read_table, write_by_target
 from riskloom.sources.storage import (
@@ -115,6 +115,14 @@ class KeyedTable:
             rewritten = latest_per_key(in_key_order, key, self._order)
         self._commit(rewritten, kept_files=[file for file in files if file not in stale_files])
 
+    def exchange(self, groups: DataFrame, rows: DataFrame) -> None:
+        """In one commit, drop all rows that match one of ``groups`` and add ``rows`` instead."""
+        holding = join_lookup(self.read(), groups, groups.columns, "semi").select(FILE).distinct()
+        stale_files = {file for (file,) in holding.collect()}
+        others = join_lookup(self.read(stale_files), groups, groups.columns, "anti")
+        kept_files = [file for file in self.files() if file not in stale_files]
+        self._commit(rows.unionByName(others.select(*rows.columns)), kept_files)
+
     def compact(self) -> None:
         """Combine the small files that merges leave, in key order, without reading large ones."""
         files = self.files()
