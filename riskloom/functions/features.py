@@ -18,6 +18,7 @@ DERIVED_FEATURE_SQL = {
     "high_credit_limit_flag": f"if({finite_sql('a14')} >= {HIGH_CREDIT_LIMIT}, 1, 0)",
 }
 DERIVED_FEATURES = tuple(DERIVED_FEATURE_SQL)
+FLAG_FEATURES = ("has_credit_history_flag", "high_credit_limit_flag")
 
 # The ten numeric model inputs, in the order that they have in a feature vector.
 NUMBER_INPUTS = (*NUMBER_FIELDS, *DERIVED_FEATURES)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import binning, drift, profiling, quality
-from riskloom.operators.facts import labelled, submission_month
-from riskloom.plans.inputs import load_facts
+from riskloom.functions.features import FLAG_FEATURES, NUMBER_INPUTS
+from riskloom.operators import binning, correlation, drift, profiling, quality
+from riskloom.operators.facts import labelled, submission_month, with_features
+from riskloom.plans.inputs import APPLICATION_KEY, load_facts
 from riskloom.plans.reports.publisher import Publisher
 from riskloom.sources.sinks import write_json
 from riskloom.sources.storage import output_folder
+from riskloom.workers import spread
 
 
 def quality_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,3 +74,10 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure month by month how far each field has moved from the rows that models train on."""
     return drift.monthly_field_drift(load_facts(spark, data_dir))
+
+
+def input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the ten numeric inputs and the label pairwise, to find redundant inputs."""
+    features = with_features(labelled(spread(load_facts(spark, data_dir))))
+    columns, flags = (*NUMBER_INPUTS, "target"), (*FLAG_FEATURES, "target")
+    return correlation.correlations(features, APPLICATION_KEY, columns, flags)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import scaling
 from riskloom.operators.facts import Run
+from riskloom.operators.load_parts import part_balance
 from riskloom.operators.selection import best_predictions, is_tuned, measure_models, with_fits
-from riskloom.plans.inputs import load_facts, load_test_scores
+from riskloom.plans.inputs import APPLICATION_KEY, load_facts, load_test_scores
 from riskloom.plans.reports.publisher import Publisher
+from riskloom.sources.sinks import write_table
 from riskloom.sources.storage import cut_lineage, output_folder
 from riskloom.sources.tables import load_table
 
@@ -92,3 +94,15 @@ def scaling_experiment(
     timings = scaling.time_loads(load_facts(spark, data_dir), Run())
     timings.write.parquet(f"{output_folder(spark, output_dir)}/scaling_timings.parquet", "append")
     return scaling.cost_report(timings)
+
+
+def load_part_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Shuffle every copied row of the scaling loads into parts, and show how evenly they land.
+
+    The stored table also has each load's ``elapsed_seconds``.
+    """
+    parts = part_balance(load_facts(spark, data_dir), APPLICATION_KEY)
+    path = f"{output_folder(spark, output_dir)}/load_part_balance"
+    return write_table(parts, path).drop("elapsed_seconds")
