@@ -22,20 +22,26 @@ from riskloom.llm.piece_model import BPE, BYTE, CONTROL, MARKER, NORMAL, UNKNOWN
 _IDS_PER_CALL = 1 << 18
 
 
-def encode(documents: DataFrame, model: PieceModel, verify: bool = True) -> DataFrame:
+def encode(
+    documents: DataFrame, model: PieceModel, verify: bool = True, decode_again: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``has_parity`` to documents with a ``text``, without a shuffle.
 
     Distinct words are encoded in batches, on as many threads as ``spark.task.cpus`` gives a task.
     With ``verify`` the ``sentencepiece`` library encodes every word too, and ``has_parity`` tells
     whether the two agree on all words of the text. Without, it is null.
 
+    ``decode_again`` also adds ``decoded_text``. It is what `decoded` gives for the ids, without the
+    second Python worker and tokenizer that this would take in every task.
+
     A null or empty text has no tokens, and a long one is encoded whole. Repeated rows stay, and
     columns with the names of the new ones are replaced.
     """
+    fields = "token_ids array<int>, has_parity boolean"
 
-    @F.arrow_udf("token_ids array<int>, has_parity boolean")
+    @F.arrow_udf(f"{fields}, decoded_text string" if decode_again else fields)
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _task_tokenizer(model)
+        tokenizer, is_shown = _task_tokenizer(model), _shown_ids(model)
         original = SentencePieceProcessor(model_proto=model.proto) if verify else None
         for group in word_groups(batches, model):
             found = [_encode_words(words, tokenizer, original) for words in group.word_lists()]
@@ -46,7 +52,11 @@ def encode(documents: DataFrame, model: PieceModel, verify: bool = True) -> Data
                 of_texts = pa.ListArray.from_arrays(in_order.offsets.take(bounds), in_order.values)
                 agrees = np.diff(offsets_of(is_disputed[numbers])[bounds]) == 0
                 parity = pa.array(agrees) if verify else pa.nulls(len(agrees), pa.bool_())
-                yield pa.StructArray.from_arrays([of_texts, parity], ["token_ids", "has_parity"])
+                added = {"token_ids": of_texts, "has_parity": parity}
+                if decode_again:
+                    parts = _decode_lists(of_texts, tokenizer, is_shown)
+                    added["decoded_text"] = pa.chunked_array(parts, pa.string()).combine_chunks()
+                yield pa.StructArray.from_arrays(added.values(), list(added))
 
     return with_fields(documents, encoded(whole_text()))
 
@@ -60,16 +70,9 @@ def decoded(token_ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _task_tokenizer(model)
-        is_shown = np.array([kind != CONTROL for kind in model.piece_kinds] + [False])
+        tokenizer, is_shown = _task_tokenizer(model), _shown_ids(model)
         for batch in batches:
-            lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for run in runs_of_size(lengths, _IDS_PER_CALL):
-                ids = batch[run].flatten().fill_null(-1).to_numpy()
-                shown = is_shown[np.clip(ids, -1, len(model.pieces))]
-                cuts = offsets_of(shown)[offsets_of(lengths[run])[1:-1]]
-                rows = [row.tolist() for row in np.split(ids[shown], cuts)]
-                yield pa.array(tokenizer.decode_batch(rows, False), pa.string())
+            yield from _decode_lists(batch, tokenizer, is_shown)
 
     return texts(token_ids)
 
@@ -143,3 +146,21 @@ def _encode_words(
         np.fromiter(map(len, found), np.int32),
         np.fromiter(map(operator.ne, found, expected), bool),
     )
+
+
+def _shown_ids(model: PieceModel) -> np.ndarray:
+    """Whether each id stands for text. The spare last entry is for ids outside the vocabulary."""
+    return np.array([kind != CONTROL for kind in model.piece_kinds] + [False])
+
+
+def _decode_lists(
+    id_lists: pa.Array, tokenizer: Tokenizer, is_shown: np.ndarray
+) -> Iterator[pa.Array]:
+    """The texts of the lists in order, a bounded number of ids at a time."""
+    lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
+    for run in runs_of_size(lengths, _IDS_PER_CALL):
+        ids = id_lists[run].flatten().fill_null(-1).to_numpy()
+        shown = is_shown[np.clip(ids, -1, len(is_shown) - 1)]
+        cuts = offsets_of(shown)[offsets_of(lengths[run])[1:-1]]
+        rows = [row.tolist() for row in np.split(ids[shown], cuts)]
+        yield pa.array(tokenizer.decode_batch(rows, False), pa.string())

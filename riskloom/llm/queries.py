@@ -40,12 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *columns: str) ->
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's token ids, whether SentencePiece agrees, and whether they decode to it."""
     model = PieceModel.load(model_path)
-    return piece_coding.encode(_texts(spark, data_dir), model).select(
+    return piece_coding.encode(_texts(spark, data_dir), model, decode_again=True).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "has_parity",
-        (piece_coding.decoded(F.col("token_ids"), model) == whole_text()).alias("round_trips"),
+        (F.col("decoded_text") == whole_text()).alias("round_trips"),
     )
 
 
