@@ -1,10 +1,12 @@
 """The training jobs as they run on large tables, here forced on a few made-up applications."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
-from riskloom.models import fitting, training_set
+from riskloom.models import fitting, forests, training_set, tuning
 from riskloom.models.algorithms import FOREST
 from riskloom.plans.inputs import APPLICATION_KEY
 from tests import brute_force, made_up
@@ -33,3 +35,18 @@ def test_a_forest_on_many_rows_learns_whatever_their_layout(facts):
     assert scored.equals(scores(facts.repartition(3)))
     flag_auc = brute_force.auc(scored["target"], scored["a9"] == "t")
     assert brute_force.auc(scored["target"], scored["probability"]) > max(flag_auc, 0.7)
+
+
+def test_a_folds_forests_share_the_levels_of_their_trees(facts, monkeypatch):
+    def counted(blocks, coding, trees, seed):
+        levels.append(len(trees))
+        return choose(blocks, coding, trees, seed)
+
+    choose, levels = forests._choose_splits, []
+    monkeypatch.setattr(forests, "_choose_splits", counted)
+    family = replace(FOREST, tuned={"numTrees": (4, 8), "maxDepth": (1, 2)})
+    (search,) = tuning.search_grids(facts, APPLICATION_KEY, [family])
+    assert 3 * 8 < sum(levels) <= 3 * 8 * 2
+    smallest = replace(FOREST, tuned={"numTrees": (4,), "maxDepth": (1,)})
+    (alone,) = tuning.search_grids(facts, APPLICATION_KEY, [smallest])
+    assert alone.trials == search.trials[:1]
