@@ -6,8 +6,9 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
-from riskloom.models import fitting, forests, training_set, tuning
+from riskloom.models import curves, fitting, forests, training_set, tuning
 from riskloom.models.algorithms import FOREST
+from riskloom.operators.sampling import with_split
 from riskloom.plans.inputs import APPLICATION_KEY
 from tests import brute_force, made_up
 from tests.support import facts_of
@@ -50,3 +51,13 @@ def test_a_folds_forests_share_the_levels_of_their_trees(facts, monkeypatch):
     smallest = replace(FOREST, tuned={"numTrees": (4,), "maxDepth": (1,)})
     (alone,) = tuning.search_grids(facts, APPLICATION_KEY, [smallest])
     assert alone.trials == search.trials[:1]
+
+
+def test_a_forest_cut_from_a_deeper_one_is_the_one_grown_to_that_depth(facts):
+    rows = with_split(facts, APPLICATION_KEY)
+    shallow, deep = curves.depth_curve(rows, APPLICATION_KEY, depths=(2, 7)).collect()
+    (alone,) = curves.depth_curve(rows, APPLICATION_KEY, depths=(2,)).collect()
+    assert shallow[:-1] == alone[:-1]
+    assert (shallow.deepest_leaf, deep.deepest_leaf) == (2, 7)
+    assert shallow.leaves <= 120 * 4 < deep.leaves
+    assert deep.train_auc > max(shallow.train_auc, deep.validation_auc)
