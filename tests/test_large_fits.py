@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
 from riskloom.models import curves, fitting, forests, training_set, tuning
-from riskloom.models.algorithms import FOREST
+from riskloom.models.algorithms import BOOSTING, FOREST
 from riskloom.operators.sampling import with_split
 from riskloom.plans.inputs import APPLICATION_KEY
 from tests import brute_force, made_up
@@ -61,3 +61,12 @@ def test_a_forest_cut_from_a_deeper_one_is_the_one_grown_to_that_depth(facts):
     assert (shallow.deepest_leaf, deep.deepest_leaf) == (2, 7)
     assert shallow.leaves <= 120 * 4 < deep.leaves
     assert deep.train_auc > max(shallow.train_auc, deep.validation_auc)
+
+
+def test_the_refitted_winner_is_a_plain_fit_on_all_rows(facts):
+    settings = {"maxDepth": (2,), "stepSize": (0.1,)}
+    family = replace(BOOSTING, fixed={"maxIter": 2, "seed": 42}, tuned=settings)
+    ((_, tuned),) = tuning.tune_models(facts, APPLICATION_KEY, [family])
+    plain = fitting.fit_model(family, facts, APPLICATION_KEY)
+    found, expected = (fitting.score(model.pipeline, facts).toPandas() for model in (tuned, plain))
+    assert list(found["probability"]) == pytest.approx(list(expected["probability"]))
