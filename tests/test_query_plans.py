@@ -82,3 +82,7 @@ def test_loads_are_really_copied(plan_of):
 def test_sketches_are_not_held_to_the_cores_that_the_cluster_starts_with(plan_of):
     limits = re.findall(r"Coalesce\n.*\nArguments: (\d+)", plan_of("approx_numeric_percentiles"))
     assert limits == [str(MAX_SKETCH_TASKS)]
+
+
+def test_copies_are_totalled_without_a_hash_lookup(plan_of):
+    assert set(re.findall(r"Keys.*", plan_of("replicated_load_totals"))) == {"Keys: []"}
