@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
-from riskloom.models import curves, fitting, forests, training_set, tuning
+from riskloom.models import backtest, curves, fitting, forests, training_set, tuning
 from riskloom.models.algorithms import BOOSTING, FOREST
 from riskloom.operators.sampling import with_split
 from riskloom.plans.inputs import APPLICATION_KEY
@@ -70,3 +70,14 @@ def test_the_refitted_winner_is_a_plain_fit_on_all_rows(facts):
     plain = fitting.fit_model(family, facts, APPLICATION_KEY)
     found, expected = (fitting.score(model.pipeline, facts).toPandas() for model in (tuned, plain))
     assert list(found["probability"]) == pytest.approx(list(expected["probability"]))
+
+
+def test_a_backtest_stores_each_quarter_apart(facts, monkeypatch):
+    def noted(rows, key, tasks):
+        quarters.append(rows.select("quarter_start").distinct().count())
+        return fitting.arranged(rows, key, tasks)
+
+    quarters = []
+    monkeypatch.setattr(backtest, "arranged", noted)
+    results = backtest.backtest_by_quarter(facts, APPLICATION_KEY).collect()
+    assert results and quarters == [1] * (len(results) + 1)
