@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
-from riskloom.models import backtest, curves, fitting, forests, training_set, tuning
+from riskloom.models import backtest, curves, fitting, forests, insight, training_set, tuning
 from riskloom.models.algorithms import BOOSTING, FOREST
 from riskloom.operators.sampling import with_split
 from riskloom.plans.inputs import APPLICATION_KEY
@@ -81,3 +81,22 @@ def test_a_backtest_stores_each_quarter_apart(facts, monkeypatch):
     monkeypatch.setattr(backtest, "arranged", noted)
     results = backtest.backtest_by_quarter(facts, APPLICATION_KEY).collect()
     assert results and quarters == [1] * (len(results) + 1)
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    def noted(vectors):
+        stored = store(vectors)
+        sizes.extend(stored.select("label").rdd.glom().map(len).collect())
+        return stored
+
+    store, sizes = fitting.cut_lineage, []
+    monkeypatch.setattr(fitting, "MAX_ROWS_PER_LINEAR_TASK", 30)
+    monkeypatch.setattr(fitting, "cut_lineage", noted)
+    return sizes
+
+
+def test_no_task_of_the_ridge_fit_holds_too_many_rows(facts, stored_sizes):
+    insight.ridge_effects(facts.coalesce(4))
+    assert sum(stored_sizes) == 400
+    assert max(stored_sizes) <= 30
