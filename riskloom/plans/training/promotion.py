@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.fields import INPUT_FIELDS, TEST, TRAIN
 from riskloom.functions.decisions import prediction
 from riskloom.models.algorithms import BOOSTING, FOREST, converged_ridge
-from riskloom.models.fitting import fit_prepared, stored_vectors
+from riskloom.models.fitting import fit_prepared, in_bounded_tasks, stored_vectors
 from riskloom.models.preparation import InputStatistics, one_hot_preparation, statistics_by_part
 from riskloom.models.scorecard import Scorecard, terms_of
 from riskloom.models.tree_tables import score_ensembles
@@ -22,7 +22,7 @@ from riskloom.operators.sampling import in_split
 from riskloom.sources.sinks import swap_table, write_table
 from riskloom.sources.storage import cut_lineage, glob_escape
 from riskloom.sources.tables import small_table
-from riskloom.workers import concurrently, spread
+from riskloom.workers import concurrently
 
 PENDING = "pending"
 CHALLENGER = "challenger"
@@ -46,7 +46,7 @@ def promote_best(
     is empty and the model in service stays, with its decisions.
     """
     spark, path = facts.sparkSession, f"{output_dir}/model_comparison"
-    rows = cut_lineage(spread(_split_by_quarter(facts, key)))
+    rows = cut_lineage(in_bounded_tasks(_split_by_quarter(facts, key), facts.count()))
     parts = statistics_by_part(labelled(rows), F.col("split"))
     if not all(parts.get(part, InputStatistics()).has_both_classes for part in (TRAIN, TEST)):
         return write_table(small_table(spark, [], _COMPARISON), path)

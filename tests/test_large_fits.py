@@ -8,10 +8,12 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from riskloom.models import backtest, curves, fitting, forests, insight, training_set, tuning
 from riskloom.models.algorithms import BOOSTING, FOREST
+from riskloom.operators.facts import Run
 from riskloom.operators.sampling import with_split
 from riskloom.plans.inputs import APPLICATION_KEY
+from riskloom.plans.training.promotion import promote_best
 from tests import brute_force, made_up
-from tests.support import facts_of
+from tests.support import facts_of, table_of
 
 
 @pytest.fixture(autouse=True)
@@ -100,3 +102,9 @@ def test_no_task_of_the_ridge_fit_holds_too_many_rows(facts, stored_sizes):
     insight.ridge_effects(facts.coalesce(4))
     assert sum(stored_sizes) == 400
     assert max(stored_sizes) <= 30
+
+
+def test_no_task_of_the_challenger_holds_too_many_rows(spark, facts, stored_sizes, tmp_path):
+    saved = (table_of(spark, name, []) for name in ("model_terms", "model_nodes"))
+    promote_best(facts.coalesce(4), APPLICATION_KEY, *saved, str(tmp_path), Run())
+    assert 0 < max(stored_sizes) <= 30
