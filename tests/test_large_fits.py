@@ -108,3 +108,10 @@ def test_no_task_of_the_challenger_holds_too_many_rows(spark, facts, stored_size
     saved = (table_of(spark, name, []) for name in ("model_terms", "model_nodes"))
     promote_best(facts.coalesce(4), APPLICATION_KEY, *saved, str(tmp_path), Run())
     assert 0 < max(stored_sizes) <= 30
+
+
+def test_the_loss_trace_boosts_on_coded_rows(facts, monkeypatch):
+    monkeypatch.setattr(insight, "BOOSTING", replace(BOOSTING, fixed={"maxIter": 3, "seed": 42}))
+    trace = insight.loss_by_round(with_split(facts, APPLICATION_KEY), APPLICATION_KEY).collect()
+    first, second, third = (row.train_loss for row in trace)
+    assert first > second > third > 0
