@@ -18,10 +18,16 @@ from riskloom.sources.storage import (
     note_made_here,
     retire,
 )
+from riskloom.sources.tables import small_table
 
 # A data file is known by the end of its path: write=<id>/target_bucket=<target>/<name>.
 FILE = "_file"
 _FILE_DEPTH = 3
+_FILE_NO = "_file_no"
+_ROW_NO = "_row_no"
+
+# Replaced rows are marked in bitmaps of this many 64-bit words.
+_WORDS_PER_PAGE = 16
 
 # Compaction leaves files of this size or more alone.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
@@ -38,7 +44,7 @@ class KeyedTable:
     just the current rows there. Those of this run are deleted, and those of earlier runs are kept
     in ``retired``. A DataFrame that was read before a merge must be read again after it.
 
-    Large writes are in key order. Changes mostly concern recent keys, and so touch few files.
+    Large batches are written in key order. Changes mostly concern recent keys, so touch few files.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str]):
@@ -73,8 +79,8 @@ class KeyedTable:
     def merge(self, changes: DataFrame) -> None:
         """Insert new keys and replace the rows that ``changes`` has a later version of.
 
-        The keys of a small batch are broadcast, so no stored row is shuffled. For a large one,
-        the files that it touches are shuffled once, into key order; unique keys cannot be skewed.
+        No stored row is shuffled: only keys are matched, by broadcast if the batch is small, and
+        the replaced rows are then left out of their files by position.
         """
         key, version = self._key, F.struct(*self._order)
         latest, files = latest_per_key(changes, key, self._order), self.files()
@@ -92,13 +98,13 @@ class KeyedTable:
 
         # This reads only the key and order columns, and only of files in the batch's key range.
         matches = cut_lineage(
-            self.read()
+            self._placed(files, files)
             .where(F.col(key).between(lowest, highest))
             .join(lookup(offers.select(key, version.alias("_offered"))), key)
-            .select(key, FILE, (F.col("_offered") > version).alias("replaced"))
+            .select(key, _FILE_NO, _ROW_NO, (F.col("_offered") > version).alias("replaced"))
         )
-        by_file = matches.groupBy(FILE).agg(F.count("*"), F.bool_or("replaced")).collect()
-        stale_files = {file for file, _, is_stale in by_file if is_stale}
+        by_file = matches.groupBy(_FILE_NO).agg(F.count("*"), F.bool_or("replaced")).collect()
+        stale_files = {files[number] for number, _, is_stale in by_file if is_stale}
         if not stale_files and sum(matched for _, matched, _ in by_file) == offered:
             # The batch may be here again because its merge was stopped just after the commit.
             self._retire_all_but(files)
@@ -106,13 +112,10 @@ class KeyedTable:
 
         outdated = matches.where("NOT replaced").select(key)
         accepted = latest.join(lookup(outdated), key, "left_anti")
-        stale = self.read(stale_files).select(*accepted.columns)
-        if is_small:
-            replaced = matches.where("replaced").select(key)
-            rewritten = accepted.unionByName(stale.join(lookup(replaced), key, "left_anti"))
-        else:
-            in_key_order = accepted.unionByName(stale).repartitionByRange(key)
-            rewritten = latest_per_key(in_key_order, key, self._order)
+        if not is_small:
+            accepted = accepted.repartitionByRange(key).sortWithinPartitions(key)
+        unchanged = _without_places(self._placed(stale_files, files), matches.where("replaced"))
+        rewritten = accepted.unionByName(unchanged.select(*accepted.columns))
         self._commit(rewritten, kept_files=[file for file in files if file not in stale_files])
 
     def exchange(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -132,6 +135,12 @@ class KeyedTable:
             combined = self.read(small).drop(FILE).repartitionByRange(self._key)
             self._commit(combined, kept_files=[file for file in files if file not in small])
 
+    def _placed(self, some: Collection[str], files: list[str]) -> DataFrame:
+        """The rows of some of the files, with their file's number and their own number in it."""
+        numbers = small_table(self._spark, enumerate(files), f"{_FILE_NO} int, {FILE} string")
+        rows = self.read(some).withColumn(_ROW_NO, F.col("_metadata.row_index"))
+        return rows.join(F.broadcast(numbers), FILE)
+
     def _paths(self, files: Collection[str]) -> list[str]:
         return [f"{self._data}/{file}" for file in sorted(files)]
 
@@ -156,5 +165,15 @@ class KeyedTable:
             retire(self._spark, location, self._shelf)
 
 
+def _without_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """At one bit a row, the places in over 200 million rows still fit a broadcast."""
+    word_no, bit = F.shiftright(_ROW_NO, 6), F.expr(f"shiftleft(1L, int({_ROW_NO} % 64))")
+    page, word = F.floor(word_no / _WORDS_PER_PAGE), (word_no % _WORDS_PER_PAGE).cast("int")
+    words = (F.bit_or(F.when(word == number, bit)) for number in range(_WORDS_PER_PAGE))
+    bitmaps = places.groupBy(_FILE_NO, page.alias("_page")).agg(F.array(*words).alias("_words"))
+    marked = join_lookup(rows.withColumn("_page", page), bitmaps, [_FILE_NO, "_page"], "left")
+    return marked.where(F.coalesce(F.get("_words", word).bitwiseAND(bit), F.lit(0)) == 0)
+
+
 def _file_names(frame: DataFrame) -> set[str]:
     return {"/".join(uri.split("/")[-_FILE_DEPTH:]) for uri in frame.inputFiles()}

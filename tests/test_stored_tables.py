@@ -205,3 +205,20 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_large_batch_is_merged_without_shuffling_stored_rows(spark, table, monkeypatch):
+    def noted(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_by_target(rows, path)
+
+    table.replace(versions(spark, [(key, 1, 0) for key in range(3000)]).coalesce(1))
+    plans = []
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    monkeypatch.setattr("riskloom.sources.keyed_table.write_by_target", noted)
+    table.merge(versions(spark, [(key, 2 * (key % 2), 1) for key in range(0, 3000, 3)]))
+    expected = [(key, 2, 1, 1) if key % 6 == 3 else (key, 1, 0, 0) for key in range(3000)]
+    assert rows_of(table.read().drop(FILE)) == expected
+    above_union, _, branches = plans[0].partition("Union")
+    assert "Exchange" not in above_union
+    assert "BroadcastHashJoin [_file_no" in branches
