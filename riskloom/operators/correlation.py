Keep rows whole while input_correlations ranks them

Symptom: input_correlations spilled to disk on 2 million applications, with 491 MB held in one task.
Evidence: Every row was split into eight cells, joined to its ranks and grouped again; the join stage read 16.7 million rows and still wrote 11.3 million partial groups.
Fix: Columns with few distinct values get their ranks by broadcast, within one shared allowance, and a single large column is joined onto the whole row. Rows are regrouped only if several columns are large or keys repeat.
Effect: at 1 GB of input CPU 1372 -> 831 s, shuffle 5.31 -> 1.73 GB, spill 0.39 -> 0.00 GB, read 0.96 -> 0.91 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1082 -> 272 MB; at 6 GB of input CPU 6528 -> 4215 s, shuffle 34.05 -> 19.01 GB, spill 14.09 -> 0.86 GB, read 5.75 -> 6.54 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 2290 -> 705 MB; with hot keys, at 1 GB of input CPU 1238 -> 824 s, shuffle 5.31 -> 1.73 GB, spill 0.32 -> 0.00 GB, read 0.96 -> 0.91 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1078 -> 272 MB.

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.reshaping import field_values
-from riskloom.operators.joins import join_lookup
+from riskloom.operators.joins import BROADCAST_LIMIT_BYTES, fits_broadcast, join_lookup
 from riskloom.operators.quantiles import value_distribution
+from riskloom.sources.storage import cut_lineage
 from riskloom.sources.tables import small_table
 from riskloom.workers import together
 
@@ -51,15 +52,74 @@ def correlations(
 def _centred_ranks(
     rows: DataFrame, key: str, ranked: Sequence[str], kept: Sequence[str]
 ) -> DataFrame:
-    """Only distinct values are sorted, for all columns at once; the rows look their ranks up."""
+    """Only distinct values are sorted, for all columns at once; the rows look their ranks up.
+
+    The columns share one broadcast allowance. Those whose ranks fit in it are looked up where the
+    rows lie, so only columns with many distinct values cause a shuffle.
+    """
     if not ranked:
         return rows
-    cells = rows.select(key, *kept, field_values(ranked, "value"))
+    distribution = value_distribution(rows.select(field_values(ranked, "value")), ["field"])
     rank = F.expr("records_before + (records - records_total) / 2").alias("rank")
-    ranks = value_distribution(cells, ["field"]).select("field", "value", rank)
-    by_column = (F.expr(f"max(if(field = '{name}', rank, NULL)) AS {name}") for name in ranked)
-    looked_up = join_lookup(cells, ranks, ["field", "value"])
-    return looked_up.groupBy(key, *kept).agg(*by_column)
+    ranks = cut_lineage(distribution.select("field", _code("value"), rank))
+
+    limit_bytes = BROADCAST_LIMIT_BYTES // len(ranked)
+    sizes = ranks.groupBy("field").agg(fits_broadcast(ranks.drop("field").schema, limit_bytes))
+    small = sorted(name for name, fits in sizes.collect() if fits)
+    large = [name for name in ranked if name not in small]
+
+    rows = _one_per_key(rows, key, ranked, kept)
+    if len(large) > 1:
+        rows = _ranked_together(rows, [key, *kept], large, ranks, limit_bytes)
+    elif large:
+        rows = _ranked_in_place(rows, large[0], ranks, limit_bytes)
+    if large and small:
+        # Spares each of the small columns a read of the large ones' ranks.
+        ranks = cut_lineage(ranks.where(F.col("field").isin(small)).repartition("field"))
+    for name in small:
+        rows = _ranked_in_place(rows, name, ranks, limit_bytes)
+    return rows
+
+
+def _code(column: str) -> Column:
+    """A double as a bigint join key, for which Spark builds much smaller hash tables.
+
+    On a single 64-bit value xxhash64 is one-to-one, so only equal numbers, like 0 and -0, match.
+    """
+    return F.xxhash64(column).alias("code")
+
+
+def _one_per_key(
+    rows: DataFrame, key: str, ranked: Sequence[str], kept: Sequence[str]
+) -> DataFrame:
+    """Merge rows with the same key and flags. Finding that there are none moves only the keys."""
+    if rows.agg(F.count_distinct(key) == F.count("*")).first()[0]:
+        return rows.select(key, *kept, *ranked)
+    return rows.groupBy(key, *kept).agg(*(F.max(name).alias(name) for name in ranked))
+
+
+def _ranked_in_place(rows: DataFrame, name: str, ranks: DataFrame, limit_bytes: int) -> DataFrame:
+    """Replace one column by its ranks. The rows stay whole."""
+    lookup = ranks.where(F.col("field") == name).select("code", F.col("rank").alias(name))
+    coded = rows.select("*", _code(name)).drop(name)
+    return join_lookup(coded, lookup, ["code"], limit_bytes=limit_bytes).drop("code")
+
+
+def _ranked_together(
+    rows: DataFrame, keys: Sequence[str], names: Sequence[str], ranks: DataFrame, limit_bytes: int
+) -> DataFrame:
+    """Replace several columns by their ranks, moving single values instead of whole rows."""
+    cells = rows.select(*keys, field_values(names, "value")).select(*keys, "field", _code("value"))
+    lookup = ranks.where(F.col("field").isin(*names))
+    found = join_lookup(cells, lookup, ["field", "code"], limit_bytes=limit_bytes).drop("code")
+    rest = rows.drop(*names)
+    by_column = [
+        *(F.expr(f"max(if(field = '{name}', rank, NULL)) AS {name}") for name in names),
+        *(F.max(name).alias(name) for name in rest.columns if name not in keys),
+    ]
+    # The join scatters a row's cells, so grouping them before the shuffle would only fill memory.
+    pieces = found.unionByName(rest, allowMissingColumns=True).repartition(*keys)
+    return pieces.groupBy(*keys).agg(*by_column)
 
 
 def _cosines(rows: DataFrame, centred: Mapping[str, Column]) -> dict[tuple[str, str], float]:
