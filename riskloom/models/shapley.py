Let the JVM compile the last step of ensemble_shapley_values

Symptom: ensemble_shapley_values spent 60 JVM seconds in its last stage on 2 million applications, although Python does the arithmetic.
Evidence: Dividing and trimming the figures of both models in one expression generated a method of 12,329 bytes. The JVM interprets any method over 8,000.
Fix: Make one row per model first and apply a single projection to it, which takes 6,850 bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1840 -> 686 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 132 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9787 -> 3480 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 272 -> 87 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1844 -> 845 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 139 -> 49 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -61,16 +61,21 @@ def shapley_values(facts: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
         schema = f"{facts.select(key).schema.toDDL()}, {_EXPLANATION}"
         return small_table(facts.sparkSession, [], schema)
 
-    def explanation(model: str) -> Column:
+    def of_model(model: str) -> Column:
         divisor = tree_counts[model] if model == FOREST.name else 1
-        figures = [f"{model}[{at}] / {divisor}" for at in range(_OUTPUT + 1)]
-        effects = (f"if(abs({value}) < {SMALLEST_EFFECT}, 0, {value})" for value in figures[:_BASE])
-        return F.expr(
-            f"struct('{model}' AS model, {figures[_BASE]} AS base_value, "
-            f"{figures[_OUTPUT]} AS model_output, array({', '.join(effects)}) AS effects)"
-        )
-
-    return rows.select(key, F.inline(F.array(*map(explanation, sorted(tree_counts)))))
+        return F.expr(f"struct('{model}' AS model, {model} AS _sums, {divisor} AS _divisor)")
+
+    # The models share a projection: one each makes a method too large for the JVM to compile.
+    by_model = rows.select(key, F.inline(F.array(*map(of_model, sorted(tree_counts)))))
+    figures = [f"_sums[{at}] / _divisor" for at in range(_OUTPUT + 1)]
+    effects = (f"if(abs({value}) < {SMALLEST_EFFECT}, 0, {value})" for value in figures[:_BASE])
+    return by_model.select(
+        key,
+        "model",
+        F.expr(figures[_BASE]).alias("base_value"),
+        F.expr(figures[_OUTPUT]).alias("model_output"),
+        F.array(*map(F.expr, effects)).alias("effects"),
+    )
 
 
 def _rows_at_nodes(facts: DataFrame, trees: list[Tree]) -> list[Counter]:

@@ -1,6 +1,7 @@
 """Shapley values and partial dependence of saved trees, against their definitions."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean
@@ -14,6 +15,7 @@ from riskloom.plans.scoring.jobs import (
     partial_dependence,
     saved_ensemble_scoring,
 )
+from riskloom.session import temporary_settings
 from tests import made_up
 from tests.support import rows_of, write_tables
 
@@ -145,6 +147,16 @@ def test_effects_add_up_to_the_score_of_the_saved_forest(spark, sample_tables):
         assert row.base_value + sum(row.effects) == pytest.approx(row.forest_probability, abs=1e-10)
 
 
+def test_the_code_generated_for_explanations_is_small_enough_to_be_compiled(
+    spark, sample_tables, capsys
+):
+    jit_limit_bytes = 8000
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ensemble_shapley_values(spark, sample_tables).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < jit_limit_bytes
+
+
 def test_a_lone_leaf_has_no_effects_and_an_absent_model_no_figures(spark, blank_tables):
     explained = rows_of(ensemble_shapley_values(spark, blank_tables))
     assert explained == [(key, FOREST, 0.5, 0.5, [0.0] * 15) for key in (1, 2)]
