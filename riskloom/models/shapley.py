Look up the effects of ensemble_shapley_values by branch

Symptom: ensemble_shapley_values spent 62 Python seconds on 2 million applications.
Evidence: A profile of one batch shows all 1,379 leaves worked out anew, with 4,894 gathers over the rows, although a row's effects depend only on its answers to a few tests.
Fix: Cut trees into branches of at most eight tests, work out each possible set of answers once, and let rows look theirs up or be counted by it. Nodes are plain tuples now. At most 512 branches are held; deeper or further trees are walked row by row as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1840 -> 686 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 132 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9787 -> 3480 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 272 -> 87 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1844 -> 845 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 139 -> 49 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,7 +4,8 @@ At a node that tests an unknown field, a walk goes each way in the proportion in
 do. What one ending of a tree adds to the expected score is then a product with one factor per
 field on its path: 0 or 1 if the field is known, and the share of rows that pass its tests if not.
 The Shapley values of a product are integrals of polynomials, which Gauss-Legendre quadrature gives
-exactly, so the 32,768 sets of fields are never enumerated.
+exactly, so the 32,768 sets of fields are never enumerated. The values are worked out once for each
+case of a tree's branches, and the rows look theirs up.
 """
 
 from collections import Counter, defaultdict
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.fields import INPUT_FIELDS
 from riskloom.models.algorithms import FOREST
+from riskloom.models.tree_branches import DEAD_END, Branch, Cases, branches_of, tallies
 from riskloom.models.tree_tables import (
     ENSEMBLES,
     FieldBatch,
@@ -83,11 +85,10 @@ def _rows_at_nodes(facts: DataFrame, trees: list[Tree]) -> list[Counter]:
 
     def count_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
-        for rows in batches:
-            batch = FieldBatch(rows.to_struct_array())
-            for tree_at, tree in enumerate(trees):
-                for ending in batch.endings(tree):
-                    counts[tree_at, ending.node_no] += len(rows) - np.count_nonzero(ending.failed)
+        for tally in tallies(batches, trees):
+            for ending in tally.batch.endings(tally.tree):
+                if tally.tree.get(ending.node_no) != DEAD_END:
+                    counts[tally.tree_at, ending.node_no] += tally.count(ending.failed == 0)
         if counts:
             columns = [*zip(*counts, strict=True), list(counts.values())]
             yield pa.record_batch(columns, names=["tree_at", "node_no", "records"])
@@ -105,18 +106,35 @@ def _rows_at_nodes(facts: DataFrame, trees: list[Tree]) -> list[Counter]:
 
 def _figures(trees: list[Tree], reached: list[Counter]) -> Column:
     """A struct with, for each ensemble, the row's figures summed over its trees."""
+    tables = [
+        [(branch.tests, _figures_by_case(branch, at_node)) for branch in branches]
+        for branches, at_node in zip(branches_of(trees), reached, strict=True)
+    ]
 
     @F.arrow_udf(", ".join(f"{model} array<double>" for model in ENSEMBLES))
     def figures(fields: pa.Array) -> pa.Array:
         batch = FieldBatch(fields)
         totals = {model: np.zeros((_OUTPUT + 1, len(fields))) for model in ENSEMBLES}
-        for tree, at_node in zip(trees, reached, strict=True):
-            _add_tree(totals[tree[1].model], batch, tree, at_node)
+        for tree, at_node, by_branch in zip(trees, reached, tables, strict=True):
+            of_model = totals[tree[1].model]
+            if not by_branch:
+                _add_tree(of_model, batch, tree, at_node)
+            for tests, table in by_branch:
+                cases = batch.cases(tests)
+                for at, by_case in table.items():
+                    of_model[at] += by_case.take(cases)
         return pa.StructArray.from_arrays([as_lists(part) for part in totals.values()], ENSEMBLES)
 
     return figures(F.struct(*INPUT_FIELDS))
 
 
+def _figures_by_case(branch: Branch, at_node: Counter) -> dict[int, np.ndarray]:
+    """For each figure that the branch adds to, what it adds in each of its cases."""
+    table = np.zeros((_OUTPUT + 1, branch.case_count))
+    _add_tree(table, Cases(branch, np.arange(branch.case_count)), branch.tree, at_node)
+    return {at: by_case for at, by_case in enumerate(table) if by_case.any()}
+
+
 def _add_tree(totals: np.ndarray, batch: FieldBatch, tree: Tree, at_node: Counter) -> None:
     base_value = 0.0
     for ending in batch.endings(tree):

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.fields import CATEGORY_FIELDS, INPUT_FIELDS, NUMBER_FIELDS
@@ -27,8 +27,21 @@ ENSEMBLES = (FOREST.name, BOOSTING.name)
 # Bounds the nodes and listed codes that are sent to a task. Larger ensembles take several passes.
 ENTRIES_PER_PASS = 200_000
 
+
+class Node(NamedTuple):
+    """A stored node; without a ``feature`` it is a leaf."""
+
+    model: str
+    node_no: int
+    node_value: float
+    feature: str | None = None
+    threshold: float | None = None
+    left_categories: list[str | None] | None = None
+    missing_left: bool | None = None
+
+
 # A tree's nodes by number. The root is 1, and node n has the children 2n and 2n + 1.
-Tree = dict[int, Row]
+Tree = dict[int, Node]
 
 
 class Ending(NamedTuple):
@@ -73,7 +86,7 @@ def tree_passes(nodes: DataFrame) -> Iterator[list[Tree]]:
     )
     batch, entries = [], 0
     for _, rows in groupby(ordered.toLocalIterator(), lambda node: (node.model, node.tree_no)):
-        tree = {node.node_no: node for node in rows}
+        tree = {row.node_no: Node(*(row[name] for name in Node._fields)) for row in rows}
         if unknown := {node.feature for node in tree.values()} - {None, *INPUT_FIELDS}:
             raise ValueError(f"A tree tests {', '.join(sorted(unknown))}: not an input field.")
         if 1 in tree:
@@ -153,7 +166,14 @@ class FieldBatch:
                 value = tree.get(child, node).node_value
                 pending.append(Ending(child, value, fields, here.failed | strays * bit))
 
-    def _goes_left(self, node: Row, rows: np.ndarray | slice) -> np.ndarray:
+    def cases(self, tests: list[Node]) -> np.ndarray:
+        """Each row's answers to a few tests, as a number with one binary digit per test."""
+        cases = np.zeros(self._size, np.min_scalar_type(2 ** len(tests) - 1))
+        for node in tests:
+            cases = 2 * cases + self._goes_left(node, slice(None))
+        return cases.astype(np.intp)
+
+    def _goes_left(self, node: Node, rows: np.ndarray | slice) -> np.ndarray:
         values = self._values[node.feature][rows]
         if node.feature in NUMBER_FIELDS:
             left = values <= (np.nan if node.threshold is None else node.threshold)

@@ -7,9 +7,10 @@ from itertools import combinations
 from statistics import fmean
 
 import pytest
+from pyspark import TaskContext
 
 from riskloom.fields import CATEGORY_FIELDS, INPUT_FIELDS, NUMBER_FIELDS
-from riskloom.models import dependence, tree_tables
+from riskloom.models import dependence, shapley, tree_branches, tree_tables
 from riskloom.plans.scoring.jobs import (
     ensemble_shapley_values,
     partial_dependence,
@@ -17,7 +18,7 @@ from riskloom.plans.scoring.jobs import (
 )
 from riskloom.session import temporary_settings
 from tests import made_up
-from tests.support import rows_of, write_tables
+from tests.support import facts_of, rows_of, table_of, write_tables
 
 FOREST, BOOSTED = tree_tables.ENSEMBLES
 APPLICATIONS = made_up.applications(40, odd_share=0.25)
@@ -103,11 +104,14 @@ def means_by_rescoring(field, value):
     return fmean(map(fmean, forest)), fmean(1 / (1 + math.exp(-2 * sum(row))) for row in boosted)
 
 
-@pytest.fixture(params=["one pass", "several passes"])
+@pytest.fixture(params=["one pass", "several passes", "some trees row by row"])
 def tables(spark, tmp_path, monkeypatch, request):
     if request.param == "several passes":
         monkeypatch.setattr(tree_tables, "ENTRIES_PER_PASS", 24)
         monkeypatch.setattr(dependence, "SETTINGS_PER_SCAN", 50)
+    if request.param == "some trees row by row":
+        monkeypatch.setattr(tree_branches, "TESTS_PER_BRANCH", 5)
+        monkeypatch.setattr(tree_branches, "BRANCHES_PER_PASS", 4)
     return write_tables(spark, tmp_path, applications=APPLICATIONS, model_nodes=NODES)
 
 
@@ -147,6 +151,52 @@ def test_effects_add_up_to_the_score_of_the_saved_forest(spark, sample_tables):
         assert row.base_value + sum(row.effects) == pytest.approx(row.forest_probability, abs=1e-10)
 
 
+def test_tasks_look_effects_up_instead_of_working_them_out(spark, sample_tables, monkeypatch):
+    work_out = shapley._product_effects
+
+    def outside_tasks(shares, patterns):
+        if TaskContext.get():
+            raise RuntimeError("A task worked out the effects of a leaf.")
+        return work_out(shares, patterns)
+
+    monkeypatch.setattr(shapley, "_product_effects", outside_tasks)
+    assert len(ensemble_shapley_values(spark, sample_tables).collect()) == 4000
+
+
+def test_branches_add_up_to_their_tree_and_are_bounded_in_size_and_number(spark):
+    def full_tree(depth):
+        nodes = {
+            at: tree_tables.Node(FOREST, at, at / 7, NUMBER_FIELDS[at % 6], at * 37.0 % 400)
+            for at in range(1, 2**depth)
+        }
+        # Every third leaf is absent.
+        leaves = (at for at in range(2**depth, 2 ** (depth + 1)) if at % 3)
+        return nodes | {at: tree_tables.Node(FOREST, at, at / 7) for at in leaves}
+
+    trees = [full_tree(depth) for depth in (0, 4, 9, 8, 8, 8, 8, 5)]
+    by_tree = tree_branches.branches_of(trees)
+    assert list(map(len, by_tree)) == [1, 2, 0, 128, 128, 128, 0, 8]
+    fields = facts_of(spark, APPLICATIONS).select(*INPUT_FIELDS).toArrow()
+    batch = tree_tables.FieldBatch(fields.to_struct_array().combine_chunks())
+    for tree, branches in zip(trees, by_tree, strict=True):
+        values = [
+            tree_branches.Cases(branch, batch.cases(branch.tests)).walk(branch.tree)
+            for branch in branches
+        ]
+        assert not branches or list(sum(values)) == list(batch.walk(tree))
+
+
+def test_rows_with_repeated_or_null_ids_are_each_explained(spark):
+    nodes = table_of(spark, "model_nodes", NODES)
+    unnamed = [row | {"application_id": None} for row in APPLICATIONS]
+    once, thrice = (
+        rows_of(shapley.shapley_values(facts_of(spark, rows), nodes, "application_id"))
+        for rows in (APPLICATIONS, [*APPLICATIONS, *APPLICATIONS, *unnamed])
+    )
+    expected = [*once, *once, *((None, *figures) for _, *figures in once)]
+    assert Counter(map(repr, thrice)) == Counter(map(repr, expected))
+
+
 def test_the_code_generated_for_explanations_is_small_enough_to_be_compiled(
     spark, sample_tables, capsys
 ):
