Take the forest means of partial_dependence from counts

Symptom: partial_dependence used 48 Python seconds on 2 million applications, and its forest stage was the slowest.
Evidence: Every batch walked each tree three times and tried the settings at all 1,219 leaves, although the forest's mean needs only how many rows answer the tests alike.
Fix: A task counts its rows by their answers to each branch and tries the settings once, on those counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1122 -> 786 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6156 -> 3357 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 112 -> 70 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1218 -> 699 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 59 -> 31 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -17,6 +17,7 @@ from riskloom.fields import CATEGORY_FIELDS, INPUT_FIELDS, NUMBER_FIELDS
 from riskloom.functions.decisions import sigmoid
 from riskloom.functions.reshaping import field_values
 from riskloom.models.algorithms import BOOSTING, FOREST
+from riskloom.models.tree_branches import tallies
 from riskloom.models.tree_tables import FieldBatch, Tree, added_to, as_lists, tree_passes
 from riskloom.operators.quantiles import quantile, value_distribution
 from riskloom.sources.storage import cut_lineage
@@ -43,6 +44,13 @@ class Setting(NamedTuple):
     category: str | None = None
 
 
+class _SetValues(NamedTuple):
+    """Settings as a batch that trees can test, and for each field the places of its own."""
+
+    values: FieldBatch
+    own: dict[str, np.ndarray]
+
+
 def dependence_curves(facts: DataFrame, nodes: DataFrame) -> DataFrame:
     """The exact ``forest_mean`` and ``boosted_mean`` over all facts, per field and setting.
 
@@ -92,13 +100,22 @@ def _forest_means(fields: DataFrame, nodes: DataFrame, settings: list[Setting])
 
 
 def _summed_values(fields: DataFrame, trees: list[Tree], settings: list[Setting]) -> DataFrame:
+    """A task counts its rows by their answers to the tests, then tries each setting once."""
+    set_values = _set_values(settings)
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, records = np.zeros(len(settings)), 0
-        for rows in batches:
-            batch, records = FieldBatch(rows.to_struct_array()), records + len(rows)
-            sums += sum(batch.walk(tree).sum() for tree in trees)
-            for chosen, moved, value in _changes(batch, trees, settings):
-                sums[chosen] += value * np.count_nonzero(moved)
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            nonlocal records
+            for rows in batches:
+                records += len(rows)
+                yield rows
+
+        for tally in tallies(counted(), trees):
+            sums += tally.total(tally.batch.walk(tally.tree))
+            for chosen, moved, value in _changes(tally.batch, [tally.tree], set_values):
+                sums[chosen] += value * tally.count(moved)
         yield pa.record_batch({"records": [records], "sums": [sums]})
 
     return fields.mapInArrow(add_up, "records bigint, sums array<double>")
@@ -116,11 +133,13 @@ def _boosted_means(rows: DataFrame, nodes: DataFrame, settings: list[Setting]) -
 
 
 def _row_sums(trees: list[Tree], settings: list[Setting]) -> Column:
+    set_values = _set_values(settings)
+
     @F.arrow_udf("array<double>")
     def row_sums(fields: pa.Array) -> pa.Array:
         batch = FieldBatch(fields)
         sums = np.tile(sum(batch.walk(tree) for tree in trees), (len(settings), 1))
-        for chosen, moved, value in _changes(batch, trees, settings):
+        for chosen, moved, value in _changes(batch, trees, set_values):
             change = value * moved
             for at in chosen:
                 sums[at] += change
@@ -129,18 +148,22 @@ def _row_sums(trees: list[Tree], settings: list[Setting]) -> Column:
     return row_sums(F.struct(*INPUT_FIELDS))
 
 
-def _changes(
-    batch: FieldBatch, trees: list[Tree], settings: list[Setting]
-) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Settings, the rows that they lead to or away from an ending, and what those rows gain."""
+def _set_values(settings: list[Setting]) -> _SetValues:
     set_fields = np.array([setting.field for setting in settings])
     own = {name: np.flatnonzero(set_fields == name) for name in INPUT_FIELDS}
     numbers = pa.array([setting.number for setting in settings], pa.float64())
     categories = pa.array([setting.category for setting in settings], pa.string())
     values = [numbers if name in NUMBER_FIELDS else categories for name in INPUT_FIELDS]
-    set_values = FieldBatch(pa.StructArray.from_arrays(values, INPUT_FIELDS))
+    return _SetValues(FieldBatch(pa.StructArray.from_arrays(values, INPUT_FIELDS)), own)
+
+
+def _changes(
+    batch: FieldBatch, trees: list[Tree], set_values: _SetValues
+) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Settings, the rows that they lead to or away from an ending, and what those rows gain."""
+    values, own = set_values
     for tree in trees:
-        for ending, if_set in zip(batch.endings(tree), set_values.endings(tree), strict=True):
+        for ending, if_set in zip(batch.endings(tree), values.endings(tree), strict=True):
             arrived = ending.failed == 0
             for bit, name in enumerate(ending.fields):
                 fails = (if_set.failed[own[name]] >> bit & 1).astype(bool)

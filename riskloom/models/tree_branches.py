@@ -61,6 +61,10 @@ class Tally(NamedTuple):
         """The number of rows behind the chosen entries of the batch."""
         return np.count_nonzero(chosen) if self.records is None else self.records @ chosen
 
+    def total(self, values: np.ndarray) -> float:
+        """The sum over all rows of a value that is given per entry of the batch."""
+        return values.sum() if self.records is None else self.records @ values
+
 
 def branches_of(trees: list[Tree]) -> list[list[Branch]]:
     """The branches of each tree; none for a tree that is to be walked row by row."""

@@ -95,8 +95,8 @@ def figures_by_all_subsets(model, row):
     return [figure / (len(trees) if model == FOREST else 1) for figure in figures.values()]
 
 
-def means_by_rescoring(field, value):
-    rows = [row | {field: value} for row in APPLICATIONS]
+def means_by_rescoring(field, value, applications=APPLICATIONS):
+    rows = [row | {field: value} for row in applications]
     forest, boosted = (
         [[worth(tree, None, row, INPUT_FIELDS) for tree in trees_of(model)] for row in rows]
         for model in (FOREST, BOOSTED)
@@ -143,6 +143,31 @@ def test_dependence_is_the_mean_score_with_the_field_replaced(spark, tables):
         assert means == pytest.approx(means_by_rescoring(*setting), abs=1e-12)
 
 
+def test_a_task_tries_the_settings_on_the_forest_once_for_all_its_batches(spark, monkeypatch):
+    changes, tries = dependence._changes, spark.sparkContext.accumulator(0)
+
+    def counted_changes(*arguments):
+        tries.add(1)
+        return changes(*arguments)
+
+    monkeypatch.setattr(dependence, "_changes", counted_changes)
+    facts = facts_of(spark, APPLICATIONS).coalesce(1)
+    nodes = table_of(spark, "model_nodes", NODES).where(f"model = '{FOREST}' AND tree_no = 9")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        dependence._forest_means(facts, nodes, [dependence.Setting("a3", 310.0)])
+    assert tries.value == 1
+
+
+def test_rows_with_repeated_or_null_ids_each_count_towards_the_means(spark):
+    rows = [*APPLICATIONS, *APPLICATIONS[:9], *[APPLICATIONS[9] | {"application_id": None}] * 5]
+    facts, nodes = facts_of(spark, rows).coalesce(2), table_of(spark, "model_nodes", NODES)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        curves = dependence.dependence_curves(facts, nodes)
+    for field, number, category, *means in rows_of(curves):
+        value = number if category is None else category
+        assert means == pytest.approx(means_by_rescoring(field, value, rows), abs=1e-12)
+
+
 def test_effects_add_up_to_the_score_of_the_saved_forest(spark, sample_tables):
     explained = ensemble_shapley_values(spark, sample_tables).where(f"model = '{FOREST}'")
     rows = explained.join(saved_ensemble_scoring(spark, sample_tables), "application_id").collect()
