Share boosted sums among alike settings in partial_dependence

Symptom: The boosted stage of partial_dependence took 35 task seconds on 2 million applications, more than the rest of the job.
Evidence: Every row carried 103 sums from Python to the JVM, where each was exploded and averaged, but the boosted trees tell only 78 of those settings apart.
Fix: Settings of a field that answer all boosted tests alike share one sum and one mean. Every setting is still reported.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1122 -> 786 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6156 -> 3357 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 112 -> 70 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1218 -> 699 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 59 -> 31 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -123,13 +123,28 @@ def _summed_values(fields: DataFrame, trees: list[Tree], settings: list[Setting]
 
 def _boosted_means(rows: DataFrame, nodes: DataFrame, settings: list[Setting]) -> dict[int, float]:
     """The probability is not linear in the trees, so every row needs its own sum per setting."""
+    stand_ins = _first_alike(nodes, settings)
+    distinct = list(dict.fromkeys(stand_ins))
     for pass_no, trees in enumerate(tree_passes(nodes)):
         rows = cut_lineage(rows) if pass_no else rows
-        rows = rows.withColumn("sums", added_to(rows, "sums", _row_sums(trees, settings)))
+        rows = rows.withColumn("sums", added_to(rows, "sums", _row_sums(trees, distinct)))
     if "sums" not in rows.columns:
         return {}
     by_setting = rows.select(F.posexplode_outer("sums")).groupBy("pos")
-    return dict(by_setting.agg(F.avg(sigmoid(2 * F.col("col")))).collect())
+    means = dict(by_setting.agg(F.avg(sigmoid(2 * F.col("col")))).collect())
+    return {at: means[distinct.index(stand_in)] for at, stand_in in enumerate(stand_ins)}
+
+
+def _first_alike(nodes: DataFrame, settings: list[Setting]) -> list[Setting]:
+    """For each setting, the first of its field that no test of the trees tells apart from it."""
+    values, own = _set_values(settings)
+    alike = [own[setting.field][0] for setting in settings]
+    for trees in tree_passes(nodes):
+        for test in (node for tree in trees for node in tree.values() if node.feature):
+            answers, first = values.cases([test]), {}
+            for at in own[test.feature]:
+                alike[at] = first.setdefault((alike[at], answers[at]), at)
+    return [settings[at] for at in alike]
 
 
 def _row_sums(trees: list[Tree], settings: list[Setting]) -> Column:

@@ -158,6 +158,22 @@ def test_a_task_tries_the_settings_on_the_forest_once_for_all_its_batches(spark,
     assert tries.value == 1
 
 
+def test_settings_that_no_boosted_test_tells_apart_share_a_sum(spark, monkeypatch):
+    row_sums, summed = dependence._row_sums, []
+
+    def noted_row_sums(trees, settings):
+        summed.extend(setting.number for setting in settings)
+        return row_sums(trees, settings)
+
+    monkeypatch.setattr(dependence, "_row_sums", noted_row_sums)
+    nodes = table_of(spark, "model_nodes", NODES).where(f"model = '{BOOSTED}' AND tree_no = 9")
+    debts = (1.0, 300.0, None, 301.0, 350.0, 351.0)
+    settings = [dependence.Setting("a3", debt) for debt in debts]
+    means = dependence._boosted_means(facts_of(spark, APPLICATIONS), nodes, settings)
+    assert summed == [1.0, 301.0, 351.0]
+    assert means[0] == means[1] == means[2] != means[3] == means[4]
+
+
 def test_rows_with_repeated_or_null_ids_each_count_towards_the_means(spark):
     rows = [*APPLICATIONS, *APPLICATIONS[:9], *[APPLICATIONS[9] | {"application_id": None}] * 5]
     facts, nodes = facts_of(spark, rows).coalesce(2), table_of(spark, "model_nodes", NODES)
